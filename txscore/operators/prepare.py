@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore import config
-from txscore.functions.columns import is_kept_type
 from txscore.operators.ranking import dense_positions
 
 PREPARED_COLUMNS = ("id", "step", "type", "amount", "nameOrig", "oldBalanceOrig", "newBalanceOrig",
@@ -18,9 +17,10 @@ PREPARED_COLUMNS = ("id", "step", "type", "amount", "nameOrig", "oldBalanceOrig"
 def filter_types(df: DataFrame, kept: Iterable[str] = config.KEPT_TYPES) -> DataFrame:
     """Keep rows whose type equals one of ``kept`` exactly; nulls and variants are dropped.
 
-    A plain IN predicate, so Parquet scans get it as a pushed filter.
+    A plain IN predicate (a null type is not kept), so Parquet scans get it as
+    a pushed filter and skip row groups without those types.
     """
-    return df.where(is_kept_type("type", kept))
+    return df.where(F.col("type").isin(list(kept)))
 
 
 def assign_ids(df: DataFrame, order_col: str = "row_seq", id_col: str = "id") -> DataFrame:

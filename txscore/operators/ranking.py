@@ -42,7 +42,7 @@ def hash_prefix(h: Column, bits: int) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
-def equal_width(key: Column, low: int, high: int, n_rows: int,
+def equal_width(key: str, low: int, high: int,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Bucket of an integer key in [low, high], non-decreasing in the key.
 
@@ -52,7 +52,7 @@ def equal_width(key: Column, low: int, high: int, n_rows: int,
     span = max(1, high - low + 1)
     n_buckets = max(1, min(2 ** MAX_BUCKET_BITS, math.ceil(span / rows_per_bucket)))
     width = max(1, math.ceil(span / n_buckets))
-    return F.floor((key - F.lit(low)) / F.lit(width)).cast("long")
+    return F.expr(f"(`{key}` - {low}) div {width}")
 
 
 def rank_within(df: DataFrame, order_by: Sequence[str], bucket: Column, *,
@@ -96,5 +96,5 @@ def dense_positions(df: DataFrame, key: str, out_col: str) -> DataFrame:
     independent of how the data is partitioned.
     """
     low, high, n = int_key_range(df, key)
-    bucket = equal_width(F.col(key), low, high, n)
+    bucket = equal_width(key, low, high)
     return rank_within(df, [key], bucket, rank_col=out_col, ties="min")
