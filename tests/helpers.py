@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ("txn_log", "topic_messages", "offset_commits", "score_requests", "model_scores")
@@ -19,8 +20,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, pd.Timestamp):

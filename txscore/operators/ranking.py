@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscore.operators.joins import join_null_safe
+
 # Target number of rows ranked together in one bucket.
 ROWS_PER_BUCKET = 1_000_000
 # Upper bound on buckets per group; it bounds the offsets table (and its broadcast).
@@ -98,3 +100,25 @@ def dense_positions(df: DataFrame, key: str, out_col: str) -> DataFrame:
     low, high, n = int_key_range(df, key)
     bucket = equal_width(key, low, high)
     return rank_within(df, [key], bucket, rank_col=out_col, ties="min")
+
+
+def cumulative_below(df: DataFrame, value_col: str, weights: Sequence[str], bucket: Column, *,
+                     partition_by: Sequence[str] = ()) -> DataFrame:
+    """For rows distinct in (partition_by, value_col), add ``<w>_below`` for each weight column:
+    the sum of ``w`` over rows of the same group with a strictly smaller value.
+
+    ``bucket`` must be non-decreasing in the value.  Bucket totals (a small
+    table) give each bucket's starting sums; running sums then only run inside
+    a bucket, so groups are processed by many tasks rather than one each.
+    """
+    parts = list(partition_by)
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(*parts, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, "_bucket", *[
+        F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights])
+    joined = join_null_safe(b, offsets, [*parts, "_bucket"])
+    inside = Window.partitionBy(*parts, "_bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    for w in weights:
+        joined = joined.withColumn(f"{w}_below", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0)))
+    return joined.drop("_bucket", *[f"_o_{w}" for w in weights])

@@ -25,18 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txscore.functions.columns import round_half_even
+from txscore.operators.joins import join_null_safe
 
 SKETCH_ACCURACY = 100_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null keys as equal, so a null group is a group of its own."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def _targets(p: float, n: int) -> tuple[float, int, int]:
     h = p * (n - 1)
     return h, math.floor(h), math.ceil(h)
