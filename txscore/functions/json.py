@@ -22,10 +22,25 @@ def parse_lenient(text: Column) -> Column:
 
 
 def parse_strict(text: Column) -> Column:
-    """Parse standard JSON text into a VARIANT; anything else gives NULL."""
+    """Parse standard JSON text into a VARIANT; anything else (trailing text included) gives NULL."""
     return F.try_parse_json(text)
 
 
+# A bare NaN token standing as a whole array element, as Python's json module writes a missing float.
+_NAN_CELL = r"(?<=[\[,])(\s*)NaN(?=\s*[,\]])"
+
+
+def is_json_array_text(text: Column) -> Column:
+    """True when ``text`` is a standard JSON array once bare NaN elements are read as null.
+
+    The parsers accept trailing text after a complete value, so the trimmed
+    text must also open with ``[`` and close with ``]``.
+    """
+    trimmed = F.trim(text)
+    parsed = F.try_parse_json(F.regexp_replace(text, _NAN_CELL, "$1null"))
+    return parsed.isNotNull() & trimmed.startswith("[") & trimmed.endswith("]")
+
+
 def kind(v: Column) -> Column:
     """The JSON kind of a VARIANT as Spark names it: STRING, BIGINT, DOUBLE, VOID, ARRAY<...>, OBJECT<...>."""
     return F.schema_of_variant(v)
@@ -44,10 +59,11 @@ def is_number(v: Column) -> Column:
     return F.coalesce(kind(v).rlike(_NUMBER_KINDS), F.lit(False))
 
 
-def is_integral(v: Column) -> Column:
-    """True for a JSON number whose value has no fractional part."""
+def is_integral(v: Column, as_type: str = "bigint") -> Column:
+    """True for a JSON number with no fractional part that fits ``as_type``."""
     as_double = F.try_variant_get(v, "$", "double")
-    return is_number(v) & F.coalesce(
+    fits = F.try_variant_get(v, "$", as_type).isNotNull()
+    return is_number(v) & fits & F.coalesce(
         ~F.isnan(as_double) & (F.floor(as_double) == as_double), F.lit(False))
 
 
