@@ -19,11 +19,16 @@ from txscore.sources.tables import TOPIC_SCHEMA
 
 @dataclass(frozen=True)
 class TopicSource:
-    """Where messages come from: ``fmt='parquet'`` for a topic folder, ``'kafka'`` for a broker."""
+    """Where messages come from: ``fmt='parquet'`` for a topic folder, ``'kafka'`` for a broker.
+
+    ``file_glob`` limits a folder to matching file names, so one table file
+    among others can be read, or followed as a stream, on its own.
+    """
     path: str = ""
     fmt: str = "parquet"
     topic: str = ""
     options: dict = field(default_factory=dict)
+    file_glob: str | None = None
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -40,7 +45,10 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
               .option("startingOffsets", "earliest").option("endingOffsets", "latest")
               .options(**source.options).load())
         return _from_kafka(df)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source.path)
+    reader = spark.read.schema(TOPIC_SCHEMA)
+    if source.file_glob:
+        reader = reader.option("pathGlobFilter", source.file_glob)
+    return reader.parquet(source.path)
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +58,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, max_files_per_tr
               .option("startingOffsets", "earliest").options(**source.options).load())
         return _from_kafka(df)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if source.file_glob:
+        reader = reader.option("pathGlobFilter", source.file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source.path)
