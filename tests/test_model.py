@@ -131,3 +131,12 @@ def test_label_encode_and_feature_vectors(spark, data_root):
     assert len(rows) == 884 and all(len(r.features) == 7 for r in rows)
     assert {r.features[1] for r in rows} == {0.0, 1.0}
     assert any(math.isnan(x) for r in rows for x in r.features)
+
+
+@pytest.mark.parametrize("sf", ("sf0.001", "sf0.01", "odd"))
+def test_balance_error_jobs_match_reference_sql(spark, data_root, sf):
+    from tests.helpers import assert_matches_sql
+    from txscore.plans import features as jobs
+    data_dir = f"{data_root}/{sf}"
+    assert_matches_sql(jobs.balance_error_dest(spark, data_dir), jobs.BALANCE_ERROR_DEST_SQL, data_dir)
+    assert_matches_sql(jobs.balance_error_orig(spark, data_dir), jobs.BALANCE_ERROR_ORIG_SQL, data_dir)

@@ -17,8 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+STATE_DIR_CONF = "spark.txscore.stateDir"
+
+
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for everything the jobs write."""
+    """Shared folder for everything the jobs write.
+
+    ``spark.txscore.stateDir`` names it explicitly; otherwise it lies under the
+    cluster's ``spark.checkpoint.dir``, else under the SQL warehouse.
+    """
+    explicit = spark.conf.get(STATE_DIR_CONF, None)
+    if explicit:
+        return explicit.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
