@@ -16,9 +16,11 @@ _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))
 def parse_lenient(text: Column) -> Column:
     """Parse JSON text into a VARIANT; bare ``NaN``/``Infinity`` tokens are read as doubles.
 
-    Malformed text, duplicate keys and empty input give NULL instead of an error.
+    Single-quoted strings are refused, so apart from those tokens and text
+    trailing a complete value this accepts exactly standard JSON.  Malformed
+    text and empty input give NULL instead of an error.
     """
-    return F.from_json(text, "variant", {"allowNonNumericNumbers": "true"})
+    return F.from_json(text, "variant", {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
 
 
 def parse_strict(text: Column) -> Column:
@@ -31,14 +33,18 @@ _NAN_CELL = r"(?<=[\[,])(\s*)NaN(?=\s*[,\]])"
 
 
 def is_json_array_text(text: Column) -> Column:
-    """True when ``text`` is a standard JSON array once bare NaN elements are read as null.
+    """True when ``text``, leniently parsed, is standard JSON for an array, NaN elements allowed.
 
-    The parsers accept trailing text after a complete value, so the trimmed
-    text must also open with ``[`` and close with ``]``.
+    The text must open with ``[`` and close with ``]`` (the parser ignores
+    trailing text).  Only text holding an ``Inf``/``INF`` token can differ
+    between the lenient and the standard parser, so only such text is parsed
+    again, strictly, with bare NaN elements read as null.
     """
     trimmed = F.trim(text)
-    parsed = F.try_parse_json(F.regexp_replace(text, _NAN_CELL, "$1null"))
-    return parsed.isNotNull() & trimmed.startswith("[") & trimmed.endswith("]")
+    framed = trimmed.startswith("[") & trimmed.endswith("]")
+    suspicious = (F.instr(text, "Inf") > 0) | (F.instr(text, "INF") > 0)
+    strict = F.try_parse_json(F.regexp_replace(text, _NAN_CELL, "$1null")).isNotNull()
+    return framed & F.when(suspicious, strict).otherwise(F.lit(True))
 
 
 def kind(v: Column) -> Column:
@@ -46,6 +52,37 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+# Non-finite doubles render as these quoted texts, just like strings with that content.
+_NON_FINITE_TEXTS = ('"NaN"', '"Infinity"', '"-Infinity"')
+
+
+def text_of(v: Column) -> Column:
+    """The JSON text of a VARIANT value; cheap, and enough to tell most kinds apart."""
+    return F.to_json(v)
+
+
+def ambiguous_text(t: Column) -> Column:
+    """True for the texts a non-finite double shares with a string of the same content."""
+    return t.isin(*_NON_FINITE_TEXTS)
+
+
+def text_is_string(v: Column, t: Column) -> Column:
+    """A JSON string, judged from its text ``t`` (the kind is looked up only for NaN-like texts)."""
+    return F.coalesce(F.when(ambiguous_text(t), kind(v) == F.lit("STRING")).otherwise(t.startswith('"')), F.lit(False))
+
+
+def text_is_number(v: Column, t: Column) -> Column:
+    """A JSON number (NaN included), judged from its text ``t``."""
+    numeric_text = t.rlike(r"^-?[0-9]")
+    return F.coalesce(F.when(ambiguous_text(t), kind(v) == F.lit("DOUBLE")).otherwise(numeric_text), F.lit(False))
+
+
+def text_is_integral(v: Column, t: Column, as_type: str = "bigint") -> Column:
+    """A JSON number with an integral value that fits ``as_type``, judged from its text ``t``."""
+    integral_text = t.rlike(r"^-?[0-9]+(\.0+)?$")
+    return F.coalesce(integral_text & F.try_variant_get(v, "$", as_type).isNotNull(), F.lit(False))
+
+
 def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 

@@ -32,27 +32,52 @@ LANDED_COLUMNS = ("msg_partition", "msg_offset", "position", "id", "step", "type
                   "isFlaggedFraud", "isFraud")
 
 
-def _cell_ok(cell: Column, kind: str) -> Column:
-    if kind == "long":
-        return J.is_integral(cell, "bigint")
-    if kind == "int":
-        return J.is_integral(cell, "int")
+def _canonical(cell: Column) -> Column:
+    """A cell's JSON text, with NaN and infinite doubles unquoted so they read as numbers.
+
+    ``to_json`` renders a NaN double as ``"NaN"``, like the string "NaN"; only
+    for such texts is the value's kind looked up to tell them apart.
+    """
+    t = F.to_json(cell)
+    return F.when(J.ambiguous_text(t) & (J.kind(cell) == F.lit("DOUBLE")), F.regexp_replace(t, '"', "")).otherwise(t)
+
+
+def _cell_ok(t: Column, kind: str) -> Column:
+    """Whether the canonical text ``t`` of a cell is of its kind."""
+    if kind in ("long", "int"):
+        digits = F.regexp_replace(t, r"\.0+$", "")
+        fits = digits.try_cast("bigint" if kind == "long" else "int").isNotNull()
+        return t.rlike(r"^-?[0-9]+(\.0+)?$") & fits
     if kind == "string":
-        return J.is_string(cell)
-    return J.is_number(cell) | J.is_json_null(cell)
+        return t.startswith('"')
+    return (t == F.lit("null")) | t.rlike(r"^(-?[0-9]|NaN$|-?Infinity$)")
 
 
-def _row_ok(row: Column) -> Column:
-    cells = J.elements(row)
+def _row_ok(texts: Column) -> Column:
     ok = None
     for i, (_, kind) in enumerate(CELL_KINDS):
-        c = _cell_ok(F.try_element_at(cells, F.lit(i + 1)), kind)
+        c = F.coalesce(_cell_ok(F.get(texts, F.lit(i)), kind), F.lit(False))
         ok = c if ok is None else ok & c
     return ok
 
 
-def _label_ok(label: Column) -> Column:
-    return J.is_integral(label, "int") & F.try_variant_get(label, "$", "int").isin(0, 1)
+def _label_ok(text: Column) -> Column:
+    return F.coalesce(text.isin("0", "1", "0.0", "1.0"), F.lit(False))
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a batch of messages over all cores when it arrives in fewer partitions than that.
+
+    A message is one row but thousands of cells to parse, so a small topic
+    read from one file would otherwise be parsed by one task.  Large topics
+    already span many input splits and are left as they are.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -63,35 +88,43 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     'count_mismatch'; 'bad_width' (a row that is not an array of 11 cells);
     'bad_cell' (a label not 0 or 1, or a cell not of its kind: integral id,
     step and flag, string type and names, numeric, NaN or null money).
+    Each text is parsed once and each cell rendered once; the checks are
+    string tests over those renderings, which keeps the plan small.
     """
     value = F.col("value")
-    outer = J.parse_strict(value)
-    parts = J.elements(outer)
-    first, second = F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2))
-    outer_ok = (F.coalesce(F.size(parts) == 2, F.lit(False)) & J.is_string(first) & J.is_string(second)
-                & F.coalesce(J.is_json_array_text(value), F.lit(False)))
-    rows_text = F.try_variant_get(first, "$", "string")
-    labels_text = F.try_variant_get(second, "$", "string")
-    rows_v = J.parse_lenient(rows_text)
-    labels_v = J.parse_lenient(labels_text)
-    inner_ok = (J.is_array(rows_v) & J.is_array(labels_v)
-                & F.coalesce(J.is_json_array_text(rows_text), F.lit(False))
-                & F.coalesce(J.is_json_array_text(labels_text), F.lit(False)))
-    with_parts = messages.withColumns({
-        "_outer_ok": outer_ok,
-        "_rows": J.elements(rows_v),
-        "_labels": J.elements(labels_v),
-        "_inner_ok": inner_ok,
+    parts = F.try_variant_get(J.parse_strict(value), "$", "array<variant>")
+    stage1 = spread(messages).withColumns({"_parts": parts, "_framed": J.is_json_array_text(value)})
+    first, second = F.get(F.col("_parts"), F.lit(0)), F.get(F.col("_parts"), F.lit(1))
+    stage2 = stage1.withColumns({
+        "_outer_ok": F.coalesce((F.size("_parts") == 2) & J.is_string(first) & J.is_string(second)
+                                & F.col("_framed"), F.lit(False)),
+        "_rt": F.try_variant_get(first, "$", "string"),
+        "_lt": F.try_variant_get(second, "$", "string"),
+    })
+    stage3 = stage2.withColumns({"_rv": J.parse_lenient(F.col("_rt")), "_lv": J.parse_lenient(F.col("_lt"))})
+    stage4 = stage3.withColumns({
+        "_any": F.try_variant_get("_rv", "$", "array<variant>"),
+        "_rows": F.try_variant_get("_rv", "$", "array<array<variant>>"),
+        "_labels": F.try_variant_get("_lv", "$", "array<variant>"),
+        "_inner_ok": F.coalesce(J.is_json_array_text(F.col("_rt")) & J.is_json_array_text(F.col("_lt")),
+                                F.lit(False)),
+    })
+    stage5 = stage4.withColumns({
+        "_cells": F.transform("_rows", lambda r: F.transform(r, _canonical)),
+        "_ltexts": F.transform("_labels", lambda y: F.to_json(y)),
     })
-    rows, labels = F.col("_rows"), F.col("_labels")
-    width_ok = F.forall(rows, lambda r: J.is_array(r) & F.coalesce(F.size(J.elements(r)) == N_CELLS, F.lit(False)))
-    cells_ok = F.forall(labels, _label_ok) & F.forall(rows, _row_ok)
+    cells, ltexts = F.col("_cells"), F.col("_ltexts")
+    inner_ok = F.col("_inner_ok") & F.col("_any").isNotNull() & F.col("_labels").isNotNull()
+    width_ok = cells.isNotNull() & F.forall(cells, lambda r: F.size(r) == N_CELLS)
+    cells_ok = F.forall(ltexts, _label_ok) & F.forall(cells, _row_ok)
     reason = (F.when(value.isNull(), "null_value")
-              .when(~(F.col("_outer_ok") & F.col("_inner_ok")), "bad_json")
-              .when(F.size(rows) != F.size(labels), "count_mismatch")
+              .when(~(F.col("_outer_ok") & inner_ok), "bad_json")
+              .when(F.size("_any") != F.size("_labels"), "count_mismatch")
               .when(~width_ok, "bad_width")
               .when(~cells_ok, "bad_cell"))
-    return with_parts.withColumn("reason", reason).drop("_outer_ok", "_inner_ok")
+    return (stage5.withColumn("reason", reason)
+            .drop("_parts", "_framed", "_outer_ok", "_rt", "_lt", "_rv", "_lv", "_any", "_inner_ok", "_cells",
+                  "_ltexts"))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -101,7 +134,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def _typed_cell(row: Column, i: int, name: str, kind: str) -> Column:
-    cell = F.try_element_at(J.elements(row), F.lit(i + 1))
+    cell = F.get(row, F.lit(i))
     if kind == "long":
         out = F.try_variant_get(cell, "$", "bigint")
     elif kind == "int":
