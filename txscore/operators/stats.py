@@ -87,10 +87,9 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
     below = joined.groupBy(*g).agg(*[
         F.count_if(F.col("_v") < F.col("_L")[i]).alias(f"_b{i}") for i in range(m)])
-    in_band = F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
-                       lambda i: (F.col("_v") >= F.element_at("_L", i + 1))
-                       & (F.col("_v") <= F.element_at("_U", i + 1)))
-    band_vals = (joined.select(*g, "_v", F.explode(in_band).alias("_i"))
+    in_band = F.array(*[F.when((F.col("_v") >= F.col("_L")[i]) & (F.col("_v") <= F.col("_U")[i]), F.lit(i))
+                         for i in range(m)])
+    band_vals = (joined.select(*g, "_v", F.explode(in_band).alias("_i")).where(F.col("_i").isNotNull())
                  .groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
     below_long = below.select(*g, F.posexplode(F.array(*[F.col(f"_b{i}") for i in range(m)]))
                               .alias("_i", "_below"))
