@@ -25,7 +25,7 @@ def balance_error_orig(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_seq", "amount", "oldBalanceOrig", "newBalanceOrig", "errorBalanceOrig")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 BALANCE_ERROR_DEST_SQL = """
 WITH k AS (

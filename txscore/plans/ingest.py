@@ -234,7 +234,7 @@ def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(long, ["dataset", "column_name"], "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _POSITIONS = """
   SELECT consumer_group, topic, msg_partition, committed_offset AS position FROM offset_commits

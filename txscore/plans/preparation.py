@@ -184,7 +184,7 @@ def stratified_draws(spark: SparkSession, data_dir: str, sizes: list[int] | None
     return sampling.stratified_draws(stream, sizes).select(F.col("draw").cast("int"), "id", "isFraud")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 KEPT_TYPES_SQL = "type IN ('TRANSFER', 'CASH_OUT')"
 

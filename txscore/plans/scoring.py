@@ -37,7 +37,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with(model, tables.score_requests(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 VALIDATE_REQUESTS_SQL = """
 WITH j AS (

@@ -71,7 +71,7 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.profile_amounts(tables.txn_log(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _KEPT = "type IN ('TRANSFER', 'CASH_OUT')"
 
