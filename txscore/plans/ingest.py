@@ -143,6 +143,13 @@ def commit_log_path(spark: SparkSession, data_dir: str) -> str:
     return f"{workspace(spark, data_dir)}/commit_log"
 
 
+def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input commits plus every commit the jobs of this dataset appended since."""
+    appended = read_or_none(spark, commit_log_path(spark, data_dir), OFFSET_COMMITS_SCHEMA)
+    commits = _commits(spark, data_dir)
+    return commits if appended is None else commits.unionByName(appended)
+
+
 def commit_consumed(spark: SparkSession, data_dir: str, group: str = config.MODEL_UPDATE_GROUP) -> DataFrame:
     """Commit the model-update group's new position on every partition with pending messages.
 

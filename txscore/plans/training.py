@@ -11,22 +11,23 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txscore import config
 from txscore.functions import metrics as M
+from txscore.operators import evaluation as ev
 from txscore.operators import model as mdl
 from txscore.operators import prepare, sampling
 from txscore.plans import preparation
 from txscore.sources import tables
-from txscore.sources.state import ensure_checkpoint_dir, new_id, read_or_none, workspace
+from txscore.sources.state import ensure_checkpoint_dir, new_id, read_or_none, state_root, workspace
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,8 @@ GRID_REPORT_SCHEMA = T.StructType(TUNING_SCHEMA.fields[1:])
 
 # Training rows per partition of the cached tuning sample.
 ROWS_PER_TRAINING_PARTITION = 1_000_000
-SEARCH_PARALLELISM = 4
+# Fits of the search run concurrently, each as its own Spark jobs.
+SEARCH_PARALLELISM = 12
 
 _loaded: dict[str, PipelineModel] = {}
 
@@ -162,20 +164,66 @@ def tuning_set(train: DataFrame, fraction: float, key_cols: list[str]) -> tuple[
     return folded, quotas
 
 
-def grid_maps(pipeline_parts, grid=config.GRID) -> list[dict]:
-    """Parameter maps in candidate order: (max_depth, pos_weight) = (1, 1), (1, 9), (3, 1), (3, 9)."""
-    _, gbt, weigh = pipeline_parts
-    return [{gbt.maxDepth: int(d), weigh.posWeight: float(w)} for d, w in grid]
+def scores_path(spark: SparkSession, data_dir: str) -> str:
+    """Where runs write their tuning and holdout probabilities, in the model_scores layout."""
+    return f"{models_root(spark, data_dir)}/scores"
 
 
-def search(sample: DataFrame, n_rounds: int = config.N_ROUNDS, grid=config.GRID) -> list[float]:
-    """Mean positive-class F1 of every grid point over the folds of ``sample`` (3-fold CV)."""
-    parts = mdl.build_pipeline(n_rounds=n_rounds)
-    cv = CrossValidator(estimator=parts[0], estimatorParamMaps=grid_maps(parts, grid),
-                        evaluator=mdl.PositiveF1Evaluator(), numFolds=config.N_FOLDS, foldCol="fold",
-                        parallelism=SEARCH_PARALLELISM, seed=config.SEED)
-    cv_model = cv.fit(sample)
-    return [float(m) for m in cv_model.avgMetrics]
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.schema(tables.MODEL_SCORES_SCHEMA).option("recursiveFileLookup", "true")
+            .parquet(path))
+
+
+def score_rows(model: PipelineModel, rows: DataFrame, run_id: str, role: str, *, model_id: str | None = None,
+               candidate: int | None = None, max_depth: int | None = None, pos_weight: float | None = None,
+               fold: int | None = None, key_col: str = "id") -> DataFrame:
+    """A model's probabilities for ``rows`` in the model_scores layout.
+
+    score_id hashes the run, role, model, candidate, fold and row key, so a
+    rewritten score keeps its id and copies are recognisable.
+    """
+    scored = mdl.fraud_probability(model, rows)
+    score_id = F.xxhash64(F.lit(run_id), F.lit(role), F.lit(model_id or ""), F.lit(-1 if candidate is None else candidate),
+                          F.lit(-1 if fold is None else fold), F.col(key_col).cast("string"))
+    return scored.select(
+        score_id.alias("score_id"), F.lit(run_id).alias("run_id"), F.lit(model_id).cast("string").alias("model_id"),
+        F.lit(role).alias("role"), F.lit(candidate).cast("int").alias("candidate"),
+        F.lit(max_depth).cast("int").alias("max_depth"), F.lit(pos_weight).cast("double").alias("pos_weight"),
+        F.lit(fold).cast("int").alias("fold"), F.col("id").cast("long").alias("txn_id"),
+        F.col(config.LABEL).cast("int").alias(config.LABEL), F.col("probability"),
+        F.current_timestamp().alias("scored_at"))
+
+
+def search(sample: DataFrame, n_rounds: int = config.N_ROUNDS, grid=config.GRID, *, run_id: str | None = None,
+           out_path: str | None = None, key_col: str = "id") -> list[float]:
+    """Mean positive-class F1 of every grid point over the folds of ``sample``.
+
+    Every (fold, grid point) pair is fitted on the other folds and scores its
+    own fold; the fits run concurrently.  Each writes its probabilities in the
+    model_scores layout under ``out_path``, and the means come from the same
+    fold-metric and grid-summary operators that report on stored scores.
+    """
+    run_id = run_id or new_id("run")
+    spark = sample.sparkSession
+    if out_path is None:
+        out_path = f"{state_root(spark)}/search/{run_id}"
+    n_folds = config.N_FOLDS
+    tasks = [(f, c) for f in range(n_folds) for c in range(len(grid))]
+
+    def fit_one(task: tuple[int, int]) -> None:
+        f, c = task
+        depth, weight = grid[c]
+        pipeline, _, _ = mdl.build_pipeline(max_depth=int(depth), pos_weight=float(weight), n_rounds=n_rounds)
+        model = pipeline.fit(sample.where(F.col("fold") != f))
+        rows = score_rows(model, sample.where(F.col("fold") == f), run_id, "candidate", candidate=c,
+                          max_depth=int(depth), pos_weight=float(weight), fold=f, key_col=key_col)
+        rows.write.mode("errorifexists").parquet(f"{out_path}/{run_id}-f{f}-c{c}")
+
+    with ThreadPool(min(SEARCH_PARALLELISM, len(tasks))) as pool:
+        pool.map(fit_one, tasks)
+    scores = read_scores(spark, out_path).where(F.col("run_id") == run_id)
+    summary = {r.candidate: r.mean_f1 for r in ev.grid_summary(ev.cv_fold_metrics(scores)).collect()}
+    return [float(summary.get(c, 0.0)) for c in range(len(grid))]
 
 
 def grid_report(mean_f1: list[float], grid=config.GRID) -> list[tuple]:
@@ -216,10 +264,11 @@ def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> dict[str, float
     }
 
 
-def tune_and_fit(train: DataFrame, fraction: float, key_cols: list[str], n_rounds: int = config.N_ROUNDS):
+def tune_and_fit(train: DataFrame, fraction: float, key_cols: list[str], n_rounds: int = config.N_ROUNDS, *,
+                 run_id: str | None = None, out_path: str | None = None):
     """Search the grid on a stratified sample, then refit the winner on all of ``train``."""
-    sample, quotas = tuning_set(train, fraction, key_cols)
-    means = search(sample, n_rounds)
+    sample, _ = tuning_set(train, fraction, key_cols)
+    means = search(sample, n_rounds, run_id=run_id, out_path=out_path, key_col=key_cols[0])
     report = grid_report(means)
     chosen = next(r for r in report if r[5])
     log.info("grid means %s; chosen depth %s, weight %s", means, chosen[1], chosen[2])
@@ -239,19 +288,25 @@ def initial_training(spark: SparkSession, data_dir: str, n_rounds: int = config.
     """Tune and fit the class-weighted boosted-tree classifier on the train split, make it the
     current model unconditionally, and record its holdout precision, recall and F1.
 
-    The saved model is reloaded for the holdout scores, so the recorded
-    values are those any later job scoring with it will see.
+    The saved model is reloaded to score the test split, so the recorded
+    values are those any later job scoring with it will see.  Tuning and
+    holdout probabilities are kept in the model_scores layout.
     """
     train = preparation.load_split(spark, data_dir, "train")
     test = preparation.load_split(spark, data_dir, "test")
     run_id = new_id("run")
-    model, report = tune_and_fit(train, config.TUNE_FRACTION_INITIAL, ["id"], n_rounds)
+    out = scores_path(spark, data_dir)
+    model, report = tune_and_fit(train, config.TUNE_FRACTION_INITIAL, ["id"], n_rounds, run_id=run_id, out_path=out)
     _save_tuning(spark, data_dir, run_id, report)
     model_id = new_id("mdl")
     path = save_model(model, spark, data_dir, model_id)
     register(spark, data_dir, run_id, model_id, path, promoted=True)
-    scores = holdout_metrics(load_model(path), test)
-    scores[config.METRIC_TRAIN_SIZE] = float(train.count())
+    score_rows(load_model(path), test, run_id, "current", model_id=model_id).write.parquet(
+        f"{out}/{run_id}-holdout-{model_id}")
+    held = read_scores(spark, out).where(F.col("run_id") == run_id)
+    m = ev.binary_metrics(held).first()
+    scores = {config.METRIC_F1: m.f1, config.METRIC_PRECISION: m.precision, config.METRIC_RECALL: m.recall,
+              config.METRIC_TRAIN_SIZE: float(train.count())}
     rows = [(run_id, "current", k, float(v), config.STATUS_REPLACED) for k, v in scores.items()]
     append_run_log(spark, data_dir, rows)
     for k, v in scores.items():
@@ -265,7 +320,8 @@ def grid_search(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROU
     chosen grid point on all training rows (saved, not registered)."""
     train = preparation.load_split(spark, data_dir, "train")
     run_id = new_id("run")
-    model, report = tune_and_fit(train, config.TUNE_FRACTION_INITIAL, ["id"], n_rounds)
+    model, report = tune_and_fit(train, config.TUNE_FRACTION_INITIAL, ["id"], n_rounds, run_id=run_id,
+                                 out_path=scores_path(spark, data_dir))
     _save_tuning(spark, data_dir, run_id, report)
     save_model(model, spark, data_dir, new_id("mdl"))
     return spark.createDataFrame(report, GRID_REPORT_SCHEMA)
@@ -353,14 +409,21 @@ def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_R
     current model on the test split, promote only on a strict F1 gain, and mark the pending
     messages consumed.
 
-    Without pending rows nothing runs and nothing is written.  A losing
-    challenger is registered as not promoted and its model is not saved.
-    Returns the run-log rows of this cycle (empty when it did not run).
+    The cycle runs only when messages past the model-update group's committed
+    position (the input commits plus the commits earlier cycles appended)
+    carry rows; otherwise nothing is written, so a replayed cycle is a no-op.
+    Both models score the same test rows into the model_scores layout and the
+    promotion is decided from those scores.  A losing challenger is registered
+    as not promoted and its model is not saved.  Returns the cycle's run-log rows.
     """
+    from txscore.operators import messages as msg
+    from txscore.operators import offsets
     from txscore.plans import ingest
 
-    gate = ingest.retrain_gate(spark, data_dir).first()
-    if not gate.run:
+    topic = ingest._topic(spark, data_dir)
+    history = ingest.commit_history(spark, data_dir)
+    pending = offsets.unread_messages(topic, history)
+    if msg.decode_rows(pending).limit(1).count() == 0:
         log.info("no pending rows: retrain skipped")
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
     current_id, current = current_model(spark, data_dir)
@@ -369,21 +432,31 @@ def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_R
     landed = ingest.landed_rows(spark, data_dir)
     union = prepare.union_training(train, landed)
     run_id = new_id("run")
-    challenger, report = tune_and_fit(union, config.TUNE_FRACTION_RETRAIN, ["row_key"], n_rounds)
+    out = scores_path(spark, data_dir)
+    challenger, report = tune_and_fit(union, config.TUNE_FRACTION_RETRAIN, ["row_key"], n_rounds,
+                                      run_id=run_id, out_path=out)
     _save_tuning(spark, data_dir, run_id, report)
-    old = holdout_metrics(current, test)
-    new = holdout_metrics(challenger, test)
-    promoted = new[config.METRIC_F1] - old[config.METRIC_F1] > 0
     challenger_id = new_id("mdl")
+    score_rows(current, test, run_id, "current", model_id=current_id).write.parquet(
+        f"{out}/{run_id}-holdout-{current_id}")
+    score_rows(challenger, test, run_id, "challenger", model_id=challenger_id).write.parquet(
+        f"{out}/{run_id}-holdout-{challenger_id}")
+    held = read_scores(spark, out).where(F.col("run_id") == run_id)
+    decision = ev.champion_challenger(held).first()
+    promoted = bool(decision.promoted)
     path = save_model(challenger, spark, data_dir, challenger_id) if promoted else None
     register(spark, data_dir, run_id, challenger_id, path, promoted)
     status = config.STATUS_REPLACED if promoted else config.STATUS_KEPT
-    rows = [(run_id, "current", k, float(v), status) for k, v in old.items()]
-    rows += [(run_id, "challenger", k, float(v), status) for k, v in new.items()]
+    rows = []
+    for m in ev.binary_metrics(held).collect():
+        rows += [(run_id, m.role, config.METRIC_F1, float(m.f1), status),
+                 (run_id, m.role, config.METRIC_PRECISION, float(m.precision), status),
+                 (run_id, m.role, config.METRIC_RECALL, float(m.recall), status)]
     rows += [(run_id, "challenger", config.METRIC_BASE_ROWS, float(train.count()), status),
              (run_id, "challenger", config.METRIC_NEW_ROWS, float(landed.count()), status)]
-    out = append_run_log(spark, data_dir, rows)
-    ingest.commit_consumed(spark, data_dir)
+    logged = append_run_log(spark, data_dir, rows)
+    ingest.append_commits(spark, ingest.commit_log_path(spark, data_dir), offsets.new_commits(topic, history),
+                          history)
     log.info("retrain %s: current %s F1 %.4f, challenger F1 %.4f, promoted %s", run_id, current_id,
-             old[config.METRIC_F1], new[config.METRIC_F1], promoted)
-    return out
+             decision.f1_current, decision.f1_challenger, promoted)
+    return logged
