@@ -97,3 +97,32 @@ def test_prepare_splits_stores_a_replaceable_version(spark, data_root):
     again = preparation.split_store_roundtrip(spark, data_dir, "test")
     assert again.count() == first.where(F.col("split") == "test").count()
     assert "split" not in again.columns
+
+
+def test_bucketed_segments_equal_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from txscore.operators.ranking import seeded_hash
+    rows = [(i * 3 + 1, 1 if i % 9 == 0 else 0) for i in range(900)]
+    df = spark.createDataFrame(rows, "row_seq long, isFraud int").repartition(6)
+    sizes = {0: [13, 500, 287], 1: [7, 60, 33]}
+    got = sampling.assign_segments(df, ["row_seq"], sizes, salt="t", rows_per_bucket=7)
+    w = Window.partitionBy("isFraud").orderBy("_h", "row_seq")
+    ranked = df.withColumn("_h", seeded_hash(42, "t", "row_seq")).withColumn("_r", F.row_number().over(w) - 1)
+    want = ranked.withColumn("segment", F.when(F.col("isFraud") == 0,
+                                               (F.col("_r") >= 13).cast("int") + (F.col("_r") >= 513).cast("int"))
+                             .otherwise((F.col("_r") >= 7).cast("int") + (F.col("_r") >= 67).cast("int")))
+    g = sorted((r.row_seq, r.segment) for r in got.collect())
+    assert g == sorted((r.row_seq, r.segment) for r in want.collect())
+    assert len(g) == 900
+
+
+def test_bucketed_ids_equal_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from txscore.operators.ranking import dense_positions
+    seqs = [i * i % 10007 + (i // 7) * 20000 for i in range(700)]
+    df = spark.createDataFrame([(s,) for s in set(seqs)], "row_seq long").repartition(5)
+    got = {r.row_seq: r.id for r in dense_positions(df, "row_seq", "id", rows_per_bucket=9).collect()}
+    want = {r.row_seq: r.id for r in df.withColumn("id", F.rank().over(Window.orderBy("row_seq")) - 1).collect()}
+    assert got == want

@@ -23,13 +23,15 @@ def filter_types(df: DataFrame, kept: Iterable[str] = config.KEPT_TYPES) -> Data
     return df.where(F.col("type").isin(list(kept)))
 
 
-def assign_ids(df: DataFrame, order_col: str = "row_seq", id_col: str = "id") -> DataFrame:
+def assign_ids(df: DataFrame, order_col: str = "row_seq", id_col: str = "id",
+               same_rows: DataFrame | None = None) -> DataFrame:
     """``id`` = number of rows with a smaller ``order_col``: 0..n-1 in file order.
 
     Computed by bucketed exact ranking, not a global window, so no single task
-    sees the whole table.
+    sees the whole table.  ``same_rows`` may be a cheaper plan with exactly the
+    rows of ``df`` to count from.
     """
-    return dense_positions(df, order_col, id_col)
+    return dense_positions(df, order_col, id_col, counts_from=same_rows)
 
 
 def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:

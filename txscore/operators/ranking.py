@@ -59,7 +59,8 @@ def equal_width(key: str, low: int, high: int,
 
 def rank_within(df: DataFrame, order_by: Sequence[str], bucket: Column, *,
                 partition_by: Sequence[str] = (), rank_col: str = "rank",
-                ties: str = "min", small_groups: bool = True) -> DataFrame:
+                ties: str = "min", small_groups: bool = True,
+                counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``rank_col``: the 0-based rank of each row by ``order_by`` within ``partition_by``.
 
     ``bucket`` must be non-decreasing in the first ``order_by`` column and equal
@@ -68,10 +69,13 @@ def rank_within(df: DataFrame, order_by: Sequence[str], bucket: Column, *,
     its own rank (``row_number() - 1``), so ``order_by`` should then be unique.
     ``small_groups`` says the partition keys take few values (labels, draws), so
     the offsets table, at most groups x 2^20 rows, is broadcast.
+    ``counts_from`` may give a cheaper plan holding exactly the same rows (the
+    keys are all that is read), so ``df`` itself is computed only once.
     """
     parts = list(partition_by)
     b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    source = b if counts_from is None else counts_from.withColumn("_bucket", bucket)
+    counts = source.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*parts, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -91,15 +95,16 @@ def int_key_range(df: DataFrame, key: str) -> tuple[int, int, int]:
     return (int(low) if low is not None else 0, int(high) if high is not None else 0, int(n))
 
 
-def dense_positions(df: DataFrame, key: str, out_col: str) -> DataFrame:
+def dense_positions(df: DataFrame, key: str, out_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                    counts_from: DataFrame | None = None) -> DataFrame:
     """``out_col`` = number of rows whose integer ``key`` is strictly smaller.
 
     For unique keys these are 0..n-1, contiguous, increasing with the key, and
-    independent of how the data is partitioned.
+    independent of how the data is partitioned.  ``counts_from``: see ``rank_within``.
     """
-    low, high, n = int_key_range(df, key)
-    bucket = equal_width(key, low, high)
-    return rank_within(df, [key], bucket, rank_col=out_col, ties="min")
+    low, high, n = int_key_range(df if counts_from is None else counts_from, key)
+    bucket = equal_width(key, low, high, rows_per_bucket)
+    return rank_within(df, [key], bucket, rank_col=out_col, ties="min", counts_from=counts_from)
 
 
 def cumulative_below(df: DataFrame, value_col: str, weights: Sequence[str], bucket: Column, *,

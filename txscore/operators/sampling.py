@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore import config
-from txscore.operators.ranking import bucket_bits, hash_prefix, rank_within, seeded_hash
+from txscore.operators.ranking import ROWS_PER_BUCKET, bucket_bits, hash_prefix, seeded_hash
 
 LABELS = (0, 1)
 
@@ -109,23 +109,51 @@ def _segment_of(rank: Column, label: Column, bounds: dict[int, Sequence[int]]) -
     return expr
 
 
+def _whole_bucket_segment(low: Column, n: Column, label: Column, bounds: dict[int, Sequence[int]]) -> Column:
+    """The segment of every row of a bucket covering ranks [low, low + n), or null when a cut
+    falls strictly inside the bucket and its rows must be ranked one by one."""
+    expr = None
+    for lab, ends in bounds.items():
+        cuts = ends[:-1]
+        inside = None
+        for e in cuts:
+            c = (low < F.lit(e)) & (F.lit(e) < low + n)
+            inside = c if inside is None else inside | c
+        seg = sum((low >= F.lit(e)).cast("int") for e in cuts) if cuts else F.lit(0)
+        value = seg if inside is None else F.when(~inside, seg)
+        expr = F.when(label == lab, value) if expr is None else expr.when(label == lab, value)
+    return expr
+
+
 def assign_segments(df: DataFrame, key_cols: Sequence[str], sizes: dict[int, Sequence[int]], *,
                     salt: str, seed: int = config.SEED, label_col: str = config.LABEL,
-                    segment_col: str = "segment") -> DataFrame:
+                    segment_col: str = "segment", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Cut every class into consecutive segments of the given sizes, in seeded hash order.
 
     ``sizes[c]`` lists the rows of class c in segment 0, 1, ...; they must add
-    up to the class count.  Rows are ordered by (hash, key) within their class
-    and ranked exactly (see ``rank_within``), so segment counts are exact.
+    up to the class count.  Rows are ordered by (hash, key) within their class.
+    Rows are grouped into buckets by a prefix of the hash; per-bucket counts (a
+    small, broadcast table) tell which rank range each bucket covers.  A bucket
+    that no cut falls inside takes its segment whole, without a shuffle; only
+    the few buckets a cut splits are ranked row by row.  The counts are exact.
     """
     total = sum(sum(v) for v in sizes.values())
     h = seeded_hash(seed, salt, *key_cols)
-    ordered = df.withColumn("_h", h)
-    ranked = rank_within(ordered, ["_h", *key_cols], hash_prefix(F.col("_h"), bucket_bits(total)),
-                         partition_by=[label_col], rank_col="_rank", ties="row")
+    base = df.withColumn("_h", h).withColumn("_b", hash_prefix(F.col("_h"), bucket_bits(total, rows_per_bucket)))
     bounds = {lab: [sum(s[: i + 1]) for i in range(len(s))] for lab, s in sizes.items()}
-    return (ranked.withColumn(segment_col, _segment_of(F.col("_rank"), F.col(label_col), bounds))
-            .drop("_h", "_rank"))
+    counts = base.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (counts.withColumn("_lo", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .withColumn("_whole", _whole_bucket_segment(F.col("_lo"), F.col("_n"), F.col(label_col), bounds)))
+    # At most 2 labels x 2^20 buckets.
+    joined = base.join(F.broadcast(buckets.select(label_col, "_b", "_lo", "_whole")), [label_col, "_b"])
+    whole = joined.where(F.col("_whole").isNotNull()).withColumn(segment_col, F.col("_whole"))
+    inside = Window.partitionBy(label_col, "_b").orderBy("_h", *key_cols)
+    split = (joined.where(F.col("_whole").isNull())
+             .withColumn("_rank", F.col("_lo") + F.row_number().over(inside) - 1)
+             .withColumn(segment_col, _segment_of(F.col("_rank"), F.col(label_col), bounds))
+             .drop("_rank"))
+    return whole.unionByName(split).drop("_h", "_b", "_lo", "_whole")
 
 
 def stratified_split(df: DataFrame, key_cols: Sequence[str] = ("id",), *,

@@ -34,9 +34,17 @@ def kept_class_counts(spark: SparkSession, data_dir: str) -> dict[int, int]:
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared rows with their split, computed (not read from the store)."""
+    """Prepared rows with their split, computed (not read from the store).
+
+    The split hashes each line's position, not its id, so it runs straight
+    off the scan (only rows of buckets a cut falls inside are shuffled); the
+    id numbering, the one full shuffle, runs once on its result.
+    """
     counts = kept_class_counts(spark, data_dir)
-    return sampling.stratified_split(prepared_rows(spark, data_dir), counts=counts)
+    kept = prepare.filter_types(tables.txn_log(spark, data_dir))
+    split = sampling.stratified_split(kept, ["row_seq"], counts=counts)
+    numbered = prepare.normalize_columns(prepare.assign_ids(split, same_rows=kept.select("row_seq")))
+    return numbered.select(*prepare.PREPARED_COLUMNS, "split")
 
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
