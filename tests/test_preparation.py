@@ -126,3 +126,24 @@ def test_bucketed_ids_equal_a_plain_window(spark):
     got = {r.row_seq: r.id for r in dense_positions(df, "row_seq", "id", rows_per_bucket=9).collect()}
     want = {r.row_seq: r.id for r in df.withColumn("id", F.rank().over(Window.orderBy("row_seq")) - 1).collect()}
     assert got == want
+
+
+def test_csv_export_reads_back_with_positions(spark, data_root, scratch):
+    # The export written as a headed CSV, in file order, across several files.
+    from txscore.sources.export import read_export_csv
+    from txscore.sources.tables import txn_log
+    raw = txn_log(spark, f"{data_root}/sf0.001")
+    path = f"{scratch}/export-csv"
+    (raw.orderBy("row_seq").drop("row_seq").repartitionByRange(3, "step").sortWithinPartitions("step")
+     .write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = read_export_csv(spark, path)
+    assert back.columns == raw.columns
+    assert back.count() == raw.count()
+    assert sorted(r.row_seq for r in back.select("row_seq").collect()) == list(range(raw.count()))
+    cols = [c for c in raw.columns if c != "row_seq"]
+    assert back.select(*cols).exceptAll(raw.select(*cols)).count() == 0
+    assert back.where(F.col("type") == " CASH_OUT").count() == raw.where(F.col("type") == " CASH_OUT").count()
+    # Files hold ascending step ranges and each is sorted by step, so file order is step order.
+    steps = [r.step for r in back.orderBy("row_seq").select("step").collect()]
+    assert steps == sorted(steps)

@@ -28,6 +28,9 @@ from txscore.functions.columns import round_half_even
 from txscore.operators.joins import join_null_safe
 
 SKETCH_ACCURACY = 100_000
+# Above this many groups the per-group targets are not collected or broadcast;
+# many groups are small on average, and Spark's own exact percentile serves them.
+MAX_TARGET_GROUPS = 10_000
 
 
 def _targets(p: float, n: int) -> tuple[float, int, int]:
@@ -54,6 +57,10 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     probes: list[float] = []
     for p in probs:
         probes += [max(0.0, p - delta), min(1.0, p + delta)]
+    n_groups = vals.select(*g).distinct().limit(MAX_TARGET_GROUPS + 1).count() if g else 1
+    if n_groups > MAX_TARGET_GROUPS:
+        return vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
+                                    *[F.percentile("_v", float(p)).alias(f"p{i}") for i, p in enumerate(probs)])
     stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"),
                                  F.percentile_approx("_v", probes, accuracy).alias("_q"))
     group_fields = [f for f in stats.schema.fields if f.name in g]
