@@ -140,3 +140,19 @@ def test_balance_error_jobs_match_reference_sql(spark, data_root, sf):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(jobs.balance_error_dest(spark, data_dir), jobs.BALANCE_ERROR_DEST_SQL, data_dir)
     assert_matches_sql(jobs.balance_error_orig(spark, data_dir), jobs.BALANCE_ERROR_ORIG_SQL, data_dir)
+
+
+@pytest.mark.parametrize("sf", ("sf0.001", "sf0.01", "odd"))
+def test_encoding_jobs_match_reference_sql(spark, data_root, sf):
+    from tests.helpers import assert_matches_sql
+    from txscore.plans import preparation
+    data_dir = f"{data_root}/{sf}"
+    assert_matches_sql(training.label_encode(spark, data_dir), training.LABEL_ENCODE_SQL, data_dir)
+    assert_matches_sql(training.feature_vectors(spark, data_dir), training.FEATURE_VECTORS_SQL, data_dir)
+    if sf == "sf0.001":
+        # The train split holds no fraud there, so its stratified sample cannot be drawn.
+        from txscore.operators.sampling import StratificationError
+        with pytest.raises(StratificationError):
+            preparation.label_rate(spark, data_dir)
+    else:
+        assert_matches_sql(preparation.label_rate(spark, data_dir), preparation.LABEL_RATE_SQL, data_dir)

@@ -269,3 +269,15 @@ UNION ALL
 SELECT 'test', CAST(sum(n_c - keep_c) AS BIGINT),
        CAST(sum(CASE WHEN label = 1 THEN n_c - keep_c ELSE 0 END) AS BIGINT) FROM q
 """
+
+# Train rows and rate against its 20% sample, both fixed by the size rules: the sample keeps
+# k = floor(0.2 n) rows, class c floor(k n_c / n), the one leftover place to the larger remainder.
+LABEL_RATE_SQL = f"""
+WITH s AS ({SPLIT_SUMMARY_SQL}),
+t AS (SELECT rows AS n, frauds AS f FROM s WHERE split = 'train'),
+k AS (SELECT n, f, CAST(floor(CAST(0.2 AS DOUBLE) * n) AS BIGINT) AS k FROM t),
+q AS (SELECT n, f, k, (k * (n - f)) // n AS b0, (k * f) // n AS b1, (k * (n - f)) % n AS r0, (k * f) % n AS r1 FROM k)
+SELECT n AS population_rows, CAST(f AS DOUBLE) / n AS population_rate, k AS sample_rows,
+       CAST(b1 + CASE WHEN k - b0 - b1 >= 1 AND r1 > r0 THEN 1 ELSE 0 END AS DOUBLE) / k AS sample_rate
+FROM q
+"""

@@ -460,3 +460,30 @@ def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_R
     log.info("retrain %s: current %s F1 %.4f, challenger F1 %.4f, promoted %s", run_id, current_id,
              decision.f1_current, decision.f1_challenger, promoted)
     return logged
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+_TYPE_CODES = """
+  SELECT type, CAST(row_number() OVER (ORDER BY type) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT type FROM txn_log WHERE type IN ('TRANSFER', 'CASH_OUT'))"""
+
+LABEL_ENCODE_SQL = f"""
+WITH m AS ({_TYPE_CODES})
+SELECT t.row_seq, t.type, m.code AS type_index FROM txn_log t LEFT JOIN m ON t.type = m.type
+"""
+
+FEATURE_VECTORS_SQL = f"""
+WITH m AS ({_TYPE_CODES}),
+p AS (
+  SELECT CAST(rank() OVER (ORDER BY row_seq) - 1 AS BIGINT) AS id, step, type, amount,
+         oldbalanceOrg AS o1, newbalanceOrig AS n1, oldbalanceDest AS o2, newbalanceDest AS n2, isFraud
+  FROM txn_log WHERE type IN ('TRANSFER', 'CASH_OUT')
+)
+SELECT p.id,
+       [coalesce(CAST(p.step AS DOUBLE), 'NaN'::DOUBLE), coalesce(CAST(m.code AS DOUBLE), 'NaN'::DOUBLE),
+        coalesce(p.amount, 'NaN'::DOUBLE), coalesce(p.o1, 'NaN'::DOUBLE), coalesce(p.n1, 'NaN'::DOUBLE),
+        coalesce(p.o2, 'NaN'::DOUBLE), coalesce(p.n2, 'NaN'::DOUBLE)] AS features,
+       p.isFraud
+FROM p LEFT JOIN m ON p.type = m.type
+"""
