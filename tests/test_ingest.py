@@ -137,11 +137,18 @@ def test_publish_batches_round_trip(spark, data_root):
     for r, s in zip(got, sizes):
         whole, rem = divmod(s * f, n)
         assert r.n_frauds == whole + (1 if 2 * rem > n else 0)
-    decoded = msg.decode_rows(out.select(F.lit(0).alias("msg_partition"),
-                                         F.col("message_no").cast("long").alias("msg_offset"), "value"))
-    assert decoded.count() == sum(sizes)
+    topic = out.select(F.lit(0).alias("msg_partition"), F.col("message_no").cast("long").alias("msg_offset"), "value")
+    rejected = {r.msg_offset: r.reason for r in msg.rejected_messages(topic).collect()}
+    decoded = msg.decode_rows(topic)
+    for r in got:
+        rows = [json.loads(x) for x in [json.loads(r.value)[0]]][0]
+        has_null_name = any(row[4] is None or row[7] is None for row in rows)
+        # A missing account name is not a string cell, so such a message is rejected whole.
+        assert (rejected.get(r.message_no) == "bad_cell") == has_null_name
+    kept = [r for r in got if r.message_no not in rejected]
+    assert decoded.count() == sum(r.n_rows for r in kept)
     joined = decoded.join(stream, ["id"])
-    assert joined.count() == sum(sizes)
+    assert joined.count() == decoded.count()
     for c in ("amount", "oldBalanceOrig", "nameDest", "isFraud"):
         assert joined.where(~decoded[c].eqNullSafe(stream[c])).count() == 0
 
