@@ -127,10 +127,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                   "_ltexts"))
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The rejected messages of an already parsed batch (see ``parse_messages``)."""
+    return parsed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """msg_partition, msg_offset, reason and value of every message that cannot be decoded."""
-    parsed = parse_messages(messages)
-    return parsed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
+    return rejects_of(parse_messages(messages))
 
 
 def _typed_cell(row: Column, i: int, name: str, kind: str) -> Column:
@@ -147,13 +151,18 @@ def _typed_cell(row: Column, i: int, name: str, kind: str) -> Column:
 
 
 def decode_rows(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Typed, labelled rows of every valid message, keyed by partition, offset and position.
+    """Typed, labelled rows of every valid message, keyed by partition, offset and position."""
+    return rows_of(parse_messages(messages), carry)
+
+
+def rows_of(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The decoded rows of an already parsed batch (see ``parse_messages``).
 
     One message carries up to a few thousand rows, so the exploded rows are
     many times the message count; callers that aggregate or write them should
     let the shuffle or writer spread them rather than keep message partitions.
     """
-    parsed = parse_messages(messages).where(F.col("reason").isNull())
+    parsed = parsed.where(F.col("reason").isNull())
     exploded = parsed.select("msg_partition", "msg_offset", *carry,
                              F.posexplode(F.arrays_zip(F.col("_rows").alias("r"), F.col("_labels").alias("y")))
                              .alias("position", "_z"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from txscore.operators import offsets, prepare, sampling
 from txscore.operators.stats import describe, exact_percentiles
 from txscore.plans import preparation
 from txscore.sources import landing, tables
-from txscore.sources.state import new_id, read_or_none, workspace
+from txscore.sources.state import ensure_checkpoint_dir, new_id, read_or_none, workspace
 from txscore.sources.tables import OFFSET_COMMITS_SCHEMA
 from txscore.sources.topic import TopicSource, append_values, read_topic
 
@@ -34,6 +35,13 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.decode_rows(_topic(spark, data_dir))
 
 
+def landed_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded money columns, checkpointed: statistics scan them several times and
+    decoding is the expensive part, so it runs once."""
+    ensure_checkpoint_dir(spark)
+    return landed_rows(spark, data_dir).select(*config.MONEY_COLUMNS).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- drain, decode, land
 
 def topic_drain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +63,12 @@ def ingest(spark: SparkSession, data_dir: str, messages: DataFrame | None = None
     """Drain, decode and land the topic as one batch with its rejects; return (batch id, root)."""
     messages = messages if messages is not None else _topic(spark, data_dir)
     root = workspace(spark, data_dir)
-    rows = msg.decode_rows(messages)
-    rejects = msg.rejected_messages(messages)
-    batch_id, _ = landing.land_batch(rows, rejects, root)
+    # Rows and rejects come from one parse, kept for the two writes of this landing.
+    parsed = msg.parse_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch_id, _ = landing.land_batch(msg.rows_of(parsed), msg.rejects_of(parsed), root)
+    finally:
+        parsed.unpersist()
     received = landing.read_landed(spark, root, batch_id).count()
     log.info("%d new samples landed as batch %d", received, batch_id)
     return batch_id, root
@@ -209,7 +220,7 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     psi = (a - e) * ln(a / e) per bin, shares floored at 1e-6.
     """
     expected = _prepared_money(spark, data_dir).select("amount").where(F.col("amount").isNotNull())
-    actual = landed_rows(spark, data_dir).select("amount").where(F.col("amount").isNotNull())
+    actual = landed_money(spark, data_dir).select("amount").where(F.col("amount").isNotNull())
     probs = [i / 10 for i in range(1, 10)]
     edges_row = exact_percentiles(expected.withColumn("_g", F.lit(0)), ["_g"], "amount", probs).first()
     edges = [float(edges_row[f"p{i}"]) for i in range(9)]
@@ -235,7 +246,7 @@ def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five money columns of prepared rows against newly landed rows: count, mean, std, min,
     quartiles and max, to two places."""
     prepared = _prepared_money(spark, data_dir).withColumn("dataset", F.lit("prepared"))
-    landed = landed_rows(spark, data_dir).select(*_MONEY).withColumn("dataset", F.lit("landed"))
+    landed = landed_money(spark, data_dir).withColumn("dataset", F.lit("landed"))
     both = prepared.unionByName(landed)
     long = both.unpivot(["dataset"], _MONEY, "column_name", "value")
     return describe(long, ["dataset", "column_name"], "value")

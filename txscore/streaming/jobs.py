@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +32,12 @@ def start_ingest(spark: SparkSession, source: TopicSource, root: str, *, max_fil
     stream = read_topic_stream(spark, source, max_files_per_trigger)
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+        parsed = msg.parse_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch_id = epoch_id + 1
             when = dt.datetime.now(dt.timezone.utc)
-            rows = msg.decode_rows(batch)
-            rejects = msg.rejected_messages(batch)
-            _land_idempotent(rows, rejects, root, batch_id, when)
+            _land_idempotent(msg.rows_of(parsed), msg.rejects_of(parsed), root, epoch_id + 1, when)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoint")
     return _run(writer, available_now)
