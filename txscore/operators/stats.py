@@ -27,7 +27,10 @@ from pyspark.sql import types as T
 from txscore.functions.columns import round_half_even
 from txscore.operators.joins import join_null_safe
 
-SKETCH_ACCURACY = 100_000
+# Sketch accuracy: the band searched exactly is about 10/accuracy of a group's rows on each
+# side of a target.  Only the band's distinct values are ranked, and money carries two
+# decimals, so even a huge group's band holds few distinct values.
+SKETCH_ACCURACY = 10_000
 # Above this many groups the per-group targets are not collected or broadcast;
 # many groups are small on average, and Spark's own exact percentile serves them.
 MAX_TARGET_GROUPS = 10_000
