@@ -24,8 +24,11 @@ class StratificationError(ValueError):
 
 
 def class_counts(df: DataFrame, label_col: str = config.LABEL) -> dict[int, int]:
-    """Rows per label, validated: labels must be 0 or 1 and each class needs 2 rows."""
-    rows = df.groupBy(label_col).count().collect()
+    """Rows per label, validated: labels must be 0 or 1 and each class needs 2 rows.
+
+    At most a handful of label values reach the driver, however dirty the column.
+    """
+    rows = df.groupBy(label_col).count().limit(8).collect()
     counts = {r[0]: int(r[1]) for r in rows}
     bad = [lab for lab in counts if lab not in LABELS]
     if bad:
@@ -231,4 +234,8 @@ def stratified_draws(df: DataFrame, sizes: Sequence[int], key_cols: Sequence[str
 
 
 def _raw_counts(df: DataFrame, label_col: str) -> dict[int, int]:
-    return {r[0]: int(r[1]) for r in df.groupBy(label_col).count().collect()}
+    counts = {r[0]: int(r[1]) for r in df.groupBy(label_col).count().limit(8).collect()}
+    bad = [lab for lab in counts if lab not in LABELS]
+    if bad:
+        raise StratificationError(f"labels must be 0 or 1, found {bad!r}")
+    return counts
