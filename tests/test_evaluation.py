@@ -25,7 +25,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
     (jobs.calibration_table, jobs.CALIBRATION_TABLE_SQL),
     (jobs.format_probability, jobs.FORMAT_PROBABILITY_SQL),
 ])
-def test_jobs_match_reference_sql(spark, data_root, sf, job, sql):
+def test_jobs_match_expected_sql(spark, data_root, sf, job, sql):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 

@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_decoder
+from tests import plain_decoder
 from tests.helpers import assert_matches_sql, duck, rows_of
 from txscore.operators import messages as msg
 from txscore.operators import offsets
@@ -20,7 +20,7 @@ def _messages(data_dir):
 @pytest.mark.parametrize("sf", SCALES)
 def test_decoder_matches_plain_python(spark, data_root, sf):
     data_dir = f"{data_root}/{sf}"
-    want_rejects, want_rows = reference_decoder.decode(_messages(data_dir))
+    want_rejects, want_rows = plain_decoder.decode(_messages(data_dir))
     got_rejects = [tuple(r) for r in ingest.reject_messages(spark, data_dir).collect()]
     assert sorted(got_rejects) == sorted(want_rejects)
     got_rows = ingest.landed_rows(spark, data_dir).toPandas()
@@ -30,8 +30,8 @@ def test_decoder_matches_plain_python(spark, data_root, sf):
 @pytest.mark.parametrize("sf", SCALES)
 def test_batch_totals_match_plain_python(spark, data_root, sf):
     data_dir = f"{data_root}/{sf}"
-    _, rows = reference_decoder.decode(_messages(data_dir))
-    valid = {(p, o) for p, o, v in _messages(data_dir) if reference_decoder.reason(v)[0] is None}
+    _, rows = plain_decoder.decode(_messages(data_dir))
+    valid = {(p, o) for p, o, v in _messages(data_dir) if plain_decoder.reason(v)[0] is None}
     want = {k: [0, 0] for k in valid}
     for r in rows:
         want[(r[0], r[1])][0] += 1
@@ -49,7 +49,7 @@ def test_batch_totals_match_plain_python(spark, data_root, sf):
     (ingest.commit_consumed, ingest.COMMIT_CONSUMED_SQL),
     (ingest.topic_publish, ingest.TOPIC_PUBLISH_SQL),
 ])
-def test_jobs_match_reference_sql(spark, data_root, sf, job, sql):
+def test_jobs_match_expected_sql(spark, data_root, sf, job, sql):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
@@ -158,7 +158,7 @@ def test_pending_rows_and_gate(spark, data_root, sf):
     data_dir = f"{data_root}/{sf}"
     con = duck(data_dir)
     unread = con.execute(f"SELECT msg_partition, msg_offset, value FROM ({ingest._UNREAD})").fetchall()
-    _, want_rows = reference_decoder.decode(unread)
+    _, want_rows = plain_decoder.decode(unread)
     got = ingest.pending_batches(spark, data_dir)
     assert got.count() == len(want_rows)
     gate = ingest.retrain_gate(spark, data_dir).first()

@@ -134,7 +134,7 @@ def test_label_encode_and_feature_vectors(spark, data_root):
 
 
 @pytest.mark.parametrize("sf", ("sf0.001", "sf0.01", "odd"))
-def test_balance_error_jobs_match_reference_sql(spark, data_root, sf):
+def test_balance_error_jobs_match_expected_sql(spark, data_root, sf):
     from tests.helpers import assert_matches_sql
     from txscore.plans import features as jobs
     data_dir = f"{data_root}/{sf}"
@@ -143,7 +143,7 @@ def test_balance_error_jobs_match_reference_sql(spark, data_root, sf):
 
 
 @pytest.mark.parametrize("sf", ("sf0.001", "sf0.01", "odd"))
-def test_encoding_jobs_match_reference_sql(spark, data_root, sf):
+def test_encoding_jobs_match_expected_sql(spark, data_root, sf):
     from tests.helpers import assert_matches_sql
     from txscore.plans import preparation
     data_dir = f"{data_root}/{sf}"

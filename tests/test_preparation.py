@@ -15,7 +15,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
     ("keep_features", preparation.keep_features, preparation.KEEP_FEATURES_SQL),
     ("split_summary", preparation.split_summary, preparation.SPLIT_SUMMARY_SQL),
 ])
-def test_jobs_match_reference_sql(spark, data_root, sf, name, job, sql):
+def test_jobs_match_expected_sql(spark, data_root, sf, name, job, sql):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 

@@ -12,7 +12,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
     (scoring.validate_requests, scoring.VALIDATE_REQUESTS_SQL),
     (scoring.request_retries, scoring.REQUEST_RETRIES_SQL),
 ])
-def test_jobs_match_reference_sql(spark, data_root, sf, job, sql):
+def test_jobs_match_expected_sql(spark, data_root, sf, job, sql):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 

@@ -21,7 +21,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
     (jobs.flag_rule_metrics, jobs.FLAG_RULE_METRICS_SQL),
     (jobs.profile_numeric, jobs.PROFILE_NUMERIC_SQL),
 ])
-def test_jobs_match_reference_sql(spark, data_root, sf, job, sql):
+def test_jobs_match_expected_sql(spark, data_root, sf, job, sql):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 

@@ -44,10 +44,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(state_root(spark) + "/_checkpoints")
 
 
+# Version of the state layout; a new layout starts from fresh workspaces.
+STATE_LAYOUT = 2
+
+
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """Workspace folder of one dataset, stable across jobs and sessions."""
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{state_root(spark)}/ws-{key}"
+    return f"{state_root(spark)}/v{STATE_LAYOUT}/ws-{key}"
 
 
 def new_id(prefix: str) -> str:
