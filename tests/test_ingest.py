@@ -209,3 +209,30 @@ def test_eda_profile_against_pandas(spark, data_root):
         assert r["count"] == len(s)
         assert r.p25 == pytest.approx(np.rint(np.percentile(s, 25) * 100) / 100)
         assert r.std == pytest.approx(np.rint(np.std(s, ddof=1) * 100) / 100)
+
+
+def test_fast_and_exact_cell_checks_agree_with_plain_python(spark):
+    # Made-up rows exercising the row-shape fast path and the exact per-cell path.
+    cells = {
+        "plain": '[1, 2, "TRANSFER", 5.5, "C1", 1.0, 0.0, "M2", 0.0, 0.0, 0]',
+        "nan_money": '[1, 2, "TRANSFER", 5.5, "C1", NaN, 0.0, "M2", NaN, 0.0, 0]',
+        "nan_named": '[1, 2, "TRANSFER", 5.5, "NaN", 1.0, 0.0, "Infinity", 0.0, 0.0, 0]',
+        "quoted_nan_money": '[1, 2, "TRANSFER", "NaN", "C1", 1.0, 0.0, "M2", 0.0, 0.0, 0]',
+        "nan_in_name": '[1, 2, "TRANSFER", 5.5, NaN, 1.0, 0.0, "M2", 0.0, 0.0, 0]',
+        "id_19_digits": '[9223372036854775807, 2, "TRANSFER", 5.5, "C1", 1.0, 0.0, "M2", 0.0, 0.0, 0]',
+        "id_20_digits": '[92233720368547758070, 2, "TRANSFER", 5.5, "C1", 1.0, 0.0, "M2", 0.0, 0.0, 0]',
+        "step_too_big": '[1, 21474836470, "TRANSFER", 5.5, "C1", 1.0, 0.0, "M2", 0.0, 0.0, 0]',
+        "odd_name": '[1, 2, "TRANSFER", 5.5, "C\\"1, ]x\\\\", 1.0, 0.0, "M2", 1e3, -2.5E-3, 1]',
+        "integral_float": '[1.0, 2.00, "TRANSFER", 5, "C1", 1, 0, "M2", 0, 0, 0.0]',
+        "bool_flag": '[1, 2, "TRANSFER", 5.5, "C1", 1.0, 0.0, "M2", 0.0, 0.0, true]',
+    }
+    values = [(0, i, json.dumps([f"[{row}]", "[1]"])) for i, row in enumerate(cells.values())]
+    df = spark.createDataFrame(values, "msg_partition int, msg_offset long, value string")
+    want_rejects, want_rows = plain_decoder.decode(values)
+    got_rejects = sorted(tuple(r) for r in msg.rejected_messages(df).collect())
+    assert got_rejects == sorted(want_rejects)
+    got_rows = msg.decode_rows(df).toPandas()
+    import pandas as pd
+    assert rows_of(got_rows) == rows_of(pd.DataFrame(want_rows, columns=got_rows.columns))
+    rejected = {names for names, v in zip(cells, values) if v[1] in {r[1] for r in want_rejects}}
+    assert rejected == {"quoted_nan_money", "nan_in_name", "id_20_digits", "step_too_big", "bool_flag"}

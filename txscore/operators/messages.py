@@ -61,6 +61,23 @@ def _row_ok(texts: Column) -> Column:
     return ok
 
 
+# Fast shape of a well-formed row as compact JSON: integral id (up to 18 digits) and step and
+# flag (up to 9 digits), strings that are not NaN-like texts, and money that is a plain number
+# or null.  Rows matching it are valid; any other row gets the exact per-cell check.
+_INT9 = r"-?[0-9]{1,9}(?:\.0+)?"
+_INT18 = r"-?[0-9]{1,18}(?:\.0+)?"
+_STR = r'(?!"(?:NaN|-?Infinity)")"(?:[^"\\]++|\\.)*+"'
+_MONEY = r"(?:null|-?[0-9][0-9.eE+-]*+)"
+_FAST_ROW = "^\\[" + ",".join({"long": _INT18, "int": _INT9, "string": _STR, "money": _MONEY}[k]
+                               for _, k in CELL_KINDS) + "\\]$"
+
+
+def _row_valid(row: Column) -> Column:
+    """Whether a row (an array of cells) has 11 cells of their kinds: fast shape first, then exact."""
+    exact = _row_ok(F.transform(row, _canonical))
+    return F.when(F.to_json(row).rlike(_FAST_ROW), F.lit(True)).otherwise(exact)
+
+
 def _label_ok(text: Column) -> Column:
     return F.coalesce(text.isin("0", "1", "0.0", "1.0"), F.lit(False))
 
@@ -109,22 +126,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "_inner_ok": F.coalesce(J.is_json_array_text(F.col("_rt")) & J.is_json_array_text(F.col("_lt")),
                                 F.lit(False)),
     })
-    stage5 = stage4.withColumns({
-        "_cells": F.transform("_rows", lambda r: F.transform(r, _canonical)),
-        "_ltexts": F.transform("_labels", lambda y: F.to_json(y)),
-    })
-    cells, ltexts = F.col("_cells"), F.col("_ltexts")
+    stage5 = stage4.withColumn("_ltexts", F.transform("_labels", lambda y: F.to_json(y)))
+    rows, ltexts = F.col("_rows"), F.col("_ltexts")
     inner_ok = F.col("_inner_ok") & F.col("_any").isNotNull() & F.col("_labels").isNotNull()
-    width_ok = cells.isNotNull() & F.forall(cells, lambda r: F.size(r) == N_CELLS)
-    cells_ok = F.forall(ltexts, _label_ok) & F.forall(cells, _row_ok)
+    width_ok = rows.isNotNull() & F.forall(rows, lambda r: F.size(r) == N_CELLS)
+    cells_ok = F.forall(ltexts, _label_ok) & F.forall(rows, _row_valid)
     reason = (F.when(value.isNull(), "null_value")
               .when(~(F.col("_outer_ok") & inner_ok), "bad_json")
               .when(F.size("_any") != F.size("_labels"), "count_mismatch")
               .when(~width_ok, "bad_width")
               .when(~cells_ok, "bad_cell"))
     return (stage5.withColumn("reason", reason)
-            .drop("_parts", "_framed", "_outer_ok", "_rt", "_lt", "_rv", "_lv", "_any", "_inner_ok", "_cells",
-                  "_ltexts"))
+            .drop("_parts", "_framed", "_outer_ok", "_rt", "_lt", "_rv", "_lv", "_any", "_inner_ok", "_ltexts"))
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
