@@ -60,15 +60,15 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     probes: list[float] = []
     for p in probs:
         probes += [max(0.0, p - delta), min(1.0, p + delta)]
-    n_groups = vals.select(*g).distinct().limit(MAX_TARGET_GROUPS + 1).count() if g else 1
-    if n_groups > MAX_TARGET_GROUPS:
-        return vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
-                                    *[F.percentile("_v", float(p)).alias(f"p{i}") for i, p in enumerate(probs)])
     stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"),
                                  F.percentile_approx("_v", probes, accuracy).alias("_q"))
+    collected = stats.limit(MAX_TARGET_GROUPS + 1).collect()
+    if len(collected) > MAX_TARGET_GROUPS:
+        return vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
+                                    *[F.percentile("_v", float(p)).alias(f"p{i}") for i, p in enumerate(probs)])
     group_fields = [f for f in stats.schema.fields if f.name in g]
     tgt_rows = []
-    for r in stats.collect():
+    for r in collected:
         n = int(r["_n"])
         lows, highs, los, his, hs = [], [], [], [], []
         for i, p in enumerate(probs):
