@@ -156,3 +156,15 @@ def test_encoding_jobs_match_expected_sql(spark, data_root, sf):
             preparation.label_rate(spark, data_dir)
     else:
         assert_matches_sql(preparation.label_rate(spark, data_dir), preparation.LABEL_RATE_SQL, data_dir)
+
+
+def test_chained_scoring_keeps_raw_inputs(spark, fitted):
+    df, model = fitted
+    inputs = list(mdl.config.FEATURES)
+    kept = [f"_in_{c}" for c in inputs]
+    tagged = df.select("id", "isFraud", *inputs, *[F.col(c).alias(k) for c, k in zip(inputs, kept)])
+    first = mdl.fraud_probability(mdl.carrying(model, kept), tagged)
+    restored = first.select("id", "isFraud", F.col("probability").alias("p1"),
+                            *[F.col(k).alias(c) for c, k in zip(inputs, kept)])
+    second = mdl.fraud_probability(mdl.carrying(model, ["p1"]), restored)
+    assert second.where(F.col("p1") != F.col("probability")).count() == 0

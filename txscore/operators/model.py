@@ -187,6 +187,16 @@ def fraud_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
+def carrying(model: PipelineModel, extra: list[str]) -> PipelineModel:
+    """The same fitted model, with ``extra`` columns kept through its input projection."""
+    stages = list(model.stages)
+    for i, stage in enumerate(stages):
+        if isinstance(stage, KeepFeatures):
+            carried = list(stage.getOrDefault(stage.carried)) + list(extra)
+            stages[i] = stage.copy({stage.carried: carried})
+    return PipelineModel(stages)
+
+
 def type_labels(model: PipelineModel) -> list[str]:
     """The type values the model was fitted on, in code order (code = position)."""
     for stage in model.stages:

@@ -366,15 +366,26 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the current model to a new location, load it back, and score the test rows with both."""
+    """Save the current model to a new location, load it back, and score the test rows with both.
+
+    Both scores come from one narrow pass, no join: the raw inputs ride along
+    under other names through the first model (whose stages rewrite some of
+    them), are restored, and the loaded copy scores them carrying the first
+    probability along.
+    """
     model_id, model = current_model(spark, data_dir)
     path = f"{models_root(spark, data_dir)}/copies/{new_id(model_id)}"
     model.write().save(path)
     loaded = PipelineModel.load(path)
     test = preparation.load_split(spark, data_dir, "test")
-    before = mdl.fraud_probability(model, test).select("id", F.col("probability").alias("probability_before"))
-    after = mdl.fraud_probability(loaded, test).select("id", F.col("probability").alias("probability_after"))
-    return before.join(after, "id")
+    inputs = list(config.FEATURES)
+    kept = [f"_in_{c}" for c in inputs]
+    tagged = test.select("id", config.LABEL, *inputs, *[F.col(c).alias(k) for c, k in zip(inputs, kept)])
+    first = mdl.fraud_probability(mdl.carrying(model, kept), tagged)
+    restored = first.select("id", config.LABEL, F.col("probability").alias("probability_before"),
+                            *[F.col(k).alias(c) for c, k in zip(inputs, kept)])
+    after = mdl.fraud_probability(mdl.carrying(loaded, ["probability_before"]), restored)
+    return after.select("id", "probability_before", F.col("probability").alias("probability_after"))
 
 
 def feature_encoder(spark: SparkSession, data_dir: str) -> PipelineModel:
