@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txscore.functions.columns import round_half_even
+from txscore.functions.columns import nan_to_null, round_half_even
 from txscore.operators.joins import join_null_safe
 
 # Sketch accuracy: the band searched exactly is about 10/accuracy of a group's rows on each
@@ -43,32 +43,43 @@ def _targets(p: float, n: int) -> tuple[float, int, int]:
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       probs: Sequence[float], *, accuracy: int = SKETCH_ACCURACY,
-                      band: float | None = None) -> DataFrame:
+                      band: float | None = None, extra: dict | None = None) -> DataFrame:
     """Per group: ``n`` (non-null values) and ``p0..p{m-1}``, the interpolated percentiles.
 
     The percentile at p is x_lo + (h - lo) * (x_hi - x_lo) with h = p*(n-1) over
-    the sorted non-null values, as NumPy and SQL ``percentile_cont`` define it.
-    Groups without values give n = 0 and null percentiles.
+    the sorted non-null values (NaN counts as null), as NumPy and SQL
+    ``percentile_cont`` define it.  Groups without values give n = 0 and null
+    percentiles.  ``extra`` maps output names to aggregates of ``_v`` (the
+    value) computed in the same first pass.
     """
     spark = df.sparkSession
     g = list(group_cols)
     m = len(probs)
+    extra = extra or {}
     delta = band if band is not None else 10.0 / accuracy
-    v = F.col(value_col)
-    vals = df.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    values = df.select(*g, nan_to_null(F.col(value_col).cast("double")).alias("_v"))
+    vals = values.where(F.col("_v").isNotNull())
 
     probes: list[float] = []
     for p in probs:
         probes += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"),
-                                 F.percentile_approx("_v", probes, accuracy).alias("_q"))
+    extra_aggs = [agg.alias(name) for name, agg in extra.items()]
+    stats = values.groupBy(*g).agg(F.count("_v").alias("_n"),
+                                   F.percentile_approx("_v", probes, accuracy).alias("_q"), *extra_aggs)
     collected = stats.limit(MAX_TARGET_GROUPS + 1).collect()
     if len(collected) > MAX_TARGET_GROUPS:
-        return vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
-                                    *[F.percentile("_v", float(p)).alias(f"p{i}") for i, p in enumerate(probs)])
+        return values.groupBy(*g).agg(F.count("_v").alias("n"),
+                                      *[F.percentile("_v", float(p)).alias(f"p{i}") for i, p in enumerate(probs)],
+                                      *extra_aggs)
     group_fields = [f for f in stats.schema.fields if f.name in g]
+    extra_fields = [f for f in stats.schema.fields if f.name in extra]
     tgt_rows = []
+    extra_values = {}
     for r in collected:
+        extra_values[tuple(r[c] for c in g)] = tuple(r[name] for name in extra)
+        if int(r["_n"]) == 0:
+            tgt_rows.append(tuple(r[c] for c in g) + (0, [], [], [], [], []))
+            continue
         n = int(r["_n"])
         lows, highs, los, his, hs = [], [], [], [], []
         for i, p in enumerate(probs):
@@ -91,7 +102,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         T.StructField("_hi", T.ArrayType(T.LongType())),
         T.StructField("_h", T.ArrayType(T.DoubleType())),
     ])
-    targets = spark.createDataFrame(tgt_rows, tgt_schema)
+    targets = spark.createDataFrame([t for t in tgt_rows if t[len(g)] > 0], tgt_schema)
     # One row per group: bounded by the number of groups, which callers keep small.
     joined = join_null_safe(vals, F.broadcast(targets), g)
 
@@ -123,7 +134,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         if r["_miss"]:
             if delta >= 1.0:
                 raise RuntimeError("exact percentile band did not contain its target")
-            return exact_percentiles(df, group_cols, value_col, probs, accuracy=accuracy, band=1.0)
+            return exact_percentiles(df, group_cols, value_col, probs, accuracy=accuracy, band=1.0, extra=extra)
         found[(tuple(r[c] for c in g), r["_i"])] = r["_p"]
     out_rows = []
     for t in tgt_rows:
@@ -131,10 +142,10 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         n = t[len(g)]
         vals_out = [found.get((key, i)) for i in range(m)]
         if n > 0 and any(x is None for x in vals_out):
-            return exact_percentiles(df, group_cols, value_col, probs, accuracy=accuracy, band=1.0)
-        out_rows.append(key + (n,) + tuple(vals_out))
+            return exact_percentiles(df, group_cols, value_col, probs, accuracy=accuracy, band=1.0, extra=extra)
+        out_rows.append(key + (n,) + tuple(vals_out) + extra_values[key])
     out_schema = T.StructType(group_fields + [T.StructField("n", T.LongType())]
-                              + [T.StructField(f"p{i}", T.DoubleType()) for i in range(m)])
+                              + [T.StructField(f"p{i}", T.DoubleType()) for i in range(m)] + extra_fields)
     return spark.createDataFrame(out_rows, out_schema)
 
 
@@ -143,25 +154,21 @@ def describe(df: DataFrame, group_cols: Sequence[str], value_col: str, places: i
 
     Nulls are skipped; std is null under two values; every value but the count
     is rounded half to even at ``places`` decimals.  Groups whose values are
-    all null keep a row with count 0.
+    all null keep a row with count 0.  The moments come from the same pass as
+    the percentile sketch.
     """
     g = list(group_cols)
     if not g:
         df = df.withColumn("_all", F.lit(0))
         g = ["_all"]
-    v = F.col(value_col).cast("double")
-    moments = df.groupBy(*g).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"))
-    q = exact_percentiles(df, g, value_col, [0.25, 0.5, 0.75])
-    joined = join_null_safe(moments, q.drop("n"), g, "left")
+    v = F.col("_v")
+    q = exact_percentiles(df, g, value_col, [0.25, 0.5, 0.75], extra={
+        "mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)})
 
     def r(c: str):
         return round_half_even(F.col(c), places)
 
-    out = joined.select(*g, "count", r("mean").alias("mean"), r("std").alias("std"), r("min").alias("min"),
-                        r("p0").alias("p25"), r("p1").alias("p50"), r("p2").alias("p75"), r("max").alias("max"))
+    out = q.select(*g, F.col("n").alias("count"), r("mean").alias("mean"), r("std").alias("std"),
+                   r("min").alias("min"), r("p0").alias("p25"), r("p1").alias("p50"), r("p2").alias("p75"),
+                   r("max").alias("max"))
     return out.drop("_all")
