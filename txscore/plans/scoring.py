@@ -25,8 +25,13 @@ def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """request_id, probability and the endpoint's JSON response for every scoreable request."""
-    scored = mdl.fraud_probability(model, req.request_inputs(requests))
+    """request_id, probability and the endpoint's JSON response for every scoreable request.
+
+    Scoreable means a valid body whose type is one the model was fitted on.
+    """
+    known = [t for t in mdl.type_labels(model)]
+    inputs = req.request_inputs(requests).where(F.col("type").isin(known))
+    scored = mdl.fraud_probability(model, inputs)
     text = percent_text(F.col("probability"))
     return scored.select("request_id", "probability", response_json(text).alias("response"))
 
