@@ -58,3 +58,18 @@ def test_retrain_cycle_runs_once_per_pending_batch(spark, trained):
     assert (statuses.pop() == "the model from this run replaced the current version ") == promoted
     assert training.retrain_cycle(spark, data_dir, n_rounds=ROUNDS).count() == 0
     assert training.read_registry(spark, data_dir).count() == 2
+
+
+def test_search_and_refit_jobs(spark, trained):
+    data_dir, _ = trained
+    report = training.grid_search(spark, data_dir, n_rounds=ROUNDS).collect()
+    assert [(r.candidate, r.max_depth, r.pos_weight) for r in report] == [(0, 1, 1.0), (1, 1, 9.0), (2, 3, 1.0),
+                                                                        (3, 3, 9.0)]
+    assert sum(r.chosen for r in report) == 1
+    assert all(0.0 <= r.mean_f1 <= 1.0 for r in report)
+    chosen = next(r for r in report if r.chosen)
+    fit = training.train_boosted(spark, data_dir, n_rounds=ROUNDS).collect()
+    assert {(r.max_depth, r.pos_weight) for r in fit} == {(chosen.max_depth, chosen.pos_weight)}
+    assert [r.feature for r in fit][:7] == ["step", "type_index", "amount", "oldBalanceOrig", "newBalanceOrig",
+                                            "oldBalanceDest", "newBalanceDest"]
+    assert sum(r.importance for r in fit) == pytest.approx(1.0)

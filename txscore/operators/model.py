@@ -197,6 +197,14 @@ def carrying(model: PipelineModel, extra: list[str]) -> PipelineModel:
     return PipelineModel(stages)
 
 
+def feature_names(model: PipelineModel) -> list[str]:
+    """The classifier's input features, in vector order."""
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            return list(stage.getInputCols())
+    raise ValueError("model has no feature assembler")
+
+
 def type_labels(model: PipelineModel) -> list[str]:
     """The type values the model was fitted on, in code order (code = position)."""
     for stage in model.stages:

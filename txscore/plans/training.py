@@ -48,8 +48,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-TUNING_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
+GRID_REPORT_SCHEMA = T.StructType([
     T.StructField("candidate", T.IntegerType()),
     T.StructField("max_depth", T.IntegerType()),
     T.StructField("pos_weight", T.DoubleType()),
@@ -58,7 +57,8 @@ TUNING_SCHEMA = T.StructType([
     T.StructField("chosen", T.BooleanType()),
 ])
 
-GRID_REPORT_SCHEMA = T.StructType(TUNING_SCHEMA.fields[1:])
+TUNING_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), *GRID_REPORT_SCHEMA.fields,
+                              T.StructField("tuned_at", T.TimestampType())])
 
 # Training rows per partition of the cached tuning sample.
 ROWS_PER_TRAINING_PARTITION = 1_000_000
@@ -277,7 +277,8 @@ def tune_and_fit(train: DataFrame, fraction: float, key_cols: list[str], n_round
 
 
 def _save_tuning(spark: SparkSession, data_dir: str, run_id: str, report: list[tuple]) -> None:
-    rows = [(run_id, *r) for r in report]
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(run_id, *r, now) for r in report]
     spark.createDataFrame(rows, TUNING_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{models_root(spark, data_dir)}/tuning")
 
@@ -331,7 +332,7 @@ def chosen_grid_point(spark: SparkSession, data_dir: str) -> tuple[int, float]:
     """(max_depth, pos_weight) chosen by the latest search of this dataset, searching if none ran."""
     tuning = read_or_none(spark, f"{models_root(spark, data_dir)}/tuning", TUNING_SCHEMA)
     if tuning is not None:
-        row = tuning.where(F.col("chosen")).orderBy(F.desc("run_id")).first()
+        row = tuning.where(F.col("chosen")).orderBy(F.desc("tuned_at"), F.desc("run_id")).first()
         if row is not None:
             return int(row.max_depth), float(row.pos_weight)
     report = grid_search(spark, data_dir).where(F.col("chosen")).first()
@@ -351,9 +352,10 @@ def train_boosted(spark: SparkSession, data_dir: str, n_rounds: int = config.N_R
     save_model(model, spark, data_dir, model_id)
     trees = model.stages[-1]
     importances = trees.featureImportances.toArray().tolist()
+    names = mdl.feature_names(model)
     n = train.count()
     rows = [(model_id, depth, weight, trees.getNumTrees, n, name, float(imp))
-            for name, imp in zip(mdl.VECTOR_INPUTS, importances)]
+            for name, imp in zip(names, importances)]
     return spark.createDataFrame(rows, "model_id string, max_depth int, pos_weight double, rounds int, "
                                        "train_rows long, feature string, importance double")
 
