@@ -28,7 +28,7 @@ def parse_strict(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-# A bare NaN token standing as a whole array element, as Python's json module writes a missing float.
+# A bare NaN token standing as a whole array element, as some JSON writers emit a missing float.
 _NAN_CELL = r"(?<=[\[,])(\s*)NaN(?=\s*[,\]])"
 
 
@@ -56,33 +56,11 @@ def kind(v: Column) -> Column:
 _NON_FINITE_TEXTS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 
-def text_of(v: Column) -> Column:
-    """The JSON text of a VARIANT value; cheap, and enough to tell most kinds apart."""
-    return F.to_json(v)
-
-
 def ambiguous_text(t: Column) -> Column:
     """True for the texts a non-finite double shares with a string of the same content."""
     return t.isin(*_NON_FINITE_TEXTS)
 
 
-def text_is_string(v: Column, t: Column) -> Column:
-    """A JSON string, judged from its text ``t`` (the kind is looked up only for NaN-like texts)."""
-    return F.coalesce(F.when(ambiguous_text(t), kind(v) == F.lit("STRING")).otherwise(t.startswith('"')), F.lit(False))
-
-
-def text_is_number(v: Column, t: Column) -> Column:
-    """A JSON number (NaN included), judged from its text ``t``."""
-    numeric_text = t.rlike(r"^-?[0-9]")
-    return F.coalesce(F.when(ambiguous_text(t), kind(v) == F.lit("DOUBLE")).otherwise(numeric_text), F.lit(False))
-
-
-def text_is_integral(v: Column, t: Column, as_type: str = "bigint") -> Column:
-    """A JSON number with an integral value that fits ``as_type``, judged from its text ``t``."""
-    integral_text = t.rlike(r"^-?[0-9]+(\.0+)?$")
-    return F.coalesce(integral_text & F.try_variant_get(v, "$", as_type).isNotNull(), F.lit(False))
-
-
 def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
@@ -112,11 +90,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
-def elements(v: Column) -> Column:
-    """The elements of a JSON array as ``array<variant>``; NULL when ``v`` is not an array."""
-    return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))
-
-
 def field(v: Column, name: str) -> Column:
     """The value under key ``name`` of a JSON object; SQL NULL when the key is absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")
