@@ -149,8 +149,14 @@ def _score_counts(scores: DataFrame) -> DataFrame:
 
 
 def _probability_bucket() -> F.Column:
+    """Bucket of a probability by its log-odds, clipped to [-20, 20]: monotone in the
+    probability, and it spreads the crowd of scores near 0 (or 1) over many buckets."""
     b = PROBABILITY_BUCKETS
-    return F.least(F.greatest(F.floor(F.col("probability") * b), F.lit(0)), F.lit(b - 1)).cast("int")
+    p = F.col("probability")
+    logit = F.log(F.try_divide(p, F.lit(1.0) - p))
+    z = F.coalesce(logit, F.when(p >= 0.5, F.lit(20.0)).otherwise(F.lit(-20.0)))
+    z = F.least(F.greatest(z, F.lit(-20.0)), F.lit(20.0))
+    return F.floor((z + 20.0) / 40.0 * (b - 1)).cast("int")
 
 
 def holdout_auc(scores: DataFrame) -> DataFrame:
