@@ -147,3 +147,19 @@ def test_csv_export_reads_back_with_positions(spark, data_root, scratch):
     # Files hold ascending step ranges and each is sorted by step, so file order is step order.
     steps = [r.step for r in back.orderBy("row_seq").select("step").collect()]
     assert steps == sorted(steps)
+
+
+def test_draws_with_small_buckets_equal_plain_top_k(spark):
+    from pyspark.sql import Window
+
+    from txscore.operators.ranking import seeded_hash
+    rows = [(i, 1 if i % 7 == 0 else 0) for i in range(700)]
+    df = spark.createDataFrame(rows, "id long, isFraud int").repartition(4)
+    sizes = [100, 250, 40]
+    got = sampling.stratified_draws(df, sizes, rows_per_bucket=20)
+    offered = df.withColumn("draw", F.explode(F.array(*[F.lit(d) for d in range(3)])))
+    ranked = offered.withColumn("_h", seeded_hash(42, "draws", "draw", "id")).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("draw", "isFraud").orderBy("_h", "id")) - 1)
+    quotas = {(d, lab): q for d, s in enumerate(sizes) for lab, q in sampling.draw_quotas(700, 100, s).items()}
+    want = sorted((r.draw, r.id) for r in ranked.collect() if r._r < quotas[(r.draw, r.isFraud)])
+    assert sorted((r.draw, r.id) for r in got.collect()) == want

@@ -103,20 +103,30 @@ def fold_sizes(n_c: int, n_folds: int = config.N_FOLDS) -> list[int]:
     return [base + (1 if i < extra else 0) for i in range(n_folds)]
 
 
-def _segment_of(rank: Column, label: Column, bounds: dict[int, Sequence[int]]) -> Column:
-    """Index of the segment a rank falls into, given each label's cumulative segment ends."""
+def _group_match(cols: Sequence[str], key) -> Column:
+    key = key if isinstance(key, tuple) else (key,)
+    cond = None
+    for c, v in zip(cols, key):
+        e = F.col(c) == F.lit(v)
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def _segment_of(rank: Column, cols: Sequence[str], bounds: dict) -> Column:
+    """Index of the segment a rank falls into, given each group's cumulative segment ends."""
     expr = None
-    for lab, ends in bounds.items():
+    for key, ends in bounds.items():
         idx = sum((rank >= F.lit(e)).cast("int") for e in ends[:-1]) if len(ends) > 1 else F.lit(0)
-        expr = F.when(label == lab, idx) if expr is None else expr.when(label == lab, idx)
+        m = _group_match(cols, key)
+        expr = F.when(m, idx) if expr is None else expr.when(m, idx)
     return expr
 
 
-def _whole_bucket_segment(low: Column, n: Column, label: Column, bounds: dict[int, Sequence[int]]) -> Column:
+def _whole_bucket_segment(low: Column, n: Column, cols: Sequence[str], bounds: dict) -> Column:
     """The segment of every row of a bucket covering ranks [low, low + n), or null when a cut
     falls strictly inside the bucket and its rows must be ranked one by one."""
     expr = None
-    for lab, ends in bounds.items():
+    for key, ends in bounds.items():
         cuts = ends[:-1]
         inside = None
         for e in cuts:
@@ -124,37 +134,44 @@ def _whole_bucket_segment(low: Column, n: Column, label: Column, bounds: dict[in
             inside = c if inside is None else inside | c
         seg = sum((low >= F.lit(e)).cast("int") for e in cuts) if cuts else F.lit(0)
         value = seg if inside is None else F.when(~inside, seg)
-        expr = F.when(label == lab, value) if expr is None else expr.when(label == lab, value)
+        m = _group_match(cols, key)
+        expr = F.when(m, value) if expr is None else expr.when(m, value)
     return expr
 
 
-def assign_segments(df: DataFrame, key_cols: Sequence[str], sizes: dict[int, Sequence[int]], *,
+def assign_segments(df: DataFrame, key_cols: Sequence[str], sizes: dict, *,
                     salt: str, seed: int = config.SEED, label_col: str = config.LABEL,
-                    segment_col: str = "segment", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Cut every class into consecutive segments of the given sizes, in seeded hash order.
-
-    ``sizes[c]`` lists the rows of class c in segment 0, 1, ...; they must add
-    up to the class count.  Rows are ordered by (hash, key) within their class.
-    Rows are grouped into buckets by a prefix of the hash; per-bucket counts (a
-    small, broadcast table) tell which rank range each bucket covers.  A bucket
-    that no cut falls inside takes its segment whole, without a shuffle; only
-    the few buckets a cut splits are ranked row by row.  The counts are exact.
+                    segment_col: str = "segment", rows_per_bucket: int = ROWS_PER_BUCKET,
+                    group_cols: Sequence[str] | None = None) -> DataFrame:
+    """Cut every group into consecutive segments of the given sizes, in seeded hash order.
+
+    Groups are the classes (``label_col``) unless ``group_cols`` names others;
+    ``sizes[g]`` lists the rows of group g (a value, or a tuple for several
+    group columns) in segment 0, 1, ...; they must add up to the group's rows.
+    Rows are ordered by (hash, key) within their group; the group's values
+    are hashed too, so groups that share rows order them independently.
+    Rows are bucketed by a prefix of the hash; per-bucket counts (a small,
+    broadcast table) tell which rank range each bucket covers.  A bucket that
+    no cut falls inside takes its segment whole, without a shuffle; only the
+    few buckets a cut splits are ranked row by row.  The counts are exact.
     """
+    groups = list(group_cols) if group_cols else [label_col]
     total = sum(sum(v) for v in sizes.values())
-    h = seeded_hash(seed, salt, *key_cols)
+    extra = [c for c in groups if c != label_col]
+    h = seeded_hash(seed, salt, *extra, *key_cols)
     base = df.withColumn("_h", h).withColumn("_b", hash_prefix(F.col("_h"), bucket_bits(total, rows_per_bucket)))
-    bounds = {lab: [sum(s[: i + 1]) for i in range(len(s))] for lab, s in sizes.items()}
-    counts = base.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = {g: [sum(s[: i + 1]) for i in range(len(s))] for g, s in sizes.items()}
+    counts = base.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (counts.withColumn("_lo", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .withColumn("_whole", _whole_bucket_segment(F.col("_lo"), F.col("_n"), F.col(label_col), bounds)))
-    # At most 2 labels x 2^20 buckets.
-    joined = base.join(F.broadcast(buckets.select(label_col, "_b", "_lo", "_whole")), [label_col, "_b"])
+               .withColumn("_whole", _whole_bucket_segment(F.col("_lo"), F.col("_n"), groups, bounds)))
+    # At most (number of groups) x 2^20 buckets.
+    joined = base.join(F.broadcast(buckets.select(*groups, "_b", "_lo", "_whole")), [*groups, "_b"])
     whole = joined.where(F.col("_whole").isNotNull()).withColumn(segment_col, F.col("_whole"))
-    inside = Window.partitionBy(label_col, "_b").orderBy("_h", *key_cols)
+    inside = Window.partitionBy(*groups, "_b").orderBy("_h", *key_cols)
     split = (joined.where(F.col("_whole").isNull())
              .withColumn("_rank", F.col("_lo") + F.row_number().over(inside) - 1)
-             .withColumn(segment_col, _segment_of(F.col("_rank"), F.col(label_col), bounds))
+             .withColumn(segment_col, _segment_of(F.col("_rank"), groups, bounds))
              .drop("_rank"))
     return whole.unionByName(split).drop("_h", "_b", "_lo", "_whole")
 
@@ -201,36 +218,27 @@ def stratified_folds(df: DataFrame, key_cols: Sequence[str] = ("id",), *,
 
 def stratified_draws(df: DataFrame, sizes: Sequence[int], key_cols: Sequence[str] = ("id",), *,
                      seed: int = config.SEED, label_col: str = config.LABEL,
-                     counts: dict[int, int] | None = None) -> DataFrame:
+                     counts: dict[int, int] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Independent label-stratified draws, each of distinct rows from the whole pool.
 
-    A row may be in several draws.  Each (draw, class) keeps the rows with the
-    smallest seeded hashes; as a draw is small next to the pool, this is a
-    top-k per partition, so only the chosen rows ever leave their task.
+    A row may be in several draws.  One scan serves every draw: each row is
+    offered to every draw, and each (draw, class) keeps its quota of smallest
+    seeded hashes through the same bucket-count selection as the split, so
+    only rows of the bucket holding a draw's cut are ranked.
     """
-    counts = counts or {c: v for c, v in _raw_counts(df, label_col).items()}
+    counts = counts or _raw_counts(df, label_col)
     n = sum(counts.values())
     frauds = counts.get(1, 0)
-    parts = []
+    quotas = {}
     for d, size in enumerate(sizes):
         q = draw_quotas(n, frauds, size)
-        h = seeded_hash(seed, f"draw{d}", *key_cols)
-        for lab, quota in q.items():
-            if quota <= 0:
-                continue
-            part = (df.where(F.col(label_col) == lab)
-                    .withColumn("_h", h)
-                    .orderBy("_h", *key_cols)
-                    .limit(quota)
-                    .withColumn("draw", F.lit(d))
-                    .drop("_h"))
-            parts.append(part)
-    if not parts:
-        return df.limit(0).withColumn("draw", F.lit(0))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for lab in counts:
+            quotas[(d, lab)] = [q.get(lab, 0), counts[lab] - q.get(lab, 0)]
+    offered = df.withColumn("draw", F.explode(F.array(*[F.lit(d) for d in range(len(sizes))])))
+    chosen = assign_segments(offered, key_cols, quotas, salt="draws", seed=seed, label_col=label_col,
+                             segment_col="_seg", rows_per_bucket=rows_per_bucket,
+                             group_cols=["draw", label_col])
+    return chosen.where(F.col("_seg") == 0).drop("_seg")
 
 
 def _raw_counts(df: DataFrame, label_col: str) -> dict[int, int]:
