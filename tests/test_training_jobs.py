@@ -73,3 +73,14 @@ def test_search_and_refit_jobs(spark, trained):
     assert [r.feature for r in fit][:7] == ["step", "type_index", "amount", "oldBalanceOrig", "newBalanceOrig",
                                             "oldBalanceDest", "newBalanceDest"]
     assert sum(r.importance for r in fit) == pytest.approx(1.0)
+
+
+def test_tuning_audit_recomputes_the_stored_search(spark, trained):
+    data_dir, _ = trained
+    audit = {(r.run_id, r.candidate): r for r in training.tuning_audit(spark, data_dir).collect()}
+    stored = spark.read.parquet(f"{training.models_root(spark, data_dir)}/tuning").collect()
+    assert stored
+    for r in stored:
+        a = audit[(r.run_id, r.candidate)]
+        assert a.mean_f1 == pytest.approx(r.mean_f1)
+        assert a.rank_f1 == r.rank_f1

@@ -328,6 +328,13 @@ def grid_search(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROU
     return spark.createDataFrame(report, GRID_REPORT_SCHEMA)
 
 
+def tuning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and grid point of this dataset's own searches: mean and spread of fold F1 and the
+    rank, recomputed from the fold probabilities the searches wrote (not from their summaries)."""
+    scores = read_scores(spark, scores_path(spark, data_dir))
+    return ev.grid_summary(ev.cv_fold_metrics(scores))
+
+
 def chosen_grid_point(spark: SparkSession, data_dir: str) -> tuple[int, float]:
     """(max_depth, pos_weight) chosen by the latest search of this dataset, searching if none ran."""
     tuning = read_or_none(spark, f"{models_root(spark, data_dir)}/tuning", TUNING_SCHEMA)
