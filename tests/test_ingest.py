@@ -197,18 +197,24 @@ def test_amount_drift_against_numpy(spark, data_root, sf):
         assert got[b].psi == pytest.approx((fa - fe) * np.log(fa / fe))
 
 
-def test_eda_profile_against_pandas(spark, data_root):
+@pytest.mark.parametrize("sf", ("sf0.01", "odd"))
+def test_eda_profile_against_pandas(spark, data_root, sf):
     import numpy as np
-    data_dir = f"{data_root}/sf0.01"
+    data_dir = f"{data_root}/{sf}"
     got = {(r.dataset, r.column_name): r for r in ingest.eda_profile(spark, data_dir).collect()}
     assert len(got) == 10
     landed = ingest.landed_rows(spark, data_dir).toPandas()
-    for c in ("amount", "oldBalanceDest"):
-        s = landed[c].dropna().to_numpy()
-        r = got[("landed", c)]
-        assert r["count"] == len(s)
-        assert r.p25 == pytest.approx(np.rint(np.percentile(s, 25) * 100) / 100)
-        assert r.std == pytest.approx(np.rint(np.std(s, ddof=1) * 100) / 100)
+    prepared = duck(data_dir).execute(
+        "SELECT amount, oldbalanceDest AS oldBalanceDest FROM txn_log WHERE type IN ('TRANSFER', 'CASH_OUT')").df()
+    for dataset, frame in (("landed", landed), ("prepared", prepared)):
+        for c in ("amount", "oldBalanceDest"):
+            s = frame[c].dropna().to_numpy()
+            r = got[(dataset, c)]
+            assert r["count"] == len(s)
+            assert r.p25 == pytest.approx(np.rint(np.percentile(s, 25) * 100) / 100)
+            assert r.p75 == pytest.approx(np.rint(np.percentile(s, 75) * 100) / 100)
+            assert r.std == pytest.approx(np.rint(np.std(s, ddof=1) * 100) / 100)
+            assert r["max"] == pytest.approx(np.rint(s.max() * 100) / 100)
 
 
 def test_fast_and_exact_cell_checks_agree_with_plain_python(spark):
