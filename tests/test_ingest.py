@@ -69,11 +69,12 @@ def test_reject_edge_cases(spark):
         8: json.dumps([f"[{good_row}]", "[1]"]) + " trailing",
         9: json.dumps([f"[{good_row}]"]),
         10: json.dumps(['[[0, 1.5, "TRANSFER", 250.0, "C1", 250.0, 0.0, "C2", 0.0, 0.0, 0]]', "[1]"]),
+        11: json.dumps([f"[{good_row}]", "[1]"]) + " " + json.dumps(["[]", "[]"]),
     }
     df = spark.createDataFrame([(0, k, v) for k, v in values.items()], "msg_partition int, msg_offset long, value string")
     got = {r.msg_offset: r.reason for r in msg.rejected_messages(df).collect()}
     assert got == {1: "bad_json", 2: "count_mismatch", 3: "bad_width", 4: "bad_cell", 6: "null_value",
-                   7: "bad_cell", 8: "bad_json", 9: "bad_json", 10: "bad_cell"}
+                   7: "bad_cell", 8: "bad_json", 9: "bad_json", 10: "bad_cell", 11: "bad_json"}
     rows = msg.decode_rows(df).collect()
     assert len(rows) == 1 and rows[0].oldBalanceDest is None and rows[0].newBalanceDest is None
     assert rows[0].isFraud == 1 and rows[0].type == "TRANSFER"

@@ -47,6 +47,15 @@ def is_json_array_text(text: Column) -> Column:
     return framed & F.when(suspicious, strict).otherwise(F.lit(True))
 
 
+# An array of exactly two JSON strings, as text; possessive quantifiers keep the match linear.
+_STRING_PAIR = r'^\s*\[\s*"(?:[^"\\]++|\\.)*+"\s*,\s*"(?:[^"\\]++|\\.)*+"\s*\]\s*$'
+
+
+def is_string_pair_text(text: Column) -> Column:
+    """True when ``text`` is exactly a JSON array of two strings, nothing before or after it."""
+    return text.rlike(_STRING_PAIR)
+
+
 def kind(v: Column) -> Column:
     """The JSON kind of a VARIANT as Spark names it: STRING, BIGINT, DOUBLE, VOID, ARRAY<...>, OBJECT<...>."""
     return F.schema_of_variant(v)

@@ -110,7 +110,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     parts = F.try_variant_get(J.parse_strict(value), "$", "array<variant>")
-    stage1 = spread(messages).withColumns({"_parts": parts, "_framed": J.is_json_array_text(value)})
+    stage1 = spread(messages).withColumns({"_parts": parts, "_framed": J.is_string_pair_text(value)})
     first, second = F.get(F.col("_parts"), F.lit(0)), F.get(F.col("_parts"), F.lit(1))
     stage2 = stage1.withColumns({
         "_outer_ok": F.coalesce((F.size("_parts") == 2) & J.is_string(first) & J.is_string(second)
