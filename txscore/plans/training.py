@@ -62,8 +62,10 @@ TUNING_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), *GRID_REP
 
 # Training rows per partition of the cached tuning sample.
 ROWS_PER_TRAINING_PARTITION = 1_000_000
-# Fits of the search run concurrently, each as its own Spark jobs.
+# Fits of the search run concurrently, each as its own Spark jobs; every fit caches its
+# training folds, so a session may lower this with spark.txscore.searchParallelism.
 SEARCH_PARALLELISM = 12
+SEARCH_PARALLELISM_CONF = "spark.txscore.searchParallelism"
 
 _loaded: dict[str, PipelineModel] = {}
 
@@ -219,7 +221,8 @@ def search(sample: DataFrame, n_rounds: int = config.N_ROUNDS, grid=config.GRID,
                           max_depth=int(depth), pos_weight=float(weight), fold=f, key_col=key_col)
         rows.write.mode("errorifexists").parquet(f"{out_path}/{run_id}-f{f}-c{c}")
 
-    with ThreadPool(min(SEARCH_PARALLELISM, len(tasks))) as pool:
+    width = int(spark.conf.get(SEARCH_PARALLELISM_CONF, str(SEARCH_PARALLELISM)))
+    with ThreadPool(max(1, min(width, len(tasks)))) as pool:
         pool.map(fit_one, tasks)
     scores = read_scores(spark, out_path).where(F.col("run_id") == run_id)
     summary = {r.candidate: r.mean_f1 for r in ev.grid_summary(ev.cv_fold_metrics(scores)).collect()}
