@@ -5,17 +5,22 @@ Every function takes ``(spark, data_dir)``, reads whole tables and returns the o
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.llm import vectors
 from txscore.llm.graph_search import nearest_by_cosine
 from txscore.llm.inner_products import top_products
+from txscore.llm.language import fit_text_model, identify_languages
 from txscore.llm.licenses import scan_licenses
 from txscore.llm.mixing import mix_sources
+from txscore.llm.packing import pack
+from txscore.llm.repeats import remove_repeats
 from txscore.llm.simhash import near_duplicates
 from txscore.llm.toxicity import fit_toxicity, score_toxicity
-from txscore.llm.url_rules import UrlRule, judge_urls
+from txscore.llm.url_rules import UrlRule, host_and_path, judge_urls
 
 # Target shares of the training mixture: named sources, and all others together.
 SOURCE_WEIGHTS = {"src0": 0.25, "src1": 0.06, "src2": 0.06}
@@ -42,6 +47,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents repeated so that sources reach their target shares, in random order."""
     return mix_sources(read(spark, data_dir, "documents"), SOURCE_WEIGHTS, REST_WEIGHT)
@@ -97,3 +107,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     found = near_duplicates(read(spark, data_dir, "documents"), shingle=3, radius=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens that mirror the corpus's mix of sources."""
+    return pack(read(spark, data_dir, "documents"), tokenizer_path())
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes that occur twice are removed, and what is left."""
+    found = remove_repeats(read(spark, data_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_of_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and page; exactly one of doc_id and page_id is set.
+
+    Documents bring their text and source; pages also the language that their markup declares and their
+    address.  The text model is learnt from documents with a known language.
+    """
+    docs, pages = read(spark, data_dir, "documents"), read(spark, data_dir, "pages")
+    html = F.col("html")
+    visible = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>", " "), r"(?s)<[^>]*>", " ")
+    declared = F.nullif(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1), F.lit(""))
+    records = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text",
+                          F.lit(None).cast("string").alias("declared"), F.col("source").alias("host")).union(
+        pages.select(F.lit(None).cast("long"), "page_id", visible, declared,
+                     F.nullif(host_and_path(F.col("url"))[0], F.lit(""))))
+    return identify_languages(records, fit_text_model(docs), ["doc_id", "page_id"])

@@ -1,0 +1,18 @@
+"""Intermediate tables on storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from txscore.sources.state import new_id, state_root
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet to a new folder under the shared state root and read it back.
+
+    This cuts the lineage, gives the planner true sizes, and survives lost executors.  The folder stays:
+    the frame returned reads from it whenever it is used.
+    """
+    path = f"{state_root(df.sparkSession)}/_intermediate/{new_id(name)}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
