@@ -117,6 +117,7 @@ def identify_languages(records: DataFrame, model: TextModel, keys: list[str], *,
 
     domain, suffix = address_parts(F.col("host"))
     scored = (records.select(*keys, F.lower(declared_col).alias("declared"), F.col(host_col).alias("host"),
+                             F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
                              likelihoods(F.col(text_col)).alias("text"))
               .withColumns({"domain": domain, "suffix": suffix})
               .withColumn("odds", F.transform("text", lambda x: F.exp(x))).withColumn(
@@ -153,13 +154,12 @@ def identify_languages(records: DataFrame, model: TextModel, keys: list[str], *,
     log_posterior = F.transform("prior", lambda x: F.ln(x))
     for evidence in (F.col("text"), likelihood("declared_sums"), likelihood("suffix_sums")):
         log_posterior = F.zip_with(log_posterior, evidence, lambda a, b: a + b)
-    lettered = F.exists("text", lambda x: x < 0) | F.lit(n == 1)
     names = F.lit(model.languages)
     best = F.array_max("posterior")
     return fused.withColumn("posterior", log_posterior).select(
         *keys,
-        F.when(lettered, F.get(names, F.array_position("posterior", best).cast("int") - 1)).alias("lang"),
-        F.when(lettered, 1 / F.aggregate(F.transform("posterior", lambda x: F.exp(x - best)), F.lit(0.0),
+        F.when(F.col("lettered"), F.get(names, F.array_position("posterior", best).cast("int") - 1)).alias("lang"),
+        F.when(F.col("lettered"), 1 / F.aggregate(F.transform("posterior", lambda x: F.exp(x - best)), F.lit(0.0),
                                          lambda a, b: a + b)).otherwise(0.0).alias("confidence"),
-        F.when(lettered, F.get(names, F.array_position("text", F.array_max("text")).cast("int") - 1))
+        F.when(F.col("lettered"), F.get(names, F.array_position("text", F.array_max("text")).cast("int") - 1))
         .alias("text_lang"))

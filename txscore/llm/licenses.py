@@ -171,7 +171,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], rules: list[Signa
                                F.lit(r.priority).alias("priority"), F.lit(_pattern(r.wording)).alias("pattern"))
                       for r in rules])
     fixed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(_pattern(phrase)).alias("pattern"))
-                      for phrase, label in phrases.items()])
+                      for phrase, label in phrases.items()]).cast("array<struct<label: string, pattern: string>>")
 
     def hits(of: Column, extra: tuple[str, ...]) -> Column:
         return F.flatten(F.transform(of, lambda r: F.transform(_places(text, r["pattern"]), lambda p: F.struct(

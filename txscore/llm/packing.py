@@ -119,7 +119,7 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 1
     named = [r.source for r in sources.where("source IS NOT NULL").orderBy(F.desc("n"), "source")
              .limit(MOST_QUEUES - 1).collect()]
     queue = source_queue(F.col("source"), named).alias("queue")
-    sizes = dict(sources.groupBy(queue).agg(F.sum("n")).collect())
+    sizes = dict(sources.groupBy(queue).agg(F.sum("n")).collect()) or {0: 0}
     total = sum(sizes.values())
     shares = {q: n / max(1, total) for q, n in sizes.items()}
     lanes = max(1, round(total / 2 / LANE_TOKENS))

@@ -35,9 +35,9 @@ URL_RULES = (
 )
 # Addresses that seldom lead to prose, over "." + host + path, in order.
 URL_PATTERNS = (
-    ("block", "*.ads.*"), ("block", "*.doubleclick.*"), ("block", "*.tracker.*"),
-    ("block", "*/login*"), ("block", "*/cart/*"), ("block", "*/checkout*"), ("block", "*/wp-admin/*"),
-    ("block", "*/tag/*/page/*"), ("block", "*/calendar/????-??*"), ("block", "*.zip"), ("block", "*.exe"),
+    ("block", "*.ads.*/**"), ("block", "*.doubleclick.*/**"), ("block", "*.tracker.*/**"), ("block", "*.spam*/**"),
+    ("block", "**/login**"), ("block", "**/cart/**"), ("block", "**/checkout**"), ("block", "**/wp-admin/**"),
+    ("block", "**/tag/*/page/**"), ("block", "**/calendar/????-??**"), ("block", "**.zip"), ("block", "**.exe"),
 )
 
 LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}

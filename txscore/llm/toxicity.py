@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = 4
 # Documents that the prior weighs as much as, and the cost of every word, which ends a passage.
-PRIOR_DOCUMENTS, WORD_COST = 10, 1.0
+PRIOR_DOCUMENTS, WORD_COST = 3, 1.0
 # Stems of fewer labelled documents score like unknown words.
 LEAST_DOCUMENTS = 3
 # The share of clean documents whose best passages make up the tail, and minus the logarithm of how many

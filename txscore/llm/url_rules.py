@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 class UrlRule:
     """Judges the URLs of ``host`` and its subdomains whose path starts with ``path``.
 
-    Both may hold ``*`` (any characters; within the host none past its end) and ``?`` (one character).
+    Both may hold wildcards: ``*`` for characters up to the next slash, ``**`` for any, ``?`` for one.
     """
 
     verdict: str
@@ -35,11 +35,11 @@ class UrlRule:
     @property
     def glob(self) -> str:
         """Pattern over ``.`` + host + path; the dot makes the host match as itself or as a parent domain."""
-        return f"*.{self.host}{self.path}*"
+        return f"*.{self.host}{self.path}**"
 
 
 class GlobAutomaton:
-    """Matches byte strings against many globs at once; ``*`` before a glob's first ``/`` does not cross a ``/``."""
+    """Matches byte strings against many globs at once: ``*`` stops at a slash, ``**`` does not, ``?`` is one byte."""
 
     def __init__(self, globs: Sequence[str]):
         bits: list[tuple[int, int | None]] = []   # (position, byte or None for '?') entered by reading that byte
@@ -47,12 +47,12 @@ class GlobAutomaton:
         for glob in globs:
             starts.append(at := len(bits))
             bits.append((at, -1))
-            in_host = True
+            previous = None
             for byte in glob.encode("utf-8"):
+                previous, before = byte, previous
                 if byte == ord("*"):
-                    loops.append((at, in_host))
+                    loops.append((at, before != byte))
                     continue
-                in_host = in_host and byte != ord("/")
                 at = len(bits)
                 bits.append((at, None if byte == ord("?") else byte))
             self.accepts.append(at)
@@ -66,9 +66,9 @@ class GlobAutomaton:
             if byte != -1:
                 self.enter[slice(None) if byte is None else byte, at // 64] |= np.uint64(1 << at % 64)
         slash = self.stay[ord("/")].copy()
-        for at, in_host in loops:
+        for at, within_part in loops:
             self.stay[:, at // 64] |= np.uint64(1 << at % 64)
-            if not in_host:
+            if not within_part:
                 slash[at // 64] |= np.uint64(1 << at % 64)
         self.stay[ord("/")] = slash
 
