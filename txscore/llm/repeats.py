@@ -26,7 +26,7 @@ from txscore.llm.suffixes import suffix_order
 
 GRAM = 64
 # Windows of one segment at most, text hashed at a time, and text sorted at a time.
-MOST_WINDOWS, HASHED, BUCKET = 1024, 1 << 18, 1 << 20
+MOST_WINDOWS, HASHED, BUCKET = 1024, 1 << 18, 1 << 18
 # An odd multiplier, its inverse modulo 2^64, and a random number per byte value.
 STEP = 0x9E3779B97F4A7C15
 INVERSE = pow(STEP, -1, 1 << 64)

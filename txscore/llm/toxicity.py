@@ -152,14 +152,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, most: in
                  text_col: str = "text", seed: int = 5) -> ToxicityModel:
     """Fit on at most ``most`` labelled documents that ``usable`` allows, drawn by hash.
 
-    Four fifths of the sample score the stems, the rest calibrate.  Rows without a label are ignored.
+    Nine tenths of the sample score the stems, the rest calibrate.  Rows without a label are ignored.
     Without any labelled document, no word counts as toxic.
     """
     order = F.xxhash64(F.lit(seed), F.col(id_col))
     sample = labels.where(usable & F.col("toxic").isNotNull()).select(
         F.col(id_col), (F.col("toxic") == 1).alias("toxic"), order.alias("order")).orderBy("order").limit(most)
     labelled = docs.select(F.col(id_col), F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
-    calibrates = F.pmod("order", F.lit(5)) == 0
+    calibrates = F.pmod("order", F.lit(10)) == 0
 
     counts, toxic, total = count_stems(labelled.where(~calibrates))
     rate = (toxic + 1) / (total + 10)
