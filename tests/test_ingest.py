@@ -1,4 +1,5 @@
 import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from tests.helpers import assert_matches_sql, duck, rows_of
 from txscore.operators import messages as msg
 from txscore.operators import offsets
 from txscore.plans import ingest
+from txscore.sources import tables
+from txscore.sources.tables import OFFSET_COMMITS_SCHEMA, TOPIC_SCHEMA
 
 SCALES = ("sf0.001", "sf0.01", "sf0.1", "odd")
 
@@ -243,3 +246,39 @@ def test_fast_and_exact_cell_checks_agree_with_plain_python(spark):
     assert rows_of(got_rows) == rows_of(pd.DataFrame(want_rows, columns=got_rows.columns))
     rejected = {names for names, v in zip(cells, values) if v[1] in {r[1] for r in want_rejects}}
     assert rejected == {"quoted_nan_money", "nan_in_name", "id_20_digits", "step_too_big", "bool_flag"}
+
+
+def test_inner_texts_hold_exactly_one_array(spark):
+    # Made-up messages: white space may surround the arrays, nothing else may.
+    row = '[[1, 5, "TRANSFER", 10.0, "C1", 10.0, NaN, "C2", 0.0, 0.0, 0]]'
+    texts = [(row, "[1]"), (row + "\n", "\t[1]"), (row + " [1]", "[1]"), (row + " x]", "[1]"), (row, "[1] [1]"),
+             (row.replace("NaN", "Infinity"), "[1]")]
+    topic = spark.createDataFrame([(i, "t", 0, i, None, None, json.dumps(t)) for i, t in enumerate(texts)], TOPIC_SCHEMA)
+    assert {r.msg_offset: r.reason for r in msg.rejected_messages(topic).collect()} == dict.fromkeys(range(2, 6), "bad_json")
+
+
+def test_a_reset_group_commits_again(spark, data_root):
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = tables.topic_messages(spark, f"{data_root}/sf0.01")
+    topic.write.parquet(f"{data}/topic_messages.parquet")
+    commits = spark.createDataFrame([], OFFSET_COMMITS_SCHEMA)
+    commits.write.parquet(f"{data}/offset_commits.parquet")
+
+    def pending():
+        return offsets.unread_messages(topic, ingest.commit_history(spark, data)).count()
+
+    assert pending() == topic.count()
+    ingest.commit_consumed(spark, data)
+    assert pending() == 0
+    log = ingest.commit_history(spark, data)
+    ingest.commit_consumed(spark, data)
+    assert ingest.commit_history(spark, data).count() == log.count()
+    # The group is reset to the start later, then consumes everything again.
+    part = topic.select("topic", "msg_partition").distinct()
+    part.select(F.lit(1000).cast("long").alias("commit_id"), F.lit("model-update").alias("consumer_group"), "topic",
+                "msg_partition", F.lit(0).cast("long").alias("committed_offset"),
+                (F.current_timestamp() + F.expr("INTERVAL 1 HOUR")).alias("committed_at"),
+                F.lit("reset").alias("commit_note")).write.mode("append").parquet(f"{data}/offset_commits.parquet")
+    assert pending() == topic.count()
+    ingest.commit_consumed(spark, data)
+    assert pending() == 0

@@ -1,9 +1,12 @@
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql
 from txscore.operators import prepare, sampling
 from txscore.plans import preparation
+from txscore.sources import tables
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
@@ -163,3 +166,12 @@ def test_draws_with_small_buckets_equal_plain_top_k(spark):
     quotas = {(d, lab): q for d, s in enumerate(sizes) for lab, q in sampling.draw_quotas(700, 100, s).items()}
     want = sorted((r.draw, r.id) for r in ranked.collect() if r._r < quotas[(r.draw, r.isFraud)])
     assert sorted((r.draw, r.id) for r in got.collect()) == want
+
+
+def test_a_changed_export_is_split_again(spark, data_root):
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = tables.txn_log(spark, f"{data_root}/sf0.01")
+    for mode, part in (("errorifexists", rows.where("row_seq % 3 = 0")), ("append", rows.where("row_seq % 3 = 1"))):
+        part.write.mode(mode).parquet(f"{data}/txn_log.parquet")
+        kept = prepare.filter_types(tables.txn_log(spark, data)).count()
+        assert sum(r.rows for r in preparation.split_summary(spark, data).collect()) == kept

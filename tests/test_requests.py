@@ -41,3 +41,14 @@ def test_request_reasons_in_order(spark):
     inputs = {r.request_id: r for r in req.request_inputs(df).collect()}
     assert sorted(inputs) == [1, 8]
     assert inputs[8].amount == 250.0 and inputs[8].type == "TRANSFER" and inputs[8].step == 1
+
+
+def test_bodies_hold_exactly_one_object(spark):
+    # Made-up request bodies: white space may surround the object, nothing else may.
+    ok = ('{"step": 1, "type": "TRANSFER", "amount": 250.0, "oldBalanceOrig": 250.0, "newBalanceOrig": 0.0, '
+          '"oldBalanceDest": 0.0, "newBalanceDest": 0.0}')
+    good = [ok, ok + "\n", "\t" + ok, f" \r\n{ok} "]
+    bad = [ok + " {}", ok + " x}", ok + ", " + ok, ok + "] [{}", ok + "} {}", "[" + ok + "]", ok[:-1]]
+    df = spark.createDataFrame(list(enumerate(good + bad)), "request_id long, body string")
+    got = {r.request_id: r.reason for r in req.validate_requests(df).collect()}
+    assert got == {i: None if i < len(good) else "bad_json" for i in range(len(good + bad))}

@@ -1,5 +1,6 @@
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.test_model import synthetic
@@ -88,3 +89,23 @@ def test_streamed_scores_equal_batch_scores(spark, data_root):
     assert got.count() == want.count() == got.select("request_id").distinct().count()
     assert got.select("request_id", "probability", "response").exceptAll(want).count() == 0
     assert len(calls) >= 2
+
+
+def test_registered_streams_follow_growing_tables(spark, data_root):
+    """One file, the same file with more rows, then a folder of parts: every message lands once."""
+    topic = tables.topic_messages(spark, f"{data_root}/sf0.01").persist()
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{data}/topic_messages.parquet"
+    middle = topic.approxQuantile("msg_offset", [0.5], 0.0)[0]
+    for rows, as_file in ((topic.where(F.col("msg_offset") < middle), True), (topic, True), (topic, False)):
+        if as_file:
+            pq.write_table(rows.toArrow(), table)
+        else:
+            data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            topic.repartition(3).write.parquet(f"{data}/topic_messages.parquet")
+        for _ in range(2):
+            landed = jobs.streaming_ingest(spark, data)
+            want = msg.decode_rows(rows)
+            assert landed.count() == want.count() > 0 and landed.exceptAll(want).count() == 0
+        totals = jobs.streaming_topic_totals(spark, data).first()
+        assert (totals.n_messages, totals.n_rows) == (rows.count(), want.count())

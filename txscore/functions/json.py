@@ -28,23 +28,24 @@ def parse_strict(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is exactly one standard JSON value, with any white space around it.
+
+    The parser ignores text after a complete value.  Inside an array, a second value or stray text shows
+    as another element or an error; inside an object, text that closes the array early does.
+    """
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & named, F.lit(False))
+
+
 # A bare NaN token standing as a whole array element, as some JSON writers emit a missing float.
 _NAN_CELL = r"(?<=[\[,])(\s*)NaN(?=\s*[,\]])"
 
 
 def is_json_array_text(text: Column) -> Column:
-    """True when ``text``, leniently parsed, is standard JSON for an array, NaN elements allowed.
-
-    The text must open with ``[`` and close with ``]`` (the parser ignores
-    trailing text).  Only text holding an ``Inf``/``INF`` token can differ
-    between the lenient and the standard parser, so only such text is parsed
-    again, strictly, with bare NaN elements read as null.
-    """
-    trimmed = F.trim(text)
-    framed = trimmed.startswith("[") & trimmed.endswith("]")
-    suspicious = (F.instr(text, "Inf") > 0) | (F.instr(text, "INF") > 0)
-    strict = F.try_parse_json(F.regexp_replace(text, _NAN_CELL, "$1null")).isNotNull()
-    return framed & F.when(suspicious, strict).otherwise(F.lit(True))
+    """True when ``text`` is exactly one JSON value that opens with ``[``, bare NaN elements allowed."""
+    return text.rlike(r"^\s*\[") & is_one_value(F.regexp_replace(text, _NAN_CELL, "$1null"))
 
 
 # An array of exactly two JSON strings, as text; possessive quantifiers keep the match linear.

@@ -30,7 +30,8 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
 
 
 def holdout_scores(scores: DataFrame) -> DataFrame:
-    return distinct_scores(scores).where(F.col("role").isin(*HOLDOUT_ROLES))
+    """Rows of the holdout roles, once each; copies agree on the role, so it is filtered first, in the scan."""
+    return distinct_scores(scores.where(F.col("role").isin(*HOLDOUT_ROLES)))
 
 
 def threshold_predictions(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
@@ -54,7 +55,7 @@ def binary_metrics(scores: DataFrame, threshold: float = config.THRESHOLD) -> Da
 
 def cv_fold_metrics(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
     """Precision, recall and F1 of every tuning candidate on every validation fold."""
-    cand = distinct_scores(scores).where(F.col("role") == "candidate")
+    cand = distinct_scores(scores.where(F.col("role") == "candidate"))
     pred = M.predicted(F.col("probability"), threshold)
     c = cand.groupBy("run_id", "candidate", "fold").agg(
         F.max("max_depth").alias("max_depth"), F.max("pos_weight").alias("pos_weight"),

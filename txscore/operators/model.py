@@ -6,7 +6,7 @@ model), derive the sender and receiver balance errors from those inputs,
 assemble the feature vector (a missing input is NaN), replace NaN by a
 sentinel the trees can split on, weight positive rows, and fit boosted trees.
 
-The balance errors are on by default.  The strongest fraud signal is a
+The balance errors are off by default.  The strongest fraud signal is a
 sender drained exactly (amount equal to the old balance); that is a diagonal
 in the raw inputs, which axis-aligned, first-order MLlib trees fitted on a
 few dozen frauds do not find, while on the balance error it is one split.  Every stage is saved with the
@@ -145,7 +145,7 @@ class PositiveF1Evaluator(Evaluator, HasLabelCol):
 
 def build_pipeline(max_depth: int = 3, pos_weight: float = 1.0, n_rounds: int = config.N_ROUNDS,
                    step_size: float = config.STEP_SIZE, seed: int = config.SEED,
-                   balance_features: bool = True) -> tuple[Pipeline, GBTClassifier, PositiveWeight]:
+                   balance_features: bool = False) -> tuple[Pipeline, GBTClassifier, PositiveWeight]:
     """The unfitted classifier pipeline, plus its tree and weighting stages for grid building."""
     inputs = list(VECTOR_INPUTS)
     extra: list[Transformer] = []

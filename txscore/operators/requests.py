@@ -15,11 +15,6 @@ from txscore.functions import json as J
 MONEY_KEYS = ("amount", "oldBalanceOrig", "newBalanceOrig", "oldBalanceDest", "newBalanceDest")
 
 
-def _object_text_ok(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
 def judge_requests(requests: DataFrame, types=config.KEPT_TYPES) -> DataFrame:
     """Add ``reason`` (null when scoreable) and the parsed body ``_body``.
 
@@ -45,7 +40,7 @@ def judge_requests(requests: DataFrame, types=config.KEPT_TYPES) -> DataFrame:
     step = fields["step"]
     bad = bad | J.is_json_null(step) | ~J.is_integral(step, "bigint") | J.is_json_null(fields["type"])
     type_ok = J.is_string(fields["type"]) & F.try_variant_get(fields["type"], "$", "string").isin(list(types))
-    is_object = J.is_object(b) & F.coalesce(_object_text_ok(body), F.lit(False))
+    is_object = J.is_object(b) & J.is_one_value(body)
     reason = (F.when(body.isNull(), "null_body")
               .when(~is_object, "bad_json")
               .when(missing, "missing_key")

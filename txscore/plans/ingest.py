@@ -164,35 +164,32 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_consumed(spark: SparkSession, data_dir: str, group: str = config.MODEL_UPDATE_GROUP) -> DataFrame:
     """Commit the model-update group's new position on every partition with pending messages.
 
-    The commits are appended to the dataset's commit log (once: a rerun over
-    the same tables appends nothing); nothing pending writes nothing.
+    The commits are appended to the dataset's commit log unless the group already stands there, so a
+    rerun appends nothing; nothing pending writes nothing.
     """
     commits = offsets.new_commits(_topic(spark, data_dir), _commits(spark, data_dir), group)
-    append_commits(spark, commit_log_path(spark, data_dir), commits, _commits(spark, data_dir))
+    append_commits(spark, commit_log_path(spark, data_dir), commits, commit_history(spark, data_dir))
     return commits
 
 
-def append_commits(spark: SparkSession, path: str, commits: DataFrame, known: DataFrame) -> int:
-    """Append new commits to a commit log with fresh ids; skip positions already committed."""
+def append_commits(spark: SparkSession, path: str, commits: DataFrame, history: DataFrame) -> int:
+    """Append commits to a commit log, except where they equal the group's current position in ``history``.
+
+    A group that was reset to an older offset stands there until it commits again, so positions it held
+    earlier are appended anew.  New commits are dated after all others, whatever clock wrote those.
+    """
     fresh = commits.select("consumer_group", "topic", "msg_partition", "committed_offset").collect()
     if not fresh:
         return 0
-    log_df = read_or_none(spark, path, OFFSET_COMMITS_SCHEMA)
-    history = known if log_df is None else known.unionByName(log_df)
-    top = history.agg(F.max("commit_id")).first()[0] or 0
-    done = set()
-    if log_df is not None:
-        done = {tuple(r) for r in log_df.select("consumer_group", "topic", "msg_partition", "committed_offset")
-                .collect()}
-    rows = []
-    for r in sorted(fresh, key=lambda x: (x[1], x[2])):
-        if tuple(r) in done:
-            continue
-        top += 1
-        rows.append((top, r[0], r[1], r[2], r[3], None, "consumed by retrain"))
-    if not rows:
+    now = {tuple(r) for r in offsets.group_positions(history)
+           .select("consumer_group", "topic", "msg_partition", "position").collect()}
+    top, latest = history.agg(F.max("commit_id"), F.max("committed_at")).first()
+    new = [r for r in sorted(fresh, key=lambda r: (r.topic, r.msg_partition)) if tuple(r) not in now]
+    if not new:
         return 0
-    out = spark.createDataFrame(rows, OFFSET_COMMITS_SCHEMA).withColumn("committed_at", F.current_timestamp())
+    rows = [((top or 0) + i, *r, latest, "consumed by retrain") for i, r in enumerate(new, 1)]
+    out = spark.createDataFrame(rows, OFFSET_COMMITS_SCHEMA).withColumn(
+        "committed_at", F.greatest(F.current_timestamp(), F.col("committed_at") + F.expr("INTERVAL 1 MICROSECOND")))
     out.coalesce(1).write.mode("append").parquet(path)
     return len(rows)
 

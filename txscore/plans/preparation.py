@@ -15,7 +15,7 @@ from txscore.operators import prepare, sampling
 from txscore.sources import splits as split_store
 from txscore.sources import tables
 from txscore.sources.export import read_export_parquet
-from txscore.sources.state import workspace
+from txscore.sources.state import files_fingerprint, workspace
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,12 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def stored_splits(spark: SparkSession, data_dir: str) -> str:
-    """Path of the current stored split of this dataset, preparing it on first use."""
-    root = store_root(spark, data_dir)
-    path = split_store.current_splits_path(spark, root)
+    """Path of the current stored split of this dataset, prepared on first use and when the export changed."""
+    root, export = store_root(spark, data_dir), files_fingerprint(spark, tables.table_path(data_dir, "txn_log"))
+    path = split_store.current_splits_path(spark, root, export)
     if path is None:
         prepare_splits(spark, data_dir)
-        path = split_store.current_splits_path(spark, root)
+        path = split_store.current_splits_path(spark, root, export)
     return path
 
 
@@ -85,8 +85,8 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored version replaces the previous one for every later reader.  Rows
     per split and frauds are logged.  Returns the stored rows.
     """
-    rows = split_rows(spark, data_dir)
-    path = split_store.write_splits(rows, store_root(spark, data_dir))
+    export = files_fingerprint(spark, tables.table_path(data_dir, "txn_log"))
+    path = split_store.write_splits(split_rows(spark, data_dir), store_root(spark, data_dir), export)
     stored = split_store.read_splits(spark, path)
     summary = split_store.log_summary(stored)
     train_frauds = [f for name, _, f in summary if name == "train"]

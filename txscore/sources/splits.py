@@ -38,6 +38,7 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("export", T.StringType()),
 ])
 
 
@@ -45,25 +46,28 @@ def _versions_path(root: str) -> str:
     return f"{root}/split_versions"
 
 
-def write_splits(df: DataFrame, root: str) -> str:
-    """Write the split rows as a new version under ``root`` and make it current; return its path."""
+def write_splits(df: DataFrame, root: str, export: str = "") -> str:
+    """Write the split rows as a new version under ``root`` and make it current; return its path.
+
+    ``export`` identifies the files that the rows were cut from.
+    """
     spark = df.sparkSession
     version = new_id("v")
     path = f"{root}/splits/{version}"
     df.select(*SPLIT_SCHEMA.fieldNames()).write.mode("errorifexists").partitionBy("split").parquet(path)
     pointer = spark.createDataFrame([(version, path)], "version string, path string") \
-        .withColumn("written_at", F.current_timestamp())
+        .withColumns({"written_at": F.current_timestamp(), "export": F.lit(export)})
     pointer.coalesce(1).write.mode("append").parquet(_versions_path(root))
     return path
 
 
-def current_splits_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete split version, or None before the first write."""
+def current_splits_path(spark: SparkSession, root: str, export: str = "") -> str | None:
+    """Path of the newest complete split version, or None if there is none or it was cut from another export."""
     versions = read_or_none(spark, _versions_path(root), VERSION_SCHEMA)
     if versions is None:
         return None
-    row = versions.orderBy(F.desc("written_at"), F.desc("version")).select("path").first()
-    return row[0] if row else None
+    row = versions.orderBy(F.desc("written_at"), F.desc("version")).select("path", "export").first()
+    return row.path if row and row.export == export else None
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,7 +46,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 # Version of the state layout; a new layout starts from fresh workspaces.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def workspace(spark: SparkSession, data_dir: str) -> str:
@@ -54,6 +55,14 @@ def workspace(spark: SparkSession, data_dir: str) -> str:
     return f"{state_root(spark)}/v{STATE_LAYOUT}/ws-{key}"
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when any file of a table does: over names, sizes and times, reading no content."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    n, size, digest = files.agg(F.count("*"), F.sum("length"),
+                                F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{n}-{size}-{digest}"
+
+
 def new_id(prefix: str) -> str:
     """A fresh identifier for a run, model or output folder."""
     return f"{prefix}-{uuid.uuid4().hex[:16]}"

@@ -24,6 +24,26 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return writer.start()
 
 
+def table_feed(spark: SparkSession, data_dir: str, name: str, keys: list[str], root: str) -> str:
+    """A folder to stream the rows of a table from, each once, however the table's files are laid out.
+
+    File streams remember paths, so they miss rows added to a known file and repeat rows that move to
+    another.  Rows whose key the feed does not hold yet are appended to it before a stream starts.  A topic
+    that only ever gains files needs no feed: give its folder to the ``start_`` functions.
+    """
+    feed = f"{root}/feed"
+    rows = tables.read_table(spark, data_dir, name)
+    known = read_or_none(spark, feed, rows.schema)
+    if known is not None:
+        rows = rows.join(known.select(*keys).distinct(), keys, "left_anti")
+    if known is None or not rows.isEmpty():
+        rows.write.mode("append").parquet(feed)
+    return feed
+
+
+TOPIC_KEYS = ["topic", "msg_partition", "msg_offset"]
+
+
 # ---------------------------------------------------------------- ingest
 
 def start_ingest(spark: SparkSession, source: TopicSource, root: str, *, max_files_per_trigger: int | None = None,
@@ -66,7 +86,7 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landed again.
     """
     root = f"{workspace(spark, data_dir)}/stream_ingest"
-    source = TopicSource(path=data_dir, file_glob="topic_messages.parquet")
+    source = TopicSource(path=table_feed(spark, data_dir, "topic_messages", TOPIC_KEYS, root))
     q = start_ingest(spark, source, root)
     q.awaitTermination()
     return landing.read_landed(spark, root).select(*msg.LANDED_COLUMNS)
@@ -113,7 +133,7 @@ def streaming_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     def resolve():
         return training.current_model(spark, data_dir, train_if_missing=False)
 
-    q = start_scoring(spark, data_dir, root, resolve, file_glob="score_requests.parquet")
+    q = start_scoring(spark, table_feed(spark, data_dir, "score_requests", ["request_id"], root), root, resolve)
     q.awaitTermination()
     return read_scores(spark, root).select("request_id", "probability", "response")
 
@@ -148,7 +168,7 @@ def start_totals(spark: SparkSession, source: TopicSource, root: str, *, max_fil
 def streaming_topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the topic read as a stream."""
     root = f"{workspace(spark, data_dir)}/stream_totals"
-    source = TopicSource(path=data_dir, file_glob="topic_messages.parquet")
+    source = TopicSource(path=table_feed(spark, data_dir, "topic_messages", TOPIC_KEYS, root))
     q = start_totals(spark, source, root)
     q.awaitTermination()
     df = read_or_none(spark, f"{root}/totals", spark.createDataFrame([], TOTALS_SCHEMA).schema)
