@@ -20,6 +20,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
     (jobs.run_log, jobs.RUN_LOG_SQL),
     (jobs.model_registry, jobs.MODEL_REGISTRY_SQL),
     (jobs.current_model, jobs.CURRENT_MODEL_SQL),
+    (jobs.best_threshold, jobs.BEST_THRESHOLD_SQL),
     (jobs.holdout_auc, jobs.HOLDOUT_AUC_SQL),
     (jobs.average_precision, jobs.AVERAGE_PRECISION_SQL),
     (jobs.calibration_table, jobs.CALIBRATION_TABLE_SQL),

@@ -48,6 +48,7 @@ def test_batch_totals_match_plain_python(spark, data_root, sf):
     (ingest.topic_drain, ingest.TOPIC_DRAIN_SQL),
     (ingest.dedup_messages, ingest.DEDUP_MESSAGES_SQL),
     (ingest.consumer_lag, ingest.CONSUMER_LAG_SQL),
+    (ingest.message_reads, ingest.MESSAGE_READS_SQL),
     (ingest.resume_drain, ingest.RESUME_DRAIN_SQL),
     (ingest.commit_consumed, ingest.COMMIT_CONSUMED_SQL),
     (ingest.topic_publish, ingest.TOPIC_PUBLISH_SQL),
@@ -99,11 +100,11 @@ def test_pack_then_decode_round_trip(spark):
     topic = packed.select(F.lit(0).alias("msg_partition"), F.lit(5).cast("long").alias("msg_offset"), "value")
     back = msg.decode_rows(topic).drop("msg_partition", "msg_offset", "position").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows)
-    # A missing receiver name travels as JSON null, which is not a string cell: the message is rejected.
+    # A missing receiver name travels as an empty string.
     nulled = df.withColumn("nameDest", F.lit(None).cast("string"))
     topic2 = msg.pack_messages(nulled).select(F.lit(0).alias("msg_partition"), F.lit(6).cast("long").alias("msg_offset"),
                                               "value")
-    assert [r.reason for r in msg.rejected_messages(topic2).collect()] == ["bad_cell"]
+    assert [r.nameDest for r in msg.decode_rows(topic2).collect()] == ["", "", ""]
 
 
 def test_landings_get_distinct_batch_ids(spark, data_root):
@@ -142,15 +143,10 @@ def test_publish_batches_round_trip(spark, data_root):
         whole, rem = divmod(s * f, n)
         assert r.n_frauds == whole + (1 if 2 * rem > n else 0)
     topic = out.select(F.lit(0).alias("msg_partition"), F.col("message_no").cast("long").alias("msg_offset"), "value")
-    rejected = {r.msg_offset: r.reason for r in msg.rejected_messages(topic).collect()}
+    assert msg.rejected_messages(topic).count() == 0
     decoded = msg.decode_rows(topic)
-    for r in got:
-        rows = [json.loads(x) for x in [json.loads(r.value)[0]]][0]
-        has_null_name = any(row[4] is None or row[7] is None for row in rows)
-        # A missing account name is not a string cell, so such a message is rejected whole.
-        assert (rejected.get(r.message_no) == "bad_cell") == has_null_name
-    kept = [r for r in got if r.message_no not in rejected]
-    assert decoded.count() == sum(r.n_rows for r in kept)
+    assert decoded.count() == sum(r.n_rows for r in got)
+    stream = stream.fillna("", ["nameDest"])      # sent as an empty string
     joined = decoded.join(stream, ["id"])
     assert joined.count() == decoded.count()
     for c in ("amount", "oldBalanceOrig", "nameDest", "isFraud"):
@@ -282,3 +278,50 @@ def test_a_reset_group_commits_again(spark, data_root):
     assert pending() == topic.count()
     ingest.commit_consumed(spark, data)
     assert pending() == 0
+
+
+def _topic_of(spark, values):
+    """A made-up topic of (topic, partition, offset, value)."""
+    return spark.createDataFrame([(i, t, p, o, None, None, v) for i, (t, p, o, v) in enumerate(values)], TOPIC_SCHEMA)
+
+
+def _value(*rows):
+    """A message of made-up transactions (id, amount, label)."""
+    cells = [[i, 1, "TRANSFER", amount, "a", 1.0, 0.0, "b", 0.0, None, 0] for i, amount, _ in rows]
+    return json.dumps([json.dumps(cells), json.dumps([y for *_, y in rows])])
+
+
+def test_one_bad_message_aborts_its_topic(spark):
+    good, bad = _value((1, 2.0, 0), (2, 3.0, 1)), "{}"
+    topic = _topic_of(spark, [("x", 0, 5, good), ("x", 0, 4, good), ("x", 0, 6, bad), ("x", 0, 7, None), ("x", 0, 8, good),
+                              ("x", 1, 0, good), ("y", 0, 0, good), ("y", 0, 1, _value())])
+    found = sorted(tuple(r) for r in msg.strict_totals(msg.parse_messages(topic)).collect())
+    assert found == [("x", 0, 2, 6, "bad_json", 0), ("x", 1, 1, None, None, 0), ("y", 0, 2, None, None, 2)]
+
+
+def test_strict_ingest_lands_only_clean_topics(spark, tmp_path):
+    from txscore.sources import landing
+    from txscore.sources.state import workspace
+    good = _value((1, 2.0, 0), (2, 3.0, 1))
+    for name, values, landed in (("bad", [good, None], 0), ("clean", [good, good], 4)):
+        data_dir = f"{tmp_path}/{name}"
+        _topic_of(spark, [("x", 0, i, v) for i, v in enumerate(values)]).write.parquet(f"{data_dir}/topic_messages.parquet")
+        assert [r.landed_rows for r in ingest.strict_ingest(spark, data_dir).collect()] == [landed]
+        assert landing.read_landed(spark, workspace(spark, data_dir)).count() == landed
+
+
+def test_conflicts_are_ids_with_different_rows(spark):
+    topic = _topic_of(spark, [("x", 0, 0, _value((1, 2, 0), (2, 3.0, 0), (3, None, 0), (4, 0.0, 1))),
+                              ("x", 0, 1, _value((1, 2.0, 0), (2, 3.5, 0), (3, None, 1), (4, -0.0, 1), (2, 3.5, 0)))])
+    found = sorted(tuple(r) for r in msg.landed_conflicts(msg.decode_rows(topic)).collect())
+    assert found == [(2, 3, 2, 0, False), (3, 2, 2, 1, True)]
+
+
+def test_reads_after_a_reset_count_again(spark):
+    topic = _topic_of(spark, [("x", 0, o, "v") for o in range(100, 300)])
+    commits = spark.createDataFrame(
+        [(i, "g", "x", 0, o, None, None) for i, o in enumerate((50, 250, 240, 240, 900))], OFFSET_COMMITS_SCHEMA).withColumn(
+        "committed_at", F.timestamp_seconds(F.col("commit_id")))
+    found = {r.msg_offset: tuple(r)[5:] for r in offsets.message_reads(topic, commits).collect()}
+    assert len(found) == 200
+    assert found[100] == (1, 1, 1) and found[240] == (2, 1, 4) and found[250] == (1, 4, 4)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.operators import features as feat
 from txscore.operators import model as mdl
+from txscore.operators import sampling
 from txscore.plans import training
 
 ROW = ("id long, step int, type string, amount double, oldBalanceOrig double, newBalanceOrig double, "
@@ -113,10 +114,19 @@ def test_grid_report_ties_go_to_the_first_candidate():
     assert [r[5] for r in report] == [False, True, False, False]
 
 
-def test_too_few_frauds_for_tuning_fail(spark):
-    df = synthetic(spark, 100)
-    with pytest.raises(training.TuningSampleError):
-        training.tuning_set(df, 0.2, ["id"])
+def test_a_tuning_sample_without_frauds_scores_zero(spark):
+    rows = synthetic(spark, 100).where("isFraud = 0")
+    train = rows.unionByName(rows.limit(2).withColumns({"isFraud": F.lit(1), "id": F.col("id") + 100_000}))
+    sample, quotas = training.tuning_set(train, 0.2, ["id"])
+    assert quotas[1] == 0 and sample.count() == quotas[0]
+    assert training.search(sample, n_rounds=2) == [0.0] * 4
+
+
+def test_one_fraud_in_training_fails(spark):
+    rows = synthetic(spark, 100).where("isFraud = 0")
+    train = rows.unionByName(rows.limit(1).withColumn("isFraud", F.lit(1)))
+    with pytest.raises(sampling.StratificationError):
+        training.tuning_set(train, 0.2, ["id"])
 
 
 def test_label_encode_and_feature_vectors(spark, data_root):
@@ -138,6 +148,7 @@ def test_balance_error_jobs_match_expected_sql(spark, data_root, sf):
     from tests.helpers import assert_matches_sql
     from txscore.plans import features as jobs
     data_dir = f"{data_root}/{sf}"
+    assert_matches_sql(jobs.receiver_velocity(spark, data_dir), jobs.RECEIVER_VELOCITY_SQL, data_dir)
     assert_matches_sql(jobs.balance_error_dest(spark, data_dir), jobs.BALANCE_ERROR_DEST_SQL, data_dir)
     assert_matches_sql(jobs.balance_error_orig(spark, data_dir), jobs.BALANCE_ERROR_ORIG_SQL, data_dir)
 

@@ -75,9 +75,9 @@ def test_search_and_refit_jobs(spark, trained):
     assert sum(r.importance for r in fit) == pytest.approx(1.0)
 
 
-def test_tuning_audit_recomputes_the_stored_search(spark, trained):
+def test_search_summaries_recompute_the_stored_search(spark, trained):
     data_dir, _ = trained
-    audit = {(r.run_id, r.candidate): r for r in training.tuning_audit(spark, data_dir).collect()}
+    audit = {(r.run_id, r.candidate): r for r in training.search_summaries(spark, data_dir).collect()}
     stored = spark.read.parquet(f"{training.models_root(spark, data_dir)}/tuning").collect()
     assert stored
     for r in stored:

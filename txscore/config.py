@@ -48,7 +48,6 @@ STREAM_FRACTION = 0.97
 # Stratified tuning sample of the training rows.
 TUNE_FRACTION_INITIAL = 0.2
 TUNE_FRACTION_RETRAIN = 0.3
-MIN_TUNING_FRAUDS = 3
 
 N_FOLDS = 3
 

@@ -53,17 +53,23 @@ def binary_metrics(scores: DataFrame, threshold: float = config.THRESHOLD) -> Da
                     M.recall().alias("recall"), M.f1().alias("f1"))
 
 
-def cv_fold_metrics(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
-    """Precision, recall and F1 of every tuning candidate on every validation fold."""
+def fold_metrics(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
+    """Rows, frauds, precision, recall and F1 of every tuning candidate on every validation fold."""
     cand = distinct_scores(scores.where(F.col("role") == "candidate"))
     pred = M.predicted(F.col("probability"), threshold)
     c = cand.groupBy("run_id", "candidate", "fold").agg(
         F.max("max_depth").alias("max_depth"), F.max("pos_weight").alias("pos_weight"),
         F.count(F.lit(1)).alias("rows"), *M.confusion_aggs(pred, F.col("isFraud")))
     return c.select("run_id", "candidate", "fold", "max_depth", "pos_weight", "rows",
+                    (F.col("tp") + F.col("fn")).alias("frauds"),
                     M.precision().alias("precision"), M.recall().alias("recall"), M.f1().alias("f1"))
 
 
+def cv_fold_metrics(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
+    """Precision, recall and F1 of every tuning candidate on every validation fold."""
+    return fold_metrics(scores, threshold).drop("frauds")
+
+
 def grid_summary(fold_metrics: DataFrame) -> DataFrame:
     """Per run and candidate: mean and population spread of fold F1, and its rank (ties share)."""
     per = fold_metrics.groupBy("run_id", "candidate").agg(
@@ -193,6 +199,33 @@ def average_precision(scores: DataFrame) -> DataFrame:
                       F.when(F.col("positives") > 0, F.col("_ap")).alias("ap"))
 
 
+def best_threshold(scores: DataFrame, fixed: float = config.THRESHOLD) -> DataFrame:
+    """Per holdout-scored model, the threshold with the highest F1, its metrics there, and F1 at ``fixed``.
+
+    Every distinct probability and ``fixed`` are tried; the highest threshold wins a tie.  Rows without a
+    probability are never predicted fraud but count as missed if they are.
+    """
+    counts = holdout_scores(scores).groupBy(*MODEL_KEYS, "probability").agg(
+        F.count_if(F.col("isFraud") == 1).alias("pos"), F.count("*").alias("all"))
+    frauds = counts.groupBy(*MODEL_KEYS).agg(F.sum("pos").alias("frauds"), F.sum(
+        F.when(F.col("probability").isNotNull(), F.col("pos")).otherwise(0)).alias("_p"), F.sum(
+        F.when(F.col("probability").isNotNull(), F.col("all")).otherwise(0)).alias("_n"))
+    tried = counts.where("probability IS NOT NULL").unionByName(
+        frauds.select(*MODEL_KEYS, F.lit(fixed).alias("probability"), F.lit(0).cast("long").alias("pos"),
+                      F.lit(0).cast("long").alias("all"))).groupBy(*MODEL_KEYS, "probability").agg(
+        F.sum("pos").alias("pos"), F.sum("all").alias("all"))
+    below = cumulative_below(tried, "probability", ["pos", "all"], _probability_bucket(), partition_by=MODEL_KEYS)
+    at = (join_null_safe(below, frauds, MODEL_KEYS)
+          .withColumn("tp", F.col("_p") - F.col("pos_below") - F.col("pos"))
+          .withColumn("fp", F.col("_n") - F.col("all_below") - F.col("all") - F.col("tp"))
+          .withColumn("fn", F.col("frauds") - F.col("tp")))
+    best = F.max(F.struct(M.f1().alias("f1"), F.col("probability").alias("threshold"), M.precision().alias("precision"),
+                          M.recall().alias("recall")))
+    return at.groupBy(*MODEL_KEYS).agg(
+        best.alias("best"), F.max(F.when(F.col("probability") == fixed, M.f1())).alias("f1_fixed")).select(
+        *MODEL_KEYS, "best.threshold", "best.precision", "best.recall", "best.f1", "f1_fixed")
+
+
 def calibration_table(scores: DataFrame, n_bins: int = 10) -> DataFrame:
     """Rows, mean probability and observed fraud rate per model and equal-width probability bin."""
     h = holdout_scores(scores).where(F.col("probability").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.functions.columns import not_zero_or_null
@@ -45,3 +45,22 @@ def balance_error_orig(df: DataFrame) -> DataFrame:
     })
     return masked.withColumn("errorBalanceOrig",
                              F.col("newBalanceOrig") + F.col("amount") - F.col("oldBalanceOrig"))
+
+
+def receiver_velocity(df: DataFrame, hours: int = 24) -> DataFrame:
+    """Transactions and money each row's receiver got in the ``hours`` steps before, and hours since the last one.
+
+    Rows of one step don't see each other.  A receiver's rows are first summed per step, so the window over
+    a busy receiver holds one row per hour and never its single transactions.  Without a receiver all
+    three are null.
+    """
+    hourly = df.where("nameDest IS NOT NULL").groupBy("nameDest", "step").agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("money"))
+    by_step = Window.partitionBy("nameDest").orderBy("step")
+    before = by_step.rangeBetween(-hours, -1)
+    history = hourly.select(
+        "nameDest", "step", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("received_count"),
+        F.coalesce(F.sum("money").over(before), F.lit(0.0)).alias("received_amount"),
+        (F.col("step") - F.lag("step").over(by_step)).cast("int").alias("hours_since_last"))
+    return df.select("row_seq", "step", "nameDest").join(history, ["nameDest", "step"], "left").select(
+        "row_seq", "step", "nameDest", "received_count", "received_amount", "hours_since_last")

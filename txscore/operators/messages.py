@@ -11,7 +11,7 @@ the first reason it fails instead of silently losing rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore import config
@@ -185,6 +185,40 @@ def rows_of(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
                            F.try_variant_get(label, "$", "int").alias(config.LABEL))
 
 
+def strict_totals(parsed: DataFrame) -> DataFrame:
+    """What a drain that stops at a partition's first bad message finds there, from parsed messages.
+
+    Per topic and partition: clean_messages before the stop, stop_offset and reason (null without one), and
+    landed_rows: all rows of the partition, or 0 if any partition of the topic stopped.
+    """
+    keys = ["topic", "msg_partition"]
+    place = F.struct("msg_offset", "msg_id")
+    outline = parsed.select(*keys, place.alias("place"), "reason",
+                            F.when(F.col("reason").isNull(), F.size("_rows")).otherwise(0).alias("n"))
+    stops = outline.groupBy(*keys).agg(
+        F.min(F.when(F.col("reason").isNotNull(), F.struct("place", "reason"))).alias("stop"), F.sum("n").alias("rows"))
+    stopped = F.max(F.col("stop").isNotNull()).over(Window.partitionBy("topic"))
+    stops = stops.withColumn("landed_rows", F.when(stopped, 0).otherwise(F.col("rows")).cast("long"))
+    clean = F.count_if(F.col("stop").isNull() | (F.col("place") < F.col("stop.place")))
+    return (outline.join(stops, keys).groupBy(*keys, "stop", "landed_rows").agg(clean.alias("clean_messages"))
+            .select(*keys, "clean_messages", F.col("stop.place.msg_offset").alias("stop_offset"), "stop.reason",
+                    "landed_rows"))
+
+
+def landed_conflicts(rows: DataFrame) -> DataFrame:
+    """Ids whose decoded rows differ in a feature or the label: landings, versions, frauds and label_conflict.
+
+    Equal rows are counted first, so an id that many draws repeat reaches the second step as a few versions.
+    """
+    cells = [name for name, _ in CELL_KINDS]
+    versions = rows.groupBy(*cells, config.LABEL).agg(F.count("*").alias("n"))
+    label = F.col(config.LABEL)
+    return versions.groupBy("id").agg(
+        F.sum("n").alias("landings"), F.count("*").alias("versions"),
+        F.sum(F.when(label == 1, F.col("n")).otherwise(0)).alias("frauds"),
+        (F.min(label) != F.max(label)).alias("label_conflict")).where("versions > 1")
+
+
 def message_totals(messages: DataFrame) -> DataFrame:
     """Rows and frauds carried by each valid message (0 for an empty one)."""
     parsed = parse_messages(messages).where(F.col("reason").isNull())
@@ -204,14 +238,17 @@ def _money_text(c: Column) -> Column:
 
 
 def row_text(prefix: str = "") -> Column:
-    """One row as a JSON array of its 11 positional cells, in message order."""
+    """One row as a JSON array of its 11 positional cells, in message order.
+
+    Missing money is sent as NaN and missing text as an empty string, since readers take no null text.
+    """
     parts = []
     for name, kind in CELL_KINDS:
         c = F.col(prefix + name)
         if kind == "money":
             parts.append(_money_text(c))
         elif kind == "string":
-            parts.append(_json_text(c))
+            parts.append(_json_text(F.coalesce(c, F.lit(""))))
         else:
             parts.append(F.coalesce(c.cast("long").cast("string"), F.lit("null")))
     return F.concat(F.lit("["), F.concat_ws(", ", *parts), F.lit("]"))

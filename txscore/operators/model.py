@@ -145,8 +145,12 @@ class PositiveF1Evaluator(Evaluator, HasLabelCol):
 
 def build_pipeline(max_depth: int = 3, pos_weight: float = 1.0, n_rounds: int = config.N_ROUNDS,
                    step_size: float = config.STEP_SIZE, seed: int = config.SEED,
-                   balance_features: bool = False) -> tuple[Pipeline, GBTClassifier, PositiveWeight]:
-    """The unfitted classifier pipeline, plus its tree and weighting stages for grid building."""
+                   balance_features: bool = False,
+                   unseen_types: str = "error") -> tuple[Pipeline, GBTClassifier, PositiveWeight]:
+    """The unfitted classifier pipeline, plus its tree and weighting stages for grid building.
+
+    A type that training never saw fails scoring, or gets a code of its own with ``unseen_types="keep"``.
+    """
     inputs = list(VECTOR_INPUTS)
     extra: list[Transformer] = []
     if balance_features:
@@ -158,7 +162,7 @@ def build_pipeline(max_depth: int = 3, pos_weight: float = 1.0, n_rounds: int =
                         lossType="logistic", checkpointInterval=10)
     stages = [
         KeepFeatures(),
-        StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid="error"),
+        StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid=unseen_types),
         *extra,
         VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
         MissingAsSentinel(inputCol="features", outputCol="model_features"),

@@ -193,6 +193,18 @@ def stratified_split(df: DataFrame, key_cols: Sequence[str] = ("id",), *,
     return out.withColumn(split_col, name_of).drop("_segment")
 
 
+def stratified_holdout(df: DataFrame, fraction: float = config.TEST_FRACTION, key_cols: Sequence[str] = ("id",), *,
+                       seed: int = config.SEED, label_col: str = config.LABEL,
+                       holdout_col: str = "holdout") -> DataFrame:
+    """Mark a label-stratified holdout of ceil(fraction*n) rows, sized per class as the split's test part."""
+    counts = class_counts(df, label_col)
+    n = sum(counts.values())
+    keep = allocate(counts, n - math.ceil(fraction * n))
+    out = assign_segments(df, key_cols, {c: [keep[c], counts[c] - keep[c]] for c in counts}, salt="holdout", seed=seed,
+                          label_col=label_col, segment_col="_segment")
+    return out.withColumn(holdout_col, F.col("_segment") == 1).drop("_segment")
+
+
 def stratified_sample(df: DataFrame, fraction: float, key_cols: Sequence[str] = ("id",), *,
                       counts: dict[int, int] | None = None, seed: int = config.SEED,
                       salt: str = "tune", label_col: str = config.LABEL) -> DataFrame:

@@ -25,8 +25,24 @@ def balance_error_orig(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_seq", "amount", "oldBalanceOrig", "newBalanceOrig", "errorBalanceOrig")
 
 
+def receiver_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every transaction's receiver got in the 24 hours before it, and how long it had been quiet."""
+    return feat.receiver_velocity(prepare.filter_types(tables.txn_log(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
+RECEIVER_VELOCITY_SQL = """
+WITH k AS (SELECT row_seq, step, nameDest, amount FROM txn_log WHERE type IN ('TRANSFER', 'CASH_OUT'))
+SELECT row_seq, step, nameDest,
+       CASE WHEN nameDest IS NOT NULL THEN count(*) OVER day END AS received_count,
+       CASE WHEN nameDest IS NOT NULL THEN coalesce(sum(amount) OVER day, 0.0) END AS received_amount,
+       CASE WHEN nameDest IS NOT NULL THEN CAST(step - max(step) OVER earlier AS INTEGER) END AS hours_since_last
+FROM k WINDOW
+  day AS (PARTITION BY nameDest ORDER BY step RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING),
+  earlier AS (PARTITION BY nameDest ORDER BY step RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 BALANCE_ERROR_DEST_SQL = """
 WITH k AS (
   SELECT row_seq, amount, oldbalanceDest AS o, newbalanceDest AS n,

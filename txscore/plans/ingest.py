@@ -86,6 +86,30 @@ def land_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed(spark, root, batch_id).select(*msg.LANDED_COLUMNS, "batch_id", "landed_at", "batch_tag")
 
 
+def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain every topic in strict mode: one bad message aborts its topic's drain and nothing of it lands.
+
+    Topics without a bad message land as one batch.
+    """
+    ensure_checkpoint_dir(spark)
+    parsed = msg.parse_messages(_topic(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = msg.strict_totals(parsed).checkpoint()
+        whole = totals.groupBy("topic").agg(F.count("stop_offset").alias("stops")).where("stops = 0")
+        if whole.isEmpty():
+            log.warning("strict drain aborted: every topic holds a bad message")
+        else:
+            landing.land_batch(msg.rows_of(parsed.join(whole, "topic", "left_semi")), None, workspace(spark, data_dir))
+    finally:
+        parsed.unpersist()
+    return totals
+
+
+def landed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids that land with contradicting features or labels."""
+    return msg.landed_conflicts(landed_rows(spark, data_dir))
+
+
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the topic's non-null values, in partition and offset order, to a new topic folder."""
     values = _topic(spark, data_dir).where(F.col("value").isNotNull()).select("msg_partition", "msg_offset", "value")
@@ -103,7 +127,9 @@ def publish_batches(spark: SparkSession, data_dir: str, sizes: list[int] | None
     stream = preparation.load_split(spark, data_dir, "stream")
     sizes = sizes or preparation.default_draw_sizes()
     drawn = sampling.stratified_draws(stream, sizes)
-    packed = msg.pack_messages(drawn.withColumnRenamed("draw", "message_no"))
+    # A handful of messages, drawn and packed once for the write, the log line and the result.
+    ensure_checkpoint_dir(spark)
+    packed = msg.pack_messages(drawn.withColumnRenamed("draw", "message_no")).checkpoint()
     topic_path = f"{workspace(spark, data_dir)}/topic"
     append_values(packed.select("message_no", "value"), topic_path, "txn-labelled", ["message_no"])
     sent = packed.agg(F.sum("n_rows"), F.sum("n_frauds")).first()
@@ -123,6 +149,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(_topic(spark, data_dir), _commits(spark, data_dir))
 
 
+def message_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which commits of every consumer group read each message: how many, the first and the last."""
+    return offsets.message_reads(_topic(spark, data_dir), _commits(spark, data_dir))
+
+
 def resume_drain(spark: SparkSession, data_dir: str, group: str = config.MODEL_UPDATE_GROUP) -> DataFrame:
     """The messages the group has not committed: where a restarted drain resumes."""
     return offsets.resume_drain(_topic(spark, data_dir), _commits(spark, data_dir), group)
@@ -280,6 +311,21 @@ FROM g CROSS JOIN p
 LEFT JOIN pos ON pos.consumer_group = g.consumer_group AND pos.topic = p.topic AND pos.msg_partition = p.msg_partition
 """
 
+MESSAGE_READS_SQL = """
+WITH low AS (SELECT topic, msg_partition, min(msg_offset) AS lowest FROM topic_messages GROUP BY ALL),
+c AS (
+  SELECT o.*, coalesce(lag(committed_offset) OVER w, lowest) AS position, row_number() OVER w AS place
+  FROM offset_commits o JOIN low USING (topic, msg_partition)
+  WINDOW w AS (PARTITION BY consumer_group, topic, msg_partition ORDER BY committed_at, commit_id)
+), g AS (SELECT DISTINCT consumer_group FROM offset_commits)
+SELECT g.consumer_group, m.topic, m.msg_partition, m.msg_offset, m.msg_id, count(c.commit_id) AS times_read,
+       arg_min(c.commit_id, c.place) AS first_commit_id, arg_max(c.commit_id, c.place) AS last_commit_id
+FROM topic_messages m CROSS JOIN g
+LEFT JOIN c ON c.consumer_group = g.consumer_group AND c.topic = m.topic AND c.msg_partition = m.msg_partition
+           AND m.msg_offset >= c.position AND m.msg_offset < c.committed_offset
+GROUP BY ALL
+"""
+
 RESUME_DRAIN_SQL = f"SELECT topic, msg_partition, msg_offset, msg_id FROM ({_UNREAD})"
 
 COMMIT_CONSUMED_SQL = f"""

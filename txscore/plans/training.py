@@ -60,8 +60,8 @@ GRID_REPORT_SCHEMA = T.StructType([
 TUNING_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), *GRID_REPORT_SCHEMA.fields,
                               T.StructField("tuned_at", T.TimestampType())])
 
-# Training rows per partition of the cached tuning sample.
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+# Training rows per partition of a fit and of the checkpointed tuning sample.
+ROWS_PER_TRAINING_PARTITION = 100_000
 # Fits of the search run concurrently, each as its own Spark jobs; every fit caches its
 # training folds, so a session may lower this with spark.txscore.searchParallelism.
 SEARCH_PARALLELISM = 12
@@ -70,10 +70,6 @@ SEARCH_PARALLELISM_CONF = "spark.txscore.searchParallelism"
 _loaded: dict[str, PipelineModel] = {}
 
 
-class TuningSampleError(ValueError):
-    """The tuning sample holds too few frauds for a three-fold search."""
-
-
 def models_root(spark: SparkSession, data_dir: str) -> str:
     return f"{workspace(spark, data_dir)}/models"
 
@@ -144,25 +140,28 @@ def append_run_log(spark: SparkSession, data_dir: str, rows: list[tuple]) -> Dat
 
 # ---------------------------------------------------------------- tuning and fitting
 
-def _training_partitions(n_rows: int) -> int:
+def training_partitions(n_rows: int) -> int:
     return max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
 
 
+def search_parallelism(spark: SparkSession) -> int:
+    """How many fits may run at the same time."""
+    return max(1, int(spark.conf.get(SEARCH_PARALLELISM_CONF, str(SEARCH_PARALLELISM))))
+
+
 def tuning_set(train: DataFrame, fraction: float, key_cols: list[str]) -> tuple[DataFrame, dict[int, int]]:
     """The stratified tuning sample with its stratified folds, checkpointed for the many fits.
 
-    Fails when the sample holds fewer frauds than a three-fold search needs.
+    ``train`` needs two rows of each class.  The sample or a fold may still hold no fraud; candidates
+    then score F1 0 there.
     """
     counts = sampling.class_counts(train)
     quotas = sampling.sample_quotas(counts, fraction)
-    if quotas[1] < config.MIN_TUNING_FRAUDS:
-        raise TuningSampleError(
-            f"the tuning sample holds {quotas[1]} frauds; at least {config.MIN_TUNING_FRAUDS} are needed")
     sample = sampling.stratified_sample(train, fraction, key_cols, counts=counts)
     folded = sampling.stratified_folds(sample, key_cols, counts=quotas)
     ensure_checkpoint_dir(train.sparkSession)
     n = sum(quotas.values())
-    folded = folded.repartition(_training_partitions(n)).checkpoint(eager=True)
+    folded = folded.repartition(training_partitions(n)).checkpoint(eager=True)
     return folded, quotas
 
 
@@ -221,8 +220,7 @@ def search(sample: DataFrame, n_rounds: int = config.N_ROUNDS, grid=config.GRID,
                           max_depth=int(depth), pos_weight=float(weight), fold=f, key_col=key_col)
         rows.write.mode("errorifexists").parquet(f"{out_path}/{run_id}-f{f}-c{c}")
 
-    width = int(spark.conf.get(SEARCH_PARALLELISM_CONF, str(SEARCH_PARALLELISM)))
-    with ThreadPool(max(1, min(width, len(tasks)))) as pool:
+    with ThreadPool(min(search_parallelism(spark), len(tasks))) as pool:
         pool.map(fit_one, tasks)
     scores = read_scores(spark, out_path).where(F.col("run_id") == run_id)
     summary = {r.candidate: r.mean_f1 for r in ev.grid_summary(ev.cv_fold_metrics(scores)).collect()}
@@ -243,12 +241,12 @@ def fit_final(train: DataFrame, max_depth: int, pos_weight: float, n_rounds: int
               n_rows: int | None = None) -> PipelineModel:
     """Refit the chosen grid point on every training row.
 
-    The input is spread over partitions of about a million rows each: enough
+    The input is spread over partitions of about a hundred thousand rows each: enough
     tasks at scale, and no per-task overhead on every boosting round when small.
     """
     pipeline, _, _ = mdl.build_pipeline(max_depth=max_depth, pos_weight=pos_weight, n_rounds=n_rounds)
     n_rows = train.count() if n_rows is None else n_rows
-    return pipeline.fit(train.repartition(_training_partitions(n_rows)))
+    return pipeline.fit(train.repartition(training_partitions(n_rows)))
 
 
 def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> dict[str, float]:
@@ -331,7 +329,7 @@ def grid_search(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROU
     return spark.createDataFrame(report, GRID_REPORT_SCHEMA)
 
 
-def tuning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and grid point of this dataset's own searches: mean and spread of fold F1 and the
     rank, recomputed from the fold probabilities the searches wrote (not from their summaries)."""
     scores = read_scores(spark, scores_path(spark, data_dir))

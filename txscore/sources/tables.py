@@ -71,6 +71,7 @@ MODEL_SCORES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "txn_log": TXN_LOG_SCHEMA,
+    "txn_cases": TXN_LOG_SCHEMA,
     "topic_messages": TOPIC_SCHEMA,
     "offset_commits": OFFSET_COMMITS_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
@@ -92,6 +93,10 @@ def txn_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_log")
 
 
+def txn_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "txn_cases")
+
+
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 
