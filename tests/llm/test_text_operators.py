@@ -264,8 +264,8 @@ def test_language_odd_rows(odd_documents, no_documents):
 
 def test_pipeline_stages_take_odd_rows(spark, odd_documents, no_documents):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
-    columns = no_documents.columns
-    for docs in (odd_documents.select(columns), no_documents):
+    for docs in (odd_documents, no_documents):
+        columns = docs.columns
         for name, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, os.devnull).cache()
             assert name == "packing" or docs.columns == columns
