@@ -11,6 +11,7 @@ them leave, so the mixture also holds across tasks.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from functools import lru_cache
 
@@ -25,6 +26,8 @@ from txscore.llm.storage import written
 
 # Word splitting of the byte-level tokenizers, as their JSON files mean by "ByteLevel" with "use_regex".
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Runs of white space (as SPLIT's \s means it) that are encoded on their own, as SPLIT would exhaust its stack on them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 LANE_TOKENS = 4_000_000
 # The largest sources have queues of their own; all others share one.
 MOST_QUEUES = 32
@@ -50,6 +53,19 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(bpe: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    Of white space before a word, all but the last character is a piece of its own, so long runs are cut there.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        if run.end() < len(text):
+            parts += [text[at:run.start()], text[run.start():run.end() - 1]]
+            at = run.end() - 1
+    return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in (*parts, text[at:])])
+
+
 def fill_sequences(queues: dict[int, list[tuple[int, int]]], credit: dict[int, float], shares: dict[int, float],
                    length: int) -> list[tuple[int, int, int, int, int]]:
     """Deficit round-robin over one lane: pieces (document, start, length, sequence, offset).
@@ -107,7 +123,7 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 1
     def encode(texts: pa.Array) -> pa.Array:
         bpe = load_tokenizer(tokenizer)
         width = np.uint16 if max(bpe.max_token_value, end_id) < 1 << 16 else np.uint32
-        return pa.array((np.append(bpe.encode_to_numpy(t.as_py() or "", disallowed_special=()), end_id)
+        return pa.array((np.append(encode_text(bpe, t.as_py() or ""), end_id)
                          .astype(width).tobytes() for t in texts), pa.binary())
 
     id_type = docs.schema[id_col].dataType
