@@ -102,6 +102,19 @@ def test_repeated_strings_are_removed_exactly(spark, length):
     assert [got[i] for i in range(len(texts))] == without_repeats(texts, length)
 
 
+def test_a_common_passage_in_many_surroundings_is_split(spark):
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(150))
+    texts = ["".join(rng.choice("abcd") for _ in range(90)) + passage + rng.choice(["", "xy", "same ending"])
+             + "".join(rng.choice("abcd") for _ in range(90)) for _ in range(80)]
+    texts += texts[:2]
+    expected = without_repeats(texts, 100)
+    for bucket in (1, 2000, 1 << 18):
+        got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept))
+               for r in remove_repeats(documents(spark, texts), length=100, bucket=bucket).collect()}
+        assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_repeats_odd_rows(odd_documents, no_documents):
     rows = remove_repeats(odd_documents, length=20).collect()
     assert len(rows) == 10
@@ -165,6 +178,14 @@ def test_components_of_paths_and_stars(spark):
 
 # Packing
 
+def test_long_white_space_is_encoded_like_any_other():
+    from tokenizers import Tokenizer
+    tokenizer, bpe = Tokenizer.from_file(queries.tokenizer_path()), packing.load_tokenizer(queries.tokenizer_path())
+    for text in ("a" + " " * 60_000 + "b", "\n" * 50_001 + "it's", " \n" * 40_000 + "\u3000y", " " * 50_000, ""):
+        assert packing.encode_text(bpe, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(packing.encode_text(bpe, "a" + " " * 1_500_000 + "b")) > 2     # more than the word splitter can hold
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())

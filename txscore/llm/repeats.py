@@ -9,6 +9,10 @@ segments repeat each other whole.  Only segments that share a hash but differ,
 or may repeat themselves, have their suffixes sorted, one bucket of hashes at a
 time, with long ties resolved by the ranks of a difference cover; equal windows
 are then neighbours.
+
+One very common passage with ever new surroundings gives a hash more differing
+segments than a bucket holds.  Such a hash is split further, by the hash of each
+whole window, which equal windows share too; no task ever holds all of it.
 """
 
 from __future__ import annotations
@@ -48,6 +52,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def running_sums(text: np.ndarray) -> np.ndarray:
+    """Sums of weighted byte codes before every position, from which the hash of any part follows."""
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[text] * UP[:len(text)], out=sums[1:])
+    return sums
+
+
+def string_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every string of ``length`` bytes in a text with these running sums."""
+    return mixed((sums[length:] - sums[:-length]) * DOWN[:len(sums) - length])
+
+
 def segment(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Segments of a text, as arrays: smallest gram hash, hash of the content, loops, first window, windows.
 
@@ -60,9 +76,8 @@ def segment(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         windows = len(part) - length + 1
         if windows < 1:
             break
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[part] * UP[:len(part)], out=sums[1:])
-        grams = mixed((sums[gram:] - sums[:-gram]) * DOWN[:len(part) - gram + 1])
+        sums = running_sums(part)
+        grams = string_hashes(sums, gram)
         least, width, needed = grams, 1, length - gram + 1
         while width < needed:
             shift = min(width, needed - width)
@@ -126,11 +141,12 @@ def cut(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                   carry: list[str] | None = None) -> DataFrame:
+                   carry: list[str] | None = None, bucket: int = BUCKET) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
 
     Texts count as UTF-8 bytes, null as empty.  Strings lie within one text; all their occurrences go, in
-    the same text too, and are judged on the input.  Repeated rows repeat each other.
+    the same text too, and are judged on the input.  Repeated rows repeat each other.  ``bucket`` is how
+    much text is sorted at a time.
 
     Returns per row: ``id_col``, the columns ``carry`` as they are, n_bytes, n_removed, n_spans (maximal
     removed runs) and ``kept`` (the remaining bytes, which may hold parts of characters).
@@ -158,14 +174,18 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
               .where("n > 1 OR loops").select("hash", (F.col("loops") | (F.col("low") != F.col("high"))).alias("differ")))
     found = written(segments.join(shared, "hash"), "shared-segments")
 
-    # One copy of every content that must be sorted; contents that occur twice are repeated whole.
-    contents = found.where("differ").groupBy("hash", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "digest", "start", "windows")).alias("at"))
-    wanted = contents.groupBy("at.doc", "at.digest").agg(
-        F.collect_list(F.struct("hash", "content", "at.start", "at.windows")).alias("parts"))
-    fetched = texts.join(wanted, ["doc", "digest"]).select(F.explode(F.transform("parts", lambda p: F.struct(
+    # One copy of every content that must be compared; contents that occur twice are repeated whole.
+    contents = written(found.where("differ").groupBy("hash", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "digest", "start", "windows")).alias("at")), "contents")
+    crowded = written(contents.groupBy("hash").agg(F.sum(F.col("at.windows") + length - 1).alias("size"))
+                      .where(F.col("size") > bucket).select("hash", F.lit(True).alias("crowded")), "crowded-hashes")
+    wanted = contents.join(crowded, "hash", "left").groupBy("at.doc", "at.digest").agg(
+        F.collect_list(F.struct("hash", "content", "at.start", "at.windows",
+                                F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("parts"))
+    fetched = written(texts.join(wanted, ["doc", "digest"]).select(F.explode(F.transform("parts", lambda p: F.struct(
         p["hash"].alias("hash"), p["content"].alias("content"), p["windows"].alias("windows"),
-        F.substring("data", p["start"] + 1, p["windows"] + length - 1).alias("data")))).alias("p")).select("p.*")
+        F.substring("data", p["start"] + 1, p["windows"] + length - 1).alias("data"),
+        p["crowded"].alias("crowded")))).alias("p")).select("p.*"), "compared-contents")
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come in order of their hash; whole hashes are gathered up to a bucket."""
@@ -181,7 +201,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
         rows, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= BUCKET and row[0] != rows[-1][0]:
+                if size >= bucket and row[0] != rows[-1][0]:
                     yield solve(rows)
                     rows, size = [], 0
                 rows.append(row)
@@ -189,9 +209,25 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
         if rows:
             yield solve(rows)
 
-    runs = (fetched.repartition("hash").sortWithinPartitions("hash").mapInArrow(
-        sort_buckets, "hash long, content long, runs array<struct<first: int, last: int>>")
-        .join(contents.where("n > 1").select("hash", "content", F.lit(True).alias("twice")), ["hash", "content"], "left"))
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for least, content, data in zip(*batch.columns, strict=True):
+                own = string_hashes(running_sums(np.frombuffer(data.as_buffer(), np.uint8)), length).view(np.int64)
+                same = np.ones(len(own), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(same * least.as_py()), pa.array(same * content.as_py()), pa.array(own),
+                     pa.array(np.arange(len(own), dtype=np.int32))], ["hash", "content", "window", "at"])
+
+    by_sorting = (fetched.where("NOT crowded").select("hash", "content", "windows", "data").repartition("hash")
+                  .sortWithinPartitions("hash")
+                  .mapInArrow(sort_buckets, "hash long, content long, runs array<struct<first: int, last: int>>"))
+    windows = fetched.where("crowded").select("hash", "content", "data").mapInArrow(
+        hash_windows, "hash long, content long, window long, at int")
+    recurring = windows.groupBy("hash", "window").agg(F.count("*").alias("n")).where("n > 1")
+    by_window = windows.join(recurring, ["hash", "window"], "left_semi").groupBy("hash", "content").agg(
+        F.transform(F.collect_list("at"), lambda w: F.struct(w.alias("first"), w.alias("last"))).alias("runs"))
+    runs = by_sorting.union(by_window).join(
+        contents.where("n > 1").select("hash", "content", F.lit(True).alias("twice")), ["hash", "content"], "full")
 
     def span(first: Column, last: Column) -> Column:
         return F.struct((F.col("start") + first).alias("first"), (F.col("start") + last + length).alias("end"))
