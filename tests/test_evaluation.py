@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql
 from txscore.operators import evaluation as ev
@@ -105,3 +106,14 @@ def test_run_log_is_appended_once(spark, data_root):
     assert first == second > 0
     reg1 = jobs.model_registry(spark, data_dir).count()
     assert jobs.model_registry(spark, data_dir).count() == reg1
+
+
+def test_run_recorded_late_takes_its_own_place(spark, data_root, scratch):
+    data_dir, scores = f"{scratch}/late-run", spark.read.parquet(f"{data_root}/sf0.001/model_scores.parquet")
+    first = jobs.model_registry(spark, f"{data_root}/sf0.001").orderBy("run_seq").first().run_id
+    scores.where(F.col("run_id") != first).write.parquet(f"{data_dir}/model_scores.parquet")
+    before = jobs.model_registry(spark, data_dir).count()
+    scores.where(F.col("run_id") == first).write.mode("append").parquet(f"{data_dir}/model_scores.parquet")
+    spark.catalog.refreshByPath(data_dir)
+    after = {r.run_seq: r.run_id for r in jobs.model_registry(spark, data_dir).collect()}
+    assert sorted(after) == list(range(1, before + 2)) and after[1] == first

@@ -59,14 +59,16 @@ def test_describe_interpolates_like_numpy(spark):
     assert got[None]["count"] == 1 and got[None]["std"] is None and got[None]["p75"] == 5.0
 
 
-def test_exact_percentiles_with_heavy_ties_and_narrow_band(spark):
-    # A third of the values share one number; the narrow band still finds exact order statistics.
-    vals = [0.0] * 400 + [float(i) for i in range(800)]
-    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(6)
-    got = stats.exact_percentiles(df.withColumn("g", F.lit(1)), ["g"], "x", [0.1, 0.5, 0.9], band=1e-4).first()
-    want = duckdb.sql("SELECT quantile_cont(x, [0.1, 0.5, 0.9]) FROM (SELECT unnest($v) AS x)",
-                      params={"v": vals}).fetchall()[0][0]
-    assert [got.p0, got.p1, got.p2] == pytest.approx(want)
+def test_exact_percentiles_of_a_huge_group_and_many_small_ones(spark):
+    # A third of the big group's values share one number; there are over ten thousand other groups.
+    rows = spark.range(90_000).select(
+        F.when(F.col("id") < 60_000, -1).otherwise(F.col("id") % 11_000).alias("g"),
+        F.when(F.col("id") < 20_000, 7.0).otherwise((F.xxhash64("id") % 100_000) / 4).alias("x"))
+    got = stats.exact_percentiles(rows, ["g"], "x", [0.1, 0.5, 0.999]).toPandas().sort_values("g")
+    given = rows.toPandas()
+    want = duckdb.sql("SELECT g, count(*) AS n, quantile_cont(x, [0.1, 0.5, 0.999]) AS p FROM given GROUP BY g ORDER BY g").df()
+    assert got["n"].tolist() == want["n"].tolist()
+    assert got[["p0", "p1", "p2"]].to_numpy().ravel().tolist() == pytest.approx([x for p in want["p"] for x in p])
 
 
 @pytest.mark.parametrize("sf", ("sf0.01", "odd"))

@@ -5,45 +5,35 @@ task that finishes the group, which fails for a group holding a third of a
 large table.  ``exact_percentiles`` gets the same numbers in bounded memory:
 
 1. a quantile sketch (``percentile_approx``) brackets each wanted order
-   statistic between two values L <= x <= U;
+   statistic between two values L <= x <= U, ten times wider than its error;
 2. one aggregate pass counts, exactly and with map-side combining, the rows
    below L;
 3. only rows inside [L, U] (a small band) are grouped by distinct value and
    ranked to find the exact order statistics.
 
-If a sketch bracket ever misses (it should not), the job reruns with the
-band widened to the whole range, so the answer never depends on the sketch.
+Groups too small for the sketch's steps to separate neighbours are their own band.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txscore.functions.columns import nan_to_null, round_half_even
 from txscore.operators.joins import join_null_safe
+from txscore.sources.state import written
 
 # Sketch accuracy: the band searched exactly is about 10/accuracy of a group's rows on each
 # side of a target.  Only the band's distinct values are ranked, and money carries two
 # decimals, so even a huge group's band holds few distinct values.
 SKETCH_ACCURACY = 10_000
-# Above this many groups the per-group targets are not collected or broadcast;
-# many groups are small on average, and Spark's own exact percentile serves them.
-MAX_TARGET_GROUPS = 10_000
-
-
-def _targets(p: float, n: int) -> tuple[float, int, int]:
-    h = p * (n - 1)
-    return h, math.floor(h), math.ceil(h)
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       probs: Sequence[float], *, accuracy: int = SKETCH_ACCURACY,
-                      band: float | None = None, extra: dict | None = None) -> DataFrame:
+                      extra: dict[str, Column] | None = None) -> DataFrame:
     """Per group: ``n`` (non-null values) and ``p0..p{m-1}``, the interpolated percentiles.
 
     The percentile at p is x_lo + (h - lo) * (x_hi - x_lo) with h = p*(n-1) over
@@ -52,101 +42,46 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     percentiles.  ``extra`` maps output names to aggregates of ``_v`` (the
     value) computed in the same first pass.
     """
-    spark = df.sparkSession
     g = list(group_cols)
-    m = len(probs)
     extra = extra or {}
-    delta = band if band is not None else 10.0 / accuracy
+    reach = 10.0 / accuracy
     values = df.select(*g, nan_to_null(F.col(value_col).cast("double")).alias("_v"))
-    vals = values.where(F.col("_v").isNotNull())
-
-    probes: list[float] = []
-    for p in probs:
-        probes += [max(0.0, p - delta), min(1.0, p + delta)]
-    extra_aggs = [agg.alias(name) for name, agg in extra.items()]
-    stats = values.groupBy(*g).agg(F.count("_v").alias("_n"),
-                                   F.percentile_approx("_v", probes, accuracy).alias("_q"), *extra_aggs)
-    collected = stats.limit(MAX_TARGET_GROUPS + 1).collect()
-    if len(collected) > MAX_TARGET_GROUPS:
-        return values.groupBy(*g).agg(F.count("_v").alias("n"),
-                                      *[F.percentile("_v", float(p)).alias(f"p{i}") for i, p in enumerate(probs)],
-                                      *extra_aggs)
-    group_fields = [f for f in stats.schema.fields if f.name in g]
-    extra_fields = [f for f in stats.schema.fields if f.name in extra]
-    tgt_rows = []
-    extra_values = {}
-    for r in collected:
-        extra_values[tuple(r[c] for c in g)] = tuple(r[name] for name in extra)
-        if int(r["_n"]) == 0:
-            tgt_rows.append(tuple(r[c] for c in g) + (0, [], [], [], [], []))
-            continue
-        n = int(r["_n"])
-        lows, highs, los, his, hs = [], [], [], [], []
-        for i, p in enumerate(probs):
-            h, lo, hi = _targets(p, n)
-            if delta >= 1.0:
-                lows.append(-math.inf)
-                highs.append(math.inf)
-            else:
-                lows.append(float(r["_q"][2 * i]))
-                highs.append(float(r["_q"][2 * i + 1]))
-            los.append(lo)
-            his.append(hi)
-            hs.append(h)
-        tgt_rows.append(tuple(r[c] for c in g) + (n, lows, highs, los, his, hs))
-    tgt_schema = T.StructType(group_fields + [
-        T.StructField("_n", T.LongType()),
-        T.StructField("_L", T.ArrayType(T.DoubleType())),
-        T.StructField("_U", T.ArrayType(T.DoubleType())),
-        T.StructField("_lo", T.ArrayType(T.LongType())),
-        T.StructField("_hi", T.ArrayType(T.LongType())),
-        T.StructField("_h", T.ArrayType(T.DoubleType())),
-    ])
-    targets = spark.createDataFrame([t for t in tgt_rows if t[len(g)] > 0], tgt_schema)
-    # One row per group: bounded by the number of groups, which callers keep small.
-    joined = join_null_safe(vals, F.broadcast(targets), g)
-
-    below = joined.groupBy(*g).agg(*[
-        F.count_if(F.col("_v") < F.col("_L")[i]).alias(f"_b{i}") for i in range(m)])
-    in_band = F.array(*[F.when((F.col("_v") >= F.col("_L")[i]) & (F.col("_v") <= F.col("_U")[i]), F.lit(i))
-                         for i in range(m)])
-    band_vals = (joined.select(*g, "_v", F.explode(in_band).alias("_i")).where(F.col("_i").isNotNull())
-                 .groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    below_long = below.select(*g, F.posexplode(F.array(*[F.col(f"_b{i}") for i in range(m)]))
-                              .alias("_i", "_below"))
-    ranked = (join_null_safe(join_null_safe(band_vals, below_long, [*g, "_i"]), F.broadcast(targets), g)
-              .withColumn("_start", F.col("_below") + F.coalesce(
-                  F.sum("_c").over(Window.partitionBy(*g, "_i").orderBy("_v")
-                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_end", F.col("_start") + F.col("_c")))
-    lo_r = F.element_at("_lo", F.col("_i") + 1)
-    hi_r = F.element_at("_hi", F.col("_i") + 1)
-    picked = ranked.groupBy(*g, "_i").agg(
-        F.max(F.when((F.col("_start") <= lo_r) & (lo_r < F.col("_end")), F.col("_v"))).alias("_xlo"),
-        F.max(F.when((F.col("_start") <= hi_r) & (hi_r < F.col("_end")), F.col("_v"))).alias("_xhi"),
-        F.first(F.element_at("_h", F.col("_i") + 1)).alias("_hh"),
-        F.first(lo_r).alias("_lor"))
-    value = F.col("_xlo") + (F.col("_hh") - F.col("_lor")) * (F.col("_xhi") - F.col("_xlo"))
-    result_rows = picked.select(*g, "_i", value.alias("_p"), F.col("_xlo").isNull().alias("_miss")).collect()
-
-    found = {}
-    for r in result_rows:
-        if r["_miss"]:
-            if delta >= 1.0:
-                raise RuntimeError("exact percentile band did not contain its target")
-            return exact_percentiles(df, group_cols, value_col, probs, accuracy=accuracy, band=1.0, extra=extra)
-        found[(tuple(r[c] for c in g), r["_i"])] = r["_p"]
-    out_rows = []
-    for t in tgt_rows:
-        key = t[: len(g)]
-        n = t[len(g)]
-        vals_out = [found.get((key, i)) for i in range(m)]
-        if n > 0 and any(x is None for x in vals_out):
-            return exact_percentiles(df, group_cols, value_col, probs, accuracy=accuracy, band=1.0, extra=extra)
-        out_rows.append(key + (n,) + tuple(vals_out) + extra_values[key])
-    out_schema = T.StructType(group_fields + [T.StructField("n", T.LongType())]
-                              + [T.StructField(f"p{i}", T.DoubleType()) for i in range(m)] + extra_fields)
-    return spark.createDataFrame(out_rows, out_schema)
+    probes = [min(1.0, max(0.0, p + d)) for p in probs for d in (-reach, reach)]
+    # Written, so that the planner knows its size: it is only broadcast when small.
+    stats = written(values.groupBy(*g).agg(
+        F.count("_v").alias("n"), F.percentile_approx("_v", probes, accuracy).alias("_q"),
+        *[agg.alias(name) for name, agg in extra.items()]), "group-statistics")
+
+    def bound(probe: int, otherwise: float) -> Column:
+        return F.when(F.col("n") > 4 / reach, F.get("_q", F.lit(probe))).otherwise(F.lit(otherwise))
+
+    targets = stats.where("n > 0").select(*g, F.array(*[
+        F.struct(bound(2 * i, float("-inf")).alias("low"), bound(2 * i + 1, float("inf")).alias("high"),
+                 (F.lit(float(p)) * (F.col("n") - 1)).alias("at")) for i, p in enumerate(probs)]).alias("_t"))
+    joined = join_null_safe(values.where(F.col("_v").isNotNull()), targets, g)
+    marks = join_null_safe(joined.groupBy(*g).agg(F.array(*[
+        F.count_if(F.col("_v") < F.col("_t")[i]["low"]) for i in range(len(probs))]).alias("_below")), targets, g)
+
+    inside = F.array(*[F.when(F.col("_v").between(F.col("_t")[i]["low"], F.col("_t")[i]["high"]), F.lit(i))
+                       for i in range(len(probs))])
+    band = (joined.select(*g, "_v", F.explode(F.array_compact(inside)).alias("_i"))
+            .groupBy(*g, "_i", "_v").agg(F.count("*").alias("_c")))
+    lower = Window.partitionBy(*g, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = join_null_safe(band, marks, g).select(
+        *g, "_i", "_v", "_c", F.get("_t", F.col("_i"))["at"].alias("_at"),
+        (F.get("_below", F.col("_i")) + F.coalesce(F.sum("_c").over(lower), F.lit(0))).alias("_start"))
+
+    def percentile(i: int) -> Column:
+        def value_at(rank: Column) -> Column:
+            held = (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
+            return F.max(F.when((F.col("_i") == i) & held, F.col("_v")))
+
+        at, low = F.max(F.when(F.col("_i") == i, F.col("_at"))), value_at(F.floor("_at"))
+        return low + (at - F.floor(at)) * (value_at(F.ceil("_at")) - low)
+
+    names = [f"p{i}" for i in range(len(probs))]
+    found = ranked.groupBy(*g).agg(*[percentile(i).alias(name) for i, name in enumerate(names)])
+    return join_null_safe(stats.drop("_q"), found, g, "left").select(*g, "n", *names, *extra)
 
 
 def describe(df: DataFrame, group_cols: Sequence[str], value_col: str, places: int = 2) -> DataFrame:

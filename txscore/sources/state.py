@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ def state_root(spark: SparkSession) -> str:
     """Shared folder for everything the jobs write.
 
     ``spark.txscore.stateDir`` names it explicitly; otherwise it lies under the
-    cluster's ``spark.checkpoint.dir``, else under the SQL warehouse.
+    cluster's ``spark.checkpoint.dir``, else under the SQL warehouse.  On a cluster,
+    a warehouse on a local disk is refused: executors elsewhere could not read it.
     """
     explicit = spark.conf.get(STATE_DIR_CONF, None)
     if explicit:
@@ -35,9 +37,23 @@ def state_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and urlparse(root).scheme in ("", "file"):
+            raise ValueError(f"{root} is local to one machine: set spark.checkpoint.dir or {STATE_DIR_CONF} "
+                             "to a folder that all executors share")
     return root.rstrip("/") + "/txscore"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet to a new folder under the shared state root and read it back.
+
+    This cuts the lineage, gives the planner true sizes, and survives lost executors.  The folder stays:
+    the frame returned reads from it whenever it is used.
+    """
+    path = f"{state_root(df.sparkSession)}/_intermediate/{new_id(name)}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``DataFrame.checkpoint`` and MLlib a checkpoint folder if the session has none."""
     sc = spark.sparkContext
