@@ -291,3 +291,15 @@ def test_pipeline_stages_take_odd_rows(spark, odd_documents, no_documents):
             docs = stage(spark, docs, os.devnull).cache()
             assert name == "packing" or docs.columns == columns
         assert docs.where("length <= 0").count() == 0
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    """Long texts that stand in several rows, also with equal or no ids, come out whole and once."""
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(8)
+    one, other, alone = (" ".join(f"word{rng.randrange(10_000)}" for _ in range(80)) for _ in range(3))
+    rows = [(5, one), (5, one), (None, one), (7, one), (None, other), (None, other), (9, alone)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, os.devnull)
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, os.devnull).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, other), (9, alone)], key=str)
