@@ -303,3 +303,9 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     docs = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, os.devnull)
     kept = corpus_pipeline.drop_repeated_passages(spark, docs, os.devnull).select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, other), (9, alone)], key=str)
+
+
+def test_pipeline_keeps_a_corpus_without_labels(spark, odd_documents):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, os.devnull).count() == docs.count()
