@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txscore.llm import packing, queries
 from txscore.llm.components import connected_components
 from txscore.llm.language import fit_text_model, identify_languages
-from txscore.llm.licenses import ANCHOR, scan_licenses, signature_rules
+from txscore.llm.licenses import scan_licenses, signature_rules
 from txscore.llm.mixing import mix_sources, poisson_cdf
 from txscore.llm.repeats import cut, remove_repeats
 from txscore.llm.simhash import near_duplicates
@@ -73,11 +73,29 @@ def test_contained_detections_are_suppressed(spark):
     assert found == {0: ["lgpl-2.1"], 1: ["cc-by-4"], 2: []}
 
 
-def test_every_rule_is_reachable():
-    """Each rule's own wording, with its options left out, passes the gates before it."""
+def wording_of(pattern, rng):
+    """A text that a rule's wording matches, with random options and alternatives."""
+    text = re.sub(r"([^()\]])\?", lambda m: rng.choice([m[1], ""]), pattern)
+    text = re.sub(r"\[(\w+)\]", lambda m: rng.choice(m[1]), text)
+    while "(" in text:
+        text = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: rng.choice(m[1].split("|") + [""] * len(m[2])), text)
+    return text
+
+
+def test_every_wording_is_found(spark):
+    rng = random.Random(7)
     assert len(signature_rules()) > 300
-    for rule in signature_rules():
-        assert re.search(ANCHOR, " " + rule.wording.replace("licen[cs]e", "license").replace("(?:", "")), rule
+    texts = sorted({wording_of(rule.wording, rng) for rule in signature_rules() for _ in range(6)})
+    for row in scan_licenses(documents(spark, texts), {}).collect():
+        assert (0, row.n_words - 1) in {(d.first, d.last) for d in row.detections}, texts[row.doc_id]
+
+
+def test_short_names_with_versions_are_found(spark):
+    expected = {"GPLv3": "gpl-3", "LGPLv2.1+": "lgpl-2.1", "the AGPLv3.": "agpl-3", "Expat license": "mit",
+                "Apache-2.0": "apache-2", "MPL-2.0": "mpl-2", "BSD-3-Clause": "bsd-3-clause", "CC-BY-SA-4.0": "cc-by-sa-4",
+                "the apache2 server, python 2.0": None}
+    found = {r.doc_id: [d.label for d in r.detections] for r in scan_licenses(documents(spark, list(expected)), {}).collect()}
+    assert [found[i] for i in range(len(expected))] == [[label] if label else [] for label in expected.values()]
 
 
 # Repeated strings

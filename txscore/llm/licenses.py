@@ -10,6 +10,7 @@ and not four.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -19,20 +20,30 @@ from pyspark.sql import functions as F
 
 # Characters between words: ASCII other than letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Between a name and its version: "GPLv3", "GPL-3", "GPL v. 3" and "GPL, version 3" are all in use.
+BEFORE_VERSION = "(?: version| ver| v)? ?v?"
+# Keywords of names that show a license by their version alone, without the word.  Names of software are none of
+# them, but for Apache: its full versions mostly mean the license, while "apache2" is the server.
+BARE = ("gpl", "lgpl", "agpl", "apache", "mpl", "epl", "eupl", "cddl", "cpl", "artistic", "bsl", "ofl", "odbl", "afl",
+        "osl", "ecl", "zpl", "lppl", "gfdl")
 # Every rule and phrase holds one of these, so texts without any need no further look.
-ANCHOR = r"(?i)licen[cs]|gpl| cc by| cc0|creative commons|public domain|all rights reserved"
+ANCHOR = (r"(?i)licen[cs]|gpl| cc by| cc0|creative commons|public domain|all rights reserved| bsd \d clause| clause bsd"
+          rf"| (?:{'|'.join(BARE)})(?: software)?{BEFORE_VERSION}\d")
 
 # License families: label, keyword, wording of the name over single-spaced lower-case words, known versions.
 FAMILIES = (
-    ("mit", "mit", "(?:mit|expat)", ()),
+    ("mit", "mit", "mit", ()),
+    ("mit", "expat", "expat", ()),
     ("apache", "apache", "apache(?: software)?", ("1 0", "1 1", "2 0", "2")),
     ("gpl", "gpl", "(?:gnu )?gpl", ("1", "2", "3", "1 0", "2 0", "3 0")),
     ("gpl", "gnu", "gnu general public", ("1", "2", "3", "1 0", "2 0", "3 0")),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", ("2", "2 1", "3", "2 0", "3 0")),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public", ("2", "2 1", "3", "2 0", "3 0")),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public", ("2", "2 1", "3", "2 0", "3 0")),
+    ("lgpl", "library", "(?:gnu )?library general public", ("2", "2 1", "3", "2 0", "3 0")),
     ("agpl", "agpl", "(?:gnu )?agpl", ("1", "3", "3 0")),
     ("agpl", "affero", "(?:gnu )?affero general public", ("1", "3", "3 0")),
     ("gfdl", "documentation", "(?:gnu )?free documentation", ("1 1", "1 2", "1 3")),
+    ("gfdl", "gfdl", "gfdl", ("1 1", "1 2", "1 3")),
     ("bsd", "bsd", "(?:new |modified |simplified |original )?bsd(?: style)?", ()),
     ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd)", ()),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|three clause bsd)", ()),
@@ -46,17 +57,26 @@ FAMILIES = (
     ("cddl", "cddl", "cddl", ("1 0", "1 1")),
     ("cddl", "distribution", "common development and distribution", ("1 0", "1 1")),
     ("cpl", "common", "common public", ("1 0",)),
+    ("cpl", "cpl", "cpl", ("1 0",)),
     ("artistic", "artistic", "(?:perl )?artistic", ("1 0", "2 0")),
     ("boost", "boost", "boost(?: software)?", ("1 0",)),
+    ("boost", "bsl", "bsl", ("1 0",)),
     ("ofl", "font", "(?:sil )?open font", ("1 0", "1 1")),
+    ("ofl", "ofl", "ofl", ("1 0", "1 1")),
     ("odbl", "database", "open (?:data commons open )?database", ("1 0",)),
+    ("odbl", "odbl", "odbl", ("1 0",)),
     ("afl", "academic", "academic free", ("1 2", "2 0", "2 1", "3 0")),
+    ("afl", "afl", "afl", ("1 2", "2 0", "2 1", "3 0")),
     ("osl", "open", "open software", ("1 0", "2 0", "2 1", "3 0")),
+    ("osl", "osl", "osl", ("1 0", "2 0", "2 1", "3 0")),
     ("ecl", "educational", "educational community", ("1 0", "2 0")),
+    ("ecl", "ecl", "ecl", ("1 0", "2 0")),
     ("python", "python", "python(?: software foundation)?", ("2", "2 0")),
     ("php", "php", "php", ("3 0", "3 01")),
     ("zpl", "zope", "zope public", ("1 1", "2 0", "2 1")),
+    ("zpl", "zpl", "zpl", ("1 1", "2 0", "2 1")),
     ("lppl", "latex", "latex project public", ("1 0", "1 2", "1 3")),
+    ("lppl", "lppl", "lppl", ("1 0", "1 2", "1 3")),
     ("ms-pl", "microsoft", "microsoft public", ()),
     ("ms-rl", "microsoft", "microsoft reciprocal", ()),
     ("isc", "isc", "isc", ()),
@@ -78,7 +98,10 @@ CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 
 @dataclass(frozen=True)
 class SignatureRule:
-    """A wording that shows a license; ``priority`` 1 to 4 also orders how sure it is."""
+    """A wording that shows a license; ``priority`` 1 to 4 also orders how sure it is.
+
+    Every text of the wording has a word that begins with ``keyword``.
+    """
 
     label: str
     keyword: str
@@ -96,25 +119,25 @@ def signature_rules() -> list[SignatureRule]:
             "(?: the)?(?: terms of)?(?: the)? "
     rules = []
     for label, keyword, name, versions in FAMILIES:
-        own = "" if keyword.endswith("gpl") else " licen[cs]e"
+        own = "" if keyword.endswith("gpl") or "clause" in name else " licen[cs]e"
         rules += [SignatureRule(label, keyword, f"{name}{own}", 1),
                   SignatureRule(label, keyword, f"{grant}{name} licen[cs]e", 2),
                   SignatureRule(label, keyword, f"spdx license identifier {name}", 2)]
         for version in versions:
             exact = f"{label}-{_version(version)}"
-            for title in (f"{name} licen[cs]e(?: version)? v?{version}", f"{name}(?: version)? v?{version} licen[cs]e"):
+            for title in (f"{name} licen[cs]e{BEFORE_VERSION}{version}", f"{name}{BEFORE_VERSION}{version} licen[cs]e"):
                 rules += [SignatureRule(exact, keyword, title, 3), SignatureRule(exact, keyword, grant + title, 4)]
             rules.append(SignatureRule(exact, keyword, f"spdx license identifier {name} {version}", 4))
-            if not own:
-                rules.append(SignatureRule(exact, keyword, f"{name} v?{version}", 3))
+            if keyword in BARE and (keyword != "apache" or " " in version):
+                rules.append(SignatureRule(exact, keyword, f"{name}{BEFORE_VERSION}{version}", 3))
     for element, spelled in CC_ELEMENTS.items():
         short = f"cc by{element.replace('-', ' ')}"
         rules += [SignatureRule(f"cc-by{element}", "cc", short, 2),
                   SignatureRule(f"cc-by{element}", "commons", f"creative commons attribution{spelled}", 2)]
         for version in CC_VERSIONS:
-            rules += [SignatureRule(f"cc-by{element}-{_version(version)}", "cc", f"{short} {version}", 3),
+            rules += [SignatureRule(f"cc-by{element}-{_version(version)}", "cc", f"{short}{BEFORE_VERSION}{version}", 3),
                       SignatureRule(f"cc-by{element}-{_version(version)}", "commons",
-                                    f"creative commons attribution{spelled} {version}", 3)]
+                                    f"creative commons attribution{spelled}{BEFORE_VERSION}{version}", 3)]
     return rules + [
         SignatureRule("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", 3),
         SignatureRule("public-domain", "domain", "(?:in|into|to) the public domain", 2),
@@ -166,10 +189,11 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], rules: list[Signa
     text = F.col("__text")
     keywords = F.lit(sorted({r.keyword for r in rules})).cast("array<string>")
     present = anchored.withColumn(
-        "__present", F.filter(keywords, lambda k: F.contains(text, F.concat(F.lit(" "), k, F.lit(" ")))))
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.priority).alias("priority"), F.lit(_pattern(r.wording)).alias("pattern"))
-                      for r in rules])
+        "__present", F.filter(keywords, lambda k: F.contains(text, F.concat(F.lit(" "), k))))
+    # One constant: as an expression per field, hundreds of rules take the planner half a minute.
+    table = F.from_json(F.lit(json.dumps([{"label": r.label, "keyword": r.keyword, "priority": r.priority,
+                                           "pattern": _pattern(r.wording)} for r in rules])),
+                        "array<struct<label: string, keyword: string, priority: int, pattern: string>>")
     fixed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(_pattern(phrase)).alias("pattern"))
                       for phrase, label in phrases.items()]).cast("array<struct<label: string, pattern: string>>")
 
