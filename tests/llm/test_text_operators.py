@@ -299,6 +299,14 @@ def test_language_odd_rows(odd_documents, no_documents):
         assert found.count() == docs.count() and found.where("confidence < 0 OR confidence > 1").count() == 0
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, f"aa aab {i}", "aa") for i in range(3000)] + [(i, "zz zzy zyz", "zz") for i in (3001, 3002)]
+    model = fit_text_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=20)
+    assert model.languages == ["aa", "zz"]
+    likely = model.likelihoods("zzy zyz")
+    assert likely[1] > likely[0]
+
+
 # The pipeline
 
 def test_pipeline_stages_take_odd_rows(spark, odd_documents, no_documents):

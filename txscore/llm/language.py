@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +58,21 @@ class TextModel:
         return (total - total.max()).tolist()
 
 
-def fit_text_model(labelled: DataFrame, *, most: int = 20_000, text_col: str = "text", lang_col: str = "lang",
+def fit_text_model(labelled: DataFrame, *, most: int = 5_000, text_col: str = "text", lang_col: str = "lang",
                    id_col: str = "doc_id", seed: int = 3) -> TextModel:
-    """Trigram model from at most about ``most`` labelled texts, drawn by hash.
+    """Trigram model from at most about ``most`` labelled texts of each language, drawn by hash.
 
-    Rows without a language are ignored.  There is one column per language of the sample.
+    Rows without a language are ignored.  Every language whose texts hold letters gets a column, however rare it is.
     """
-    named = labelled.where(F.col(lang_col).isNotNull())
-    share = min(1.0, most / max(1, named.count()))
-    drawn = named.where(F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 20)) < share * (1 << 20))
+    order = F.pmod(F.xxhash64(F.lit(seed), id_col, F.xxhash64(text_col)), F.lit(1 << 40))
+    named = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"),
+                                                               F.col(text_col).alias("text"), order.alias("order"))
+    sizes = named.groupBy("lang").agg(F.count("*").alias("n"), F.min("order").alias("first")).collect()
+    if not sizes:
+        return TextModel([], np.empty((BINS, 0), np.float32))
+    # The first text of a language is always drawn.
+    last = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, max(r.first, (most << 40) // r.n))])
+    drawn = named.where(F.col("order") <= F.element_at(last, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins: dict[str, np.ndarray] = {}
@@ -78,13 +85,13 @@ def fit_text_model(labelled: DataFrame, *, most: int = 20_000, text_col: str = "
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(used), pa.string()),
                                               "bin": pa.array(used, pa.int32()), "n": pa.array(own[used])})
 
-    counts = (drawn.select(F.col(lang_col).cast("string").alias("lang"), text_col)
+    counts = (drawn.select("lang", "text")
               .mapInArrow(count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
               .toArrow())
-    found = counts["lang"].to_pylist()
-    languages = sorted(set(found))
+    languages = sorted(counts["lang"].unique().to_pylist())
+    column = pc.index_in(counts["lang"], pa.array(languages, counts["lang"].type)).to_numpy()
     weights = np.full((BINS, len(languages)), 0.5)
-    weights[counts["bin"].to_numpy(), [languages.index(x) for x in found]] += counts["n"].to_numpy()
+    weights[counts["bin"].to_numpy(), column] += counts["n"].to_numpy()
     return TextModel(languages, np.log(weights / weights.sum(0)).astype(np.float32))
 
 
