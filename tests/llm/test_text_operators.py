@@ -199,7 +199,8 @@ def test_components_of_paths_and_stars(spark):
 def test_long_white_space_is_encoded_like_any_other():
     from tokenizers import Tokenizer
     tokenizer, bpe = Tokenizer.from_file(queries.tokenizer_path()), packing.load_tokenizer(queries.tokenizer_path())
-    for text in ("a" + " " * 60_000 + "b", "\n" * 50_001 + "it's", " \n" * 40_000 + "\u3000y", " " * 50_000, ""):
+    for text in ("a" + " " * 60_000 + "b", "\n" * 50_001 + "it's", " \n" * 40_000 + "\u3000y", " " * 50_000, "",
+                 "end  <|endoftext|>\n it", "a" + " " * 60_000 + "<|endoftext|><|endoftext|>"):
         assert packing.encode_text(bpe, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert len(packing.encode_text(bpe, "a" + " " * 1_500_000 + "b")) > 2     # more than the word splitter can hold
 
@@ -207,7 +208,6 @@ def test_long_white_space_is_encoded_like_any_other():
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     texts = ["Hello  world,\n\n it's 2024!  ", "", None, "<|endoftext|> ñandú 漢字\u00a0x", "don't we'll I'M", "a" * 3000,
              *[" ".join(f"tok{i * j % 71}" for j in range(400)) for i in range(12)]]
     docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3))

@@ -48,22 +48,33 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("\xa1"), ord("\xac") + 1), *range(ord("\xae"), 256)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {token["content"] for token in spec["added_tokens"]}
+    if any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode_text(bpe: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text.
 
-    Of white space before a word, all but the last character is a piece of its own, so long runs are cut there.
+    Added tokens are found first, and what stands between them is encoded by itself.  Of white space before a
+    word, all but the last character is a piece of its own, so long runs are cut there.
     """
-    parts, at = [], 0
-    for run in LONG_SPACE.finditer(text):
-        if run.end() < len(text):
-            parts += [text[at:run.start()], text[run.start():run.end() - 1]]
-            at = run.end() - 1
-    return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in (*parts, text[at:])])
+    added = "|".join(map(re.escape, sorted(bpe.special_tokens_set, key=len, reverse=True)))
+    ids = []
+    for i, between in enumerate(re.split(f"({added})", text) if added else [text]):
+        if i % 2:
+            ids.append(np.array([bpe.encode_single_token(between)], np.uint32))
+            continue
+        at = 0
+        for run in LONG_SPACE.finditer(between):
+            if run.end() < len(between):
+                ids += [bpe.encode_to_numpy(part, disallowed_special=())
+                        for part in (between[at:run.start()], between[run.start():run.end() - 1])]
+                at = run.end() - 1
+        ids.append(bpe.encode_to_numpy(between[at:], disallowed_special=()))
+    return np.concatenate(ids)
 
 
 def fill_sequences(queues: dict[int, list[tuple[int, int]]], credit: dict[int, float], shares: dict[int, float],
