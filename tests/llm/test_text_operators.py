@@ -242,6 +242,28 @@ def test_packing_odd_rows(odd_documents, no_documents):
     assert packing.pack(no_documents, queries.tokenizer_path()).count() == 0
 
 
+def test_many_small_sources_are_spread_evenly(spark):
+    """In a table stored by source, about half of every source's tokens stand in the first half of the sequences."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * j % 71}" for j in range(150)), f"s{i // 8:03}") for i in range(1200)],
+                                 "doc_id long, text string, source string")
+    rows = packing.pack(docs, queries.tokenizer_path(), length=1024).collect()
+    middle, early, every = np.median([r.sequence_id for r in rows]), Counter(), Counter()
+    for r in rows:
+        every[r.doc_id // 8] += r.length
+        early[r.doc_id // 8] += r.length * (r.sequence_id < middle)
+    assert len(every) == 150 and all(0.4 < early[s] / every[s] < 0.6 for s in every)
+
+
+def test_turns_cover_every_document_once():
+    rng = np.random.default_rng(3)
+    sources, sizes = rng.integers(0, 40, 300), rng.integers(1, 400, 300)
+    placed = [0] * 300
+    for doc, start, n in zip(*packing.take_turns(sources, sizes)):
+        assert start == placed[doc] and 0 < n <= packing.LEAST_PIECE
+        placed[doc] += n
+    assert placed == sizes.tolist()
+
+
 # Toxicity
 
 def test_segments_are_the_maximal_ones():

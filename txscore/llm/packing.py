@@ -4,7 +4,8 @@ Documents are tokenized once and dealt at random into lanes, one per task.  In a
 lane every source is a queue and sequences are filled by deficit round-robin:
 each sequence credits every queue with its target share of tokens, queues are
 served up to their credit, and what a queue got too little or too much carries
-over to the next sequence.  Lanes start with the credit that the lanes before
+over to the next sequence.  The smallest sources share a queue in which each is
+spread evenly, as their shares only suffice for a piece every few sequences.  Lanes start with the credit that the lanes before
 them leave, so the mixture also holds across tasks.
 """
 
@@ -29,7 +30,7 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 # Runs of white space (as SPLIT's \s means it) that are encoded on their own, as SPLIT would exhaust its stack on them.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 LANE_TOKENS = 4_000_000
-# The largest sources have queues of their own; all others share one.
+# The largest sources have queues of their own; all others take turns in a shared one.
 MOST_QUEUES = 32
 # A queue is served once it may place this many tokens, so small sources don't crumble into single tokens.
 LEAST_PIECE = 64
@@ -77,6 +78,30 @@ def encode_text(bpe: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate(ids)
 
 
+def take_turns(sources: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces (document, start, length) of a queue's documents, in an order that spreads every source evenly.
+
+    ``sources`` holds a number per document.  Each source's documents, laid end to end, are cut every
+    ``LEAST_PIECE`` tokens, and the cuts of all sources are merged by how far along their source they are.
+    """
+    docs = np.argsort(sources, kind="stable")
+    source, size = sources[docs], sizes[docs]
+    first = np.flatnonzero(np.append(True, source[1:] != source[:-1]))
+    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(docs))))
+    before = np.cumsum(size) - size
+    before -= before[first][owner]                   # tokens of the source before each document
+    turns = -(-np.add.reduceat(size, first) // LEAST_PIECE)
+    count = (before + size - 1) // LEAST_PIECE - before // LEAST_PIECE + 1
+    at = np.repeat(np.arange(len(docs)), count)
+    turn = before[at] // LEAST_PIECE + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+    start = np.maximum(before[at], turn * LEAST_PIECE)
+    end = np.minimum(before[at] + size[at], (turn + 1) * LEAST_PIECE)
+    # Sources start at different points of their first turn, so those with few turns don't all meet.
+    phase = np.random.default_rng(len(docs)).random(len(first))
+    order = np.lexsort((owner[at], (turn + phase[owner[at]]) / turns[owner[at]]))
+    return docs[at][order], (start - before[at])[order], (end - start)[order]
+
+
 def fill_sequences(queues: dict[int, list[tuple[int, int]]], credit: dict[int, float], shares: dict[int, float],
                    length: int) -> list[tuple[int, int, int, int, int]]:
     """Deficit round-robin over one lane: pieces (document, start, length, sequence, offset).
@@ -163,19 +188,33 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 1
         size = np.dtype(width).itemsize
         rows = rows.sort_by("row")
         ids = [np.frombuffer(b.as_buffer(), width) for b in rows["ids"]]
+        tokens_of, queue_of = np.array([len(x) for x in ids], np.int64), rows["queue"].to_numpy()
+        own, shared = np.flatnonzero(queue_of), np.flatnonzero(queue_of == 0)
+        part_of, part_start, part_size = own, np.zeros(len(own), np.int64), tokens_of[own]
+        if len(shared):
+            names = rows["source"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            doc, start, n = take_turns(names[shared], tokens_of[shared])
+            part_of, part_start, part_size = (np.concatenate(x) for x in (
+                (part_of, shared[doc]), (part_start, start), (part_size, n)))
         queues: dict[int, list[tuple[int, int]]] = {}
-        for at, q in enumerate(rows["queue"].to_pylist()):
-            queues.setdefault(q, []).append((at, len(ids[at])))
+        for at, (q, n) in enumerate(zip(queue_of[part_of].tolist(), part_size.tolist(), strict=True)):
+            queues.setdefault(q, []).append((at, n))
         had = np.array(credits["had"][0].as_py(), float) / size
         credit = {q: shares[q] * had.sum() - n for q, n in zip(sizes, had, strict=True)}
-        doc, start, n, sequence, offset = np.array(fill_sequences(queues, credit, shares, length), np.int64).T
+        part, start, n, sequence, offset = np.array(fill_sequences(queues, credit, shares, length), np.int64).T
+        doc, start = part_of[part], part_start[part] + start
+        # Parts of a document that follow each other in a sequence are one piece.
+        first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (sequence[1:] != sequence[:-1])
+                                         | (start[1:] != start[:-1] + n[:-1])))
+        n = np.add.reduceat(n, first)
+        doc, start, sequence, offset = doc[first], start[first], sequence[first], offset[first]
         crc = [zlib.crc32(ids[d][a:a + k].astype("<u4")) for d, a, k in zip(doc, start, n, strict=True)]
         return pa.table({
             "doc": rows["doc"].take(pa.array(doc)), "start": start, "length": n, "ids_crc32": pa.array(crc, pa.int64()),
-            "doc_tokens": np.array([len(x) for x in ids], np.int64)[doc],
+            "doc_tokens": tokens_of[doc],
             "sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset})
 
-    packed = (tokens.select(lane, queue, "row", "doc", "ids").repartition(lanes, "lane").groupBy("lane")
+    packed = (tokens.select(lane, queue, F.when(queue == 0, F.col("source")).alias("source"), "row", "doc", "ids").repartition(lanes, "lane").groupBy("lane")
               .cogroup(carried.repartition(lanes, "lane").groupBy("lane"))
               .applyInArrow(pack_lane, f"doc {id_type.simpleString()}, start long, length long, ids_crc32 long, "
                                        "doc_tokens long, sequence_id long, offset long"))
