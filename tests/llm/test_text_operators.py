@@ -296,6 +296,19 @@ def test_toxicity_odd_rows(spark, odd_documents, no_documents):
         assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
 
 
+@pytest.mark.parametrize("bad, good, letters, space", [
+    ("grapple", "grapes", ["some", "other", "word", "here", "stand", "again", "never", "quite", "often", "below"], " "),
+    ("撕咬", "安静", list("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往"), "")])
+def test_toxic_words_count_whole_and_anywhere(spark, bad, good, letters, space):
+    """Made-up documents: a toxic word that begins like a clean one, and one deep in text without spaces."""
+    rng = random.Random(9)
+    texts = [space.join(rng.choices(letters, k=30) + [(good, bad)[i % 2]] * 3 + rng.choices(letters, k=5)) for i in range(600)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, F.col("doc_id") < 500)).where("doc_id >= 500").collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
 # Languages
 
 def test_languages_of_documents_and_pages(spark, data_root):

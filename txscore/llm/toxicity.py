@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segments.
 
-Words are reduced to stems and each stem gets the log-odds of toxic against clean
-documents, shrunk by a Dirichlet prior.  A passage is a maximal segment of the
+Each word gets the log-odds of toxic against clean documents, shrunk by a Dirichlet
+prior; a word too rare for that takes those of its stem.  Text written without
+spaces is read as overlapping pairs of characters.  A passage is a maximal segment of the
 word sequence: one whose total cannot grow by moving either end.  All of them are
 found in one linear scan.  How high a total clean text of a given length reaches
 by chance follows an extreme-value distribution, fitted on clean documents; what
@@ -11,21 +12,26 @@ a document's passages exceed it by decides its score.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+# Characters of scripts that put no spaces between words, and runs of either these or other letters.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\u30fc]"
+RUN = regex.compile(rf"(?V1){UNSPACED}+|[[\p{{L}}\p{{M}}]--{UNSPACED}]+")
+WITHOUT_SPACES = regex.compile(UNSPACED)
+# Longer runs of letters are no single words in any script.
+LONGEST_WORD = 40
 STEM_LETTERS = 4
 # Documents that the prior weighs as much as, and the cost of every word, which ends a passage.
 PRIOR_DOCUMENTS, WORD_COST = 3, 1.0
-# Stems of fewer labelled documents score like unknown words.
+# Words and stems of fewer labelled documents are unknown.
 LEAST_DOCUMENTS = 3
 # The share of clean documents whose best passages make up the tail, and minus the logarithm of how many
 # passages as good a clean document may hold by chance for one to be significant (one in twenty).
@@ -36,8 +42,19 @@ def log_odds(p: float) -> float:
     return math.log(p / (1 - p))
 
 
-def stems(text: str | None) -> list[str]:
-    return [w[:STEM_LETTERS] for w in WORD.findall((text or "").lower())]
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case; of runs without spaces, all pairs of neighbours, marked by "_"."""
+    words = []
+    for run in RUN.findall((text or "").lower()):
+        if len(run) <= LONGEST_WORD and (run.isascii() or not WITHOUT_SPACES.match(run)):
+            words.append(run)
+        else:
+            words += [f"_{run[i:i + 2]}" for i in range(max(1, len(run) - 1))]
+    return words
+
+
+def stem(word: str) -> str:
+    return word[:STEM_LETTERS] + "*"
 
 
 def segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -66,7 +83,7 @@ def segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Stem scores, the extreme-value law of clean text (``decay``, ``scale``), and the final calibration."""
+    """Scores of words and stems, the extreme-value law of clean text (``decay``, ``scale``), and the final calibration."""
 
     scores: dict[str, float]
     decay: float = 1.0
@@ -76,9 +93,8 @@ class ToxicityModel:
 
     def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and the maximal segments."""
-        words = stems(text)
-        unknown = -WORD_COST
-        return len(words), segments([self.scores.get(w, unknown) for w in words])
+        words, scores = words_of(text), self.scores
+        return len(words), segments([scores[w] if w in scores else scores.get(stem(w), -WORD_COST) for w in words])
 
     def excess(self, n_words: int, total: float) -> float:
         """Minus the logarithm of how many passages of this total a clean text of this length has by chance."""
@@ -93,24 +109,25 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(500.0, max(-500.0, self.intercept + self.slope * evidence))))
 
 
-def count_stems(labelled: DataFrame) -> tuple[dict[str, tuple[int, int]], int, int]:
-    """Toxic and all documents per stem, and in total, of rows (text, toxic)."""
+def count_words(labelled: DataFrame) -> tuple[dict[str, tuple[int, int]], int, int]:
+    """Toxic and all documents per word and per stem, and in total, of rows (text, toxic)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, every = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1)):
-                found = {"", *stems(text.as_py())}       # the empty stem counts documents
+                found = set(words_of(text.as_py()))
+                found |= {"", *map(stem, found)}         # the empty word counts documents
                 every.update(found)
                 if label.as_py():
                     toxic.update(found)
-        yield pa.RecordBatch.from_pydict({"stem": pa.array(list(every), pa.string()),
-                                          "toxic": pa.array([toxic[s] for s in every], pa.int64()),
+        yield pa.RecordBatch.from_pydict({"word": pa.array(list(every), pa.string()),
+                                          "toxic": pa.array([toxic[w] for w in every], pa.int64()),
                                           "docs": pa.array(list(every.values()), pa.int64())})
 
-    rows = (labelled.select("text", "toxic").mapInArrow(count, "stem string, toxic long, docs long").groupBy("stem")
+    rows = (labelled.select("text", "toxic").mapInArrow(count, "word string, toxic long, docs long").groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-            .where((F.col("docs") >= LEAST_DOCUMENTS) | (F.col("stem") == "")).collect())
-    counts = {r.stem: (r.toxic, r.docs) for r in rows}
+            .where((F.col("docs") >= LEAST_DOCUMENTS) | (F.col("word") == "")).collect())
+    counts = {r.word: (r.toxic, r.docs) for r in rows}
     toxic, docs = counts.pop("", (0, 0))
     return counts, toxic, docs
 
@@ -152,7 +169,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, most: in
                  text_col: str = "text", seed: int = 5) -> ToxicityModel:
     """Fit on at most ``most`` labelled documents that ``usable`` allows, drawn by hash.
 
-    Nine tenths of the sample score the stems, the rest calibrate.  Rows without a label are ignored.
+    Nine tenths of the sample score the words, the rest calibrate.  Rows without a label are ignored.
     Without any labelled document, no word counts as toxic.
     """
     order = F.xxhash64(F.lit(seed), F.col(id_col))
@@ -161,10 +178,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, most: in
     labelled = docs.select(F.col(id_col), F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
     calibrates = F.pmod("order", F.lit(10)) == 0
 
-    counts, toxic, total = count_stems(labelled.where(~calibrates))
+    counts, toxic, total = count_words(labelled.where(~calibrates))
     rate = (toxic + 1) / (total + 10)
-    model = ToxicityModel({s: log_odds((t + PRIOR_DOCUMENTS * rate) / (n + PRIOR_DOCUMENTS)) - log_odds(rate) - WORD_COST
-                           for s, (t, n) in counts.items()})
+    model = ToxicityModel({w: log_odds((t + PRIOR_DOCUMENTS * rate) / (n + PRIOR_DOCUMENTS)) - log_odds(rate) - WORD_COST
+                           for w, (t, n) in counts.items()})
 
     @F.arrow_udf("struct<n: long, totals: array<double>>")
     def totals(texts: pa.Array) -> pa.Array:
@@ -186,7 +203,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_
     """Toxicity of whole texts: ``id_col``, score (0 to 1) and passages.
 
     ``passages`` holds first and last word (from 0) and total of every significant passage, those a clean
-    text of the same length would hardly hold by chance.  Null and empty texts hold none and score low.
+    text of the same length would hardly hold by chance.  In text written without spaces, every pair of neighbouring
+    characters counts as a word.  Null and empty texts hold none and score low.
     Repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)   # its size follows the bounded sample it was fitted on
