@@ -17,6 +17,7 @@ from txscore.llm.language import fit_text_model, identify_languages
 from txscore.llm.licenses import scan_licenses
 from txscore.llm.mixing import mix_sources
 from txscore.llm.packing import pack
+from txscore.llm.quality import score_quality
 from txscore.llm.repeats import remove_repeats
 from txscore.llm.simhash import near_duplicates
 from txscore.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,6 +104,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labelled documents outside the held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "statistics")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     found = near_duplicates(read(spark, data_dir, "documents"), shingle=3, radius=3)
