@@ -47,14 +47,14 @@ class WaveletTree:
 
     def below(self, first: np.ndarray, end: np.ndarray, bound: np.ndarray) -> np.ndarray:
         """How many values in [first, end) are smaller than ``bound``."""
-        found = np.zeros(len(first), np.int64)
+        every, found = end - first, np.zeros(len(first), np.int64)
         for level, before in enumerate(self.zeros):
             one = (bound >> (self.bits - 1 - level) & 1).astype(bool)
             low, high = before[first], before[end]
             found += np.where(one, high - low, 0)
             first = np.where(one, before[-1] + first - low, low)
             end = np.where(one, before[-1] + end - high, high)
-        return np.where(bound >> self.bits > 0, found + end - first, found)
+        return np.where(bound >> self.bits > 0, every, found)
 
     def nth(self, first: np.ndarray, end: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The ``n``-th smallest value in [first, end), from 0; there must be one."""
