@@ -1,9 +1,12 @@
 """The training jobs end to end on the largest dataset, with few boosting rounds to keep it quick."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from txscore.operators import evaluation as ev
+from txscore.operators import model as mdl
 from txscore.plans import preparation, scoring, training
 
 ROUNDS = 4
@@ -84,3 +87,20 @@ def test_search_summaries_recompute_the_stored_search(spark, trained):
         a = audit[(r.run_id, r.candidate)]
         assert a.mean_f1 == pytest.approx(r.mean_f1)
         assert a.rank_f1 == r.rank_f1
+
+
+def test_settings_of_a_training_run(spark, data_root):
+    """Two features, one grid point and another holdout: the model is trained, saved and used that way."""
+    data_dir = f"{data_root}/sf0.01"
+    settings = {"features": ("amount", "oldBalanceOrig"), "grid": ((1, 9.0),), "sample_share": 0.5}
+    shares = {"test_share": 0.5, "stream_share": 0.5}
+    metrics = {r.metric: r.value for r in training.initial_training(spark, data_dir, 2, **settings, **shares).collect()}
+    rows = preparation.prepared_rows(spark, data_dir).count()
+    assert metrics["Train size"] == pytest.approx(rows / 4, abs=1)
+    model_id, path = training.current_model_entry(spark, data_dir)
+    assert training.model_settings(spark, path) == training.TrainingSettings(**settings, n_rounds=2)
+    assert mdl.feature_names(training.load_model(path)) == ["amount", "oldBalanceOrig"]
+    assert preparation.load_split(spark, data_dir, "test").count() == math.ceil(0.3 * rows)
+    assert scoring.score_requests(spark, data_dir).count() == scoring.validate_requests(spark, data_dir).where("valid").count()
+    again = training.grid_search(spark, data_dir, 2, features=("type",), grid=((1, 1.0), (2, 1.0)))
+    assert [(r.candidate, r.max_depth) for r in again.collect()] == [(0, 1), (1, 2)]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from txscore.operators import prepare
-from txscore.plans import trials
+from txscore.plans import trials, training
+from txscore.plans.training import TrainingSettings
 from txscore.sources import tables
 
 ROUNDS = 8
@@ -54,3 +55,27 @@ def test_tuning_audit_covers_the_sample_once_per_candidate(spark, cases):
     sizes = audit.groupBy("candidate").agg(F.sum("rows").alias("n"), F.sum("frauds").alias("f"), F.count("*").alias("folds"))
     assert {tuple(r)[1:] for r in sizes.collect()} == {(math.floor(0.2 * len(rows)), round(0.2 * rows.isFraud.sum()), 3)}
     assert audit.select("run_id").distinct().count() == 1
+
+
+def test_experiments_differ_in_settings_and_share_the_holdout(spark, cases):
+    data_dir, rows = cases
+    tiny = TrainingSettings(("amount", "oldBalanceOrig"), ((1, 1.0),), n_rounds=2)
+    found = {r.experiment: r for r in trials.training_experiments(spark, data_dir, [
+        trials.Experiment("one", TrainingSettings(grid=((3, 9.0),), sample_share=1, n_rounds=ROUNDS)),
+        trials.Experiment("half", tiny, 0.5)]).collect()}
+    test_rows = math.ceil(0.3 * len(rows))
+    others = len(rows) - test_rows
+    assert [(r.n_features, r.grid_points, r.train_rows, r.sample_rows, r.test_rows, r.max_depth, r.pos_weight)
+            for r in (found["one"], found["half"])] == [
+        (7, 1, others, others, test_rows, 3, 9.0), (2, 1, others // 2, math.floor(0.2 * (others // 2)), test_rows, 1, 1.0)]
+    assert found["one"].f1 >= 0.5 and found["one"].test_frauds == found["half"].test_frauds
+    root = training.models_root(spark, data_dir)
+    saved = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/mdl-*/settings")
+    assert saved.where("size(features) = 2 AND rounds = 2").count() == 1
+    logged = spark.read.parquet(f"{root}/run_log").where("model_role = 'half'")
+    assert {r.metric: r.value for r in logged.collect()}["F1 score"] == found["half"].f1
+
+
+def test_unknown_features_fail_at_once():
+    with pytest.raises(ValueError, match="colour"):
+        trials.Experiment("bad", TrainingSettings(("amount", "colour")))

@@ -77,3 +77,4 @@ METRIC_BASE_ROWS = "Number of samples used for original model"
 METRIC_NEW_ROWS = "Number of new samples used for updated model"
 STATUS_REPLACED = "the model from this run replaced the current version "
 STATUS_KEPT = "the model from this run did not replace the current version "
+STATUS_TRIAL = "the model from this run is a trial"

@@ -15,6 +15,8 @@ model, so a loaded model scores a row exactly as the one in memory did.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
@@ -35,8 +37,15 @@ from txscore.operators import features as feat
 CARRIED = ("id", "row_key", "request_id", "txn_id", config.LABEL, "fold", "origin")
 # A value below any real amount or balance, standing for a missing input inside the trees.
 MISSING_SENTINEL = -1.0e15
-VECTOR_INPUTS = ("step", "type_index", "amount", "oldBalanceOrig", "newBalanceOrig",
-                 "oldBalanceDest", "newBalanceDest")
+
+
+def vector_inputs(features: Sequence[str] = config.FEATURES) -> list[str]:
+    """The vector's columns for these inputs, in order; an input the model doesn't know fails."""
+    if unknown := [f for f in features if f not in config.FEATURES]:
+        raise ValueError(f"unknown features: {unknown}")
+    if not features:
+        raise ValueError("a model needs at least one feature")
+    return ["type_index" if f == "type" else f for f in features]
 
 
 class KeepFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -145,13 +154,14 @@ class PositiveF1Evaluator(Evaluator, HasLabelCol):
 
 def build_pipeline(max_depth: int = 3, pos_weight: float = 1.0, n_rounds: int = config.N_ROUNDS,
                    step_size: float = config.STEP_SIZE, seed: int = config.SEED,
-                   balance_features: bool = False,
-                   unseen_types: str = "error") -> tuple[Pipeline, GBTClassifier, PositiveWeight]:
+                   balance_features: bool = False, unseen_types: str = "error",
+                   features: Sequence[str] = config.FEATURES) -> tuple[Pipeline, GBTClassifier, PositiveWeight]:
     """The unfitted classifier pipeline, plus its tree and weighting stages for grid building.
 
-    A type that training never saw fails scoring, or gets a code of its own with ``unseen_types="keep"``.
+    ``features`` are the inputs it reads, in vector order.  A type that training never saw fails scoring, or
+    gets a code of its own with ``unseen_types="keep"``.
     """
-    inputs = list(VECTOR_INPUTS)
+    inputs = vector_inputs(features)
     extra: list[Transformer] = []
     if balance_features:
         extra = [BalanceErrorOrig(), BalanceErrorDest()]
@@ -160,9 +170,10 @@ def build_pipeline(max_depth: int = 3, pos_weight: float = 1.0, n_rounds: int =
     gbt = GBTClassifier(featuresCol="model_features", labelCol=config.LABEL, weightCol="weight",
                         maxDepth=max_depth, maxIter=n_rounds, stepSize=step_size, seed=seed,
                         lossType="logistic", checkpointInterval=10)
+    encode = StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid=unseen_types)
     stages = [
-        KeepFeatures(),
-        StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid=unseen_types),
+        KeepFeatures(features=list(features)),
+        *([encode] if "type" in features else []),
         *extra,
         VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
         MissingAsSentinel(inputCol="features", outputCol="model_features"),
@@ -177,7 +188,7 @@ def build_encoder() -> Pipeline:
     return Pipeline(stages=[
         KeepFeatures(),
         StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid="error"),
-        VectorAssembler(inputCols=list(VECTOR_INPUTS), outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=vector_inputs(), outputCol="features", handleInvalid="keep"),
     ])
 
 
@@ -210,8 +221,11 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 
 def type_labels(model: PipelineModel) -> list[str]:
-    """The type values the model was fitted on, in code order (code = position)."""
+    """The type values the model was fitted on, in code order (code = position).
+
+    A model that doesn't read the type was fitted on the kept types too.
+    """
     for stage in model.stages:
         if hasattr(stage, "labelsArray") and stage.getOrDefault("inputCol") == "type":
             return list(stage.labelsArray[0])
-    raise ValueError("model has no type encoding")
+    return sorted(config.KEPT_TYPES)

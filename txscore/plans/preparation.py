@@ -33,7 +33,8 @@ def kept_class_counts(spark: SparkSession, data_dir: str) -> dict[int, int]:
     return sampling.class_counts(kept)
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str, test_share: float = config.TEST_FRACTION,
+               stream_share: float = config.STREAM_FRACTION) -> DataFrame:
     """Prepared rows with their split, computed (not read from the store).
 
     The split hashes each line's position, not its id, so it runs straight
@@ -42,7 +43,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = kept_class_counts(spark, data_dir)
     kept = prepare.filter_types(tables.txn_log(spark, data_dir))
-    split = sampling.stratified_split(kept, ["row_seq"], counts=counts)
+    split = sampling.stratified_split(kept, ["row_seq"], counts=counts, test_fraction=test_share, stream_fraction=stream_share)
     numbered = prepare.normalize_columns(prepare.assign_ids(split, same_rows=kept.select("row_seq")))
     return numbered.select(*prepare.PREPARED_COLUMNS, "split")
 
@@ -51,19 +52,28 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     return workspace(spark, data_dir)
 
 
-def stored_splits(spark: SparkSession, data_dir: str) -> str:
-    """Path of the current stored split of this dataset, prepared on first use and when the export changed."""
-    root, export = store_root(spark, data_dir), files_fingerprint(spark, tables.table_path(data_dir, "txn_log"))
+def cut_key(spark: SparkSession, data_dir: str, test_share: float, stream_share: float) -> str:
+    """What a stored split follows from: the export's files and the shares."""
+    export = files_fingerprint(spark, tables.table_path(data_dir, "txn_log"))
+    default = (test_share, stream_share) == (config.TEST_FRACTION, config.STREAM_FRACTION)
+    return export if default else f"{export}-{test_share}-{stream_share}"
+
+
+def stored_splits(spark: SparkSession, data_dir: str, test_share: float = config.TEST_FRACTION,
+                  stream_share: float = config.STREAM_FRACTION) -> str:
+    """Path of this dataset's stored split with these shares, prepared on first use and when the export changed."""
+    root, export = store_root(spark, data_dir), cut_key(spark, data_dir, test_share, stream_share)
     path = split_store.current_splits_path(spark, root, export)
     if path is None:
-        prepare_splits(spark, data_dir)
+        prepare_splits(spark, data_dir, test_share, stream_share)
         path = split_store.current_splits_path(spark, root, export)
     return path
 
 
-def load_split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_split(spark: SparkSession, data_dir: str, name: str, test_share: float = config.TEST_FRACTION,
+               stream_share: float = config.STREAM_FRACTION) -> DataFrame:
     """One stored split (train, test or stream) of this dataset."""
-    return split_store.read_split(spark, stored_splits(spark, data_dir), name)
+    return split_store.read_split(spark, stored_splits(spark, data_dir, test_share, stream_share), name)
 
 
 def tuning_sample(train: DataFrame, fraction: float, key_cols=("id",)) -> DataFrame:
@@ -78,15 +88,18 @@ def default_draw_sizes(seed: int = config.SEED, n_draws: int = config.N_DRAWS) -
 
 # ---------------------------------------------------------------- jobs
 
-def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_splits(spark: SparkSession, data_dir: str, test_share: float = config.TEST_FRACTION,
+                   stream_share: float = config.STREAM_FRACTION) -> DataFrame:
     """Read the export, keep TRANSFER and CASH_OUT, number rows in file order,
     rename balances, cut the stratified split and store it partitioned by split.
 
+    ``test_share`` of the rows become the holdout, ``stream_share`` of the others the stream pool, the rest train.
+
     The stored version replaces the previous one for every later reader.  Rows
     per split and frauds are logged.  Returns the stored rows.
     """
-    export = files_fingerprint(spark, tables.table_path(data_dir, "txn_log"))
-    path = split_store.write_splits(split_rows(spark, data_dir), store_root(spark, data_dir), export)
+    export = cut_key(spark, data_dir, test_share, stream_share)
+    path = split_store.write_splits(split_rows(spark, data_dir, test_share, stream_share), store_root(spark, data_dir), export)
     stored = split_store.read_splits(spark, path)
     summary = split_store.log_summary(stored)
     train_frauds = [f for name, _, f in summary if name == "train"]

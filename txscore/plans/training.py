@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
@@ -69,6 +71,27 @@ SEARCH_PARALLELISM_CONF = "spark.txscore.searchParallelism"
 
 _loaded: dict[str, PipelineModel] = {}
 
+SETTINGS_SCHEMA = "features array<string>, grid array<struct<max_depth: int, pos_weight: double>>, sample_share double, rounds int"
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """What a training run may vary: the model's inputs, the grid of (max_depth, pos_weight) to search, the share of
+    the training rows to search it on, and the boosting rounds.  An unknown input fails at once."""
+
+    features: Sequence[str] = config.FEATURES
+    grid: Sequence[tuple[int, float]] = config.GRID
+    sample_share: float = config.TUNE_FRACTION_INITIAL
+    n_rounds: int = config.N_ROUNDS
+
+    def __post_init__(self) -> None:
+        mdl.vector_inputs(self.features)
+        if not self.grid:
+            raise ValueError("the grid is empty")
+
+    def as_row(self) -> tuple:
+        return list(self.features), [(int(d), float(w)) for d, w in self.grid], float(self.sample_share), self.n_rounds
+
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
     return f"{workspace(spark, data_dir)}/models"
@@ -105,13 +128,23 @@ def register(spark: SparkSession, data_dir: str, run_id: str, model_id: str, pat
     row.coalesce(1).write.mode("append").parquet(reg_path)
 
 
-def save_model(model: PipelineModel, spark: SparkSession, data_dir: str, model_id: str) -> str:
-    """Save a fitted model to its own new, immutable folder."""
+def save_model(model: PipelineModel, spark: SparkSession, data_dir: str, model_id: str,
+               settings: TrainingSettings | None = None) -> str:
+    """Save a fitted model to its own new, immutable folder, with the settings of its training beside it."""
     path = f"{models_root(spark, data_dir)}/{model_id}"
     model.write().save(path)
+    if settings is not None:
+        spark.createDataFrame([settings.as_row()], SETTINGS_SCHEMA).coalesce(1).write.parquet(f"{path}/settings")
     return path
 
 
+def model_settings(spark: SparkSession, path: str) -> TrainingSettings:
+    """The settings that a saved model was trained with."""
+    row = spark.read.parquet(f"{path}/settings").first()
+    return TrainingSettings(tuple(row.features), tuple((p.max_depth, p.pos_weight) for p in row.grid), row.sample_share,
+                            row.rounds)
+
+
 def load_model(path: str) -> PipelineModel:
     """Load a saved model once per process; saved models never change."""
     if path not in _loaded:
@@ -156,8 +189,10 @@ def tuning_set(train: DataFrame, fraction: float, key_cols: list[str]) -> tuple[
     then score F1 0 there.
     """
     counts = sampling.class_counts(train)
-    quotas = sampling.sample_quotas(counts, fraction)
-    sample = sampling.stratified_sample(train, fraction, key_cols, counts=counts)
+    quotas, sample = counts, train
+    if fraction != 1:
+        quotas = sampling.sample_quotas(counts, fraction)
+        sample = sampling.stratified_sample(train, fraction, key_cols, counts=counts)
     folded = sampling.stratified_folds(sample, key_cols, counts=quotas)
     ensure_checkpoint_dir(train.sparkSession)
     n = sum(quotas.values())
@@ -170,7 +205,13 @@ def scores_path(spark: SparkSession, data_dir: str) -> str:
     return f"{models_root(spark, data_dir)}/scores"
 
 
+def run_scores_path(spark: SparkSession, data_dir: str, run_id: str) -> str:
+    """The folder of one run's scores, so that a run reads only its own."""
+    return f"{scores_path(spark, data_dir)}/{run_id}"
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """All scores below a folder: those of one run, or of every run."""
     return (spark.read.schema(tables.MODEL_SCORES_SCHEMA).option("recursiveFileLookup", "true")
             .parquet(path))
 
@@ -196,12 +237,12 @@ def score_rows(model: PipelineModel, rows: DataFrame, run_id: str, role: str, *,
 
 
 def search(sample: DataFrame, n_rounds: int = config.N_ROUNDS, grid=config.GRID, *, run_id: str | None = None,
-           out_path: str | None = None, key_col: str = "id") -> list[float]:
+           out_path: str | None = None, key_col: str = "id", features: Sequence[str] = config.FEATURES) -> list[float]:
     """Mean positive-class F1 of every grid point over the folds of ``sample``.
 
     Every (fold, grid point) pair is fitted on the other folds and scores its
     own fold; the fits run concurrently.  Each writes its probabilities in the
-    model_scores layout under ``out_path``, and the means come from the same
+    model_scores layout under ``out_path``, a folder of this run, and the means come from the same
     fold-metric and grid-summary operators that report on stored scores.
     """
     run_id = run_id or new_id("run")
@@ -214,15 +255,16 @@ def search(sample: DataFrame, n_rounds: int = config.N_ROUNDS, grid=config.GRID,
     def fit_one(task: tuple[int, int]) -> None:
         f, c = task
         depth, weight = grid[c]
-        pipeline, _, _ = mdl.build_pipeline(max_depth=int(depth), pos_weight=float(weight), n_rounds=n_rounds)
+        pipeline, _, _ = mdl.build_pipeline(max_depth=int(depth), pos_weight=float(weight), n_rounds=n_rounds,
+                                              features=features)
         model = pipeline.fit(sample.where(F.col("fold") != f))
         rows = score_rows(model, sample.where(F.col("fold") == f), run_id, "candidate", candidate=c,
                           max_depth=int(depth), pos_weight=float(weight), fold=f, key_col=key_col)
-        rows.write.mode("errorifexists").parquet(f"{out_path}/{run_id}-f{f}-c{c}")
+        rows.write.mode("errorifexists").parquet(f"{out_path}/fold{f}-candidate{c}")
 
     with ThreadPool(min(search_parallelism(spark), len(tasks))) as pool:
         pool.map(fit_one, tasks)
-    scores = read_scores(spark, out_path).where(F.col("run_id") == run_id)
+    scores = read_scores(spark, out_path)
     summary = {r.candidate: r.mean_f1 for r in ev.grid_summary(ev.cv_fold_metrics(scores)).collect()}
     return [float(summary.get(c, 0.0)) for c in range(len(grid))]
 
@@ -238,13 +280,13 @@ def grid_report(mean_f1: list[float], grid=config.GRID) -> list[tuple]:
 
 
 def fit_final(train: DataFrame, max_depth: int, pos_weight: float, n_rounds: int = config.N_ROUNDS,
-              n_rows: int | None = None) -> PipelineModel:
+              n_rows: int | None = None, features: Sequence[str] = config.FEATURES) -> PipelineModel:
     """Refit the chosen grid point on every training row.
 
     The input is spread over partitions of about a hundred thousand rows each: enough
     tasks at scale, and no per-task overhead on every boosting round when small.
     """
-    pipeline, _, _ = mdl.build_pipeline(max_depth=max_depth, pos_weight=pos_weight, n_rounds=n_rounds)
+    pipeline, _, _ = mdl.build_pipeline(max_depth=max_depth, pos_weight=pos_weight, n_rounds=n_rounds, features=features)
     n_rows = train.count() if n_rows is None else n_rows
     return pipeline.fit(train.repartition(training_partitions(n_rows)))
 
@@ -265,16 +307,20 @@ def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> dict[str, float
     }
 
 
-def tune_and_fit(train: DataFrame, fraction: float, key_cols: list[str], n_rounds: int = config.N_ROUNDS, *,
-                 run_id: str | None = None, out_path: str | None = None):
-    """Search the grid on a stratified sample, then refit the winner on all of ``train``."""
-    sample, _ = tuning_set(train, fraction, key_cols)
-    means = search(sample, n_rounds, run_id=run_id, out_path=out_path, key_col=key_cols[0])
-    report = grid_report(means)
+def tune_and_fit(train: DataFrame, key_cols: list[str], settings: TrainingSettings, *, run_id: str,
+                 out_path: str) -> tuple[PipelineModel, list[tuple], int]:
+    """Search the grid on a stratified sample, then refit the winner on all of ``train``.
+
+    Returns the model, the grid's report and the number of rows it was searched on.
+    """
+    sample, quotas = tuning_set(train, settings.sample_share, key_cols)
+    means = search(sample, settings.n_rounds, settings.grid, run_id=run_id, out_path=out_path, key_col=key_cols[0],
+                   features=settings.features)
+    report = grid_report(means, settings.grid)
     chosen = next(r for r in report if r[5])
     log.info("grid means %s; chosen depth %s, weight %s", means, chosen[1], chosen[2])
-    model = fit_final(train, chosen[1], chosen[2], n_rounds)
-    return model, report
+    model = fit_final(train, chosen[1], chosen[2], settings.n_rounds, features=settings.features)
+    return model, report, sum(quotas.values())
 
 
 def _save_tuning(spark: SparkSession, data_dir: str, run_id: str, report: list[tuple]) -> None:
@@ -286,26 +332,31 @@ def _save_tuning(spark: SparkSession, data_dir: str, run_id: str, report: list[t
 
 # ---------------------------------------------------------------- jobs
 
-def initial_training(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROUNDS) -> DataFrame:
+def initial_training(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROUNDS, *,
+                     features: Sequence[str] = config.FEATURES, grid: Sequence[tuple[int, float]] = config.GRID,
+                     sample_share: float = config.TUNE_FRACTION_INITIAL, test_share: float = config.TEST_FRACTION,
+                     stream_share: float = config.STREAM_FRACTION) -> DataFrame:
     """Tune and fit the class-weighted boosted-tree classifier on the train split, make it the
     current model unconditionally, and record its holdout precision, recall and F1.
 
     The saved model is reloaded to score the test split, so the recorded
     values are those any later job scoring with it will see.  Tuning and
-    holdout probabilities are kept in the model_scores layout.
+    holdout probabilities are kept in the model_scores layout.  ``features``, ``grid`` and ``sample_share`` are
+    those of ``TrainingSettings``; ``test_share`` and ``stream_share`` size the holdout and the stream pool.
     """
-    train = preparation.load_split(spark, data_dir, "train")
-    test = preparation.load_split(spark, data_dir, "test")
+    settings = TrainingSettings(features, grid, sample_share, n_rounds)
+    train = preparation.load_split(spark, data_dir, "train", test_share, stream_share)
+    test = preparation.load_split(spark, data_dir, "test", test_share, stream_share)
     run_id = new_id("run")
-    out = scores_path(spark, data_dir)
-    model, report = tune_and_fit(train, config.TUNE_FRACTION_INITIAL, ["id"], n_rounds, run_id=run_id, out_path=out)
+    out = run_scores_path(spark, data_dir, run_id)
+    model, report, _ = tune_and_fit(train, ["id"], settings, run_id=run_id, out_path=out)
     _save_tuning(spark, data_dir, run_id, report)
     model_id = new_id("mdl")
-    path = save_model(model, spark, data_dir, model_id)
+    path = save_model(model, spark, data_dir, model_id, settings)
     register(spark, data_dir, run_id, model_id, path, promoted=True)
     score_rows(load_model(path), test, run_id, "current", model_id=model_id).write.parquet(
-        f"{out}/{run_id}-holdout-{model_id}")
-    held = read_scores(spark, out).where(F.col("run_id") == run_id)
+        f"{out}/holdout-{model_id}")
+    held = read_scores(spark, out)
     m = ev.binary_metrics(held).first()
     scores = {config.METRIC_F1: m.f1, config.METRIC_PRECISION: m.precision, config.METRIC_RECALL: m.recall,
               config.METRIC_TRAIN_SIZE: float(train.count())}
@@ -317,15 +368,17 @@ def initial_training(spark: SparkSession, data_dir: str, n_rounds: int = config.
                                  "run_id string, metric string, value double")
 
 
-def grid_search(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROUNDS) -> DataFrame:
-    """3-fold search of depth and positive-row weight on the 20% tuning sample, then a refit of the
-    chosen grid point on all training rows (saved, not registered)."""
+def grid_search(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROUNDS, *,
+                features: Sequence[str] = config.FEATURES, grid: Sequence[tuple[int, float]] = config.GRID,
+                sample_share: float = config.TUNE_FRACTION_INITIAL) -> DataFrame:
+    """3-fold search of depth and positive-row weight on a sample of the training rows, then a refit of the
+    chosen grid point on all of them (saved, not registered)."""
+    settings = TrainingSettings(features, grid, sample_share, n_rounds)
     train = preparation.load_split(spark, data_dir, "train")
     run_id = new_id("run")
-    model, report = tune_and_fit(train, config.TUNE_FRACTION_INITIAL, ["id"], n_rounds, run_id=run_id,
-                                 out_path=scores_path(spark, data_dir))
+    model, report, _ = tune_and_fit(train, ["id"], settings, run_id=run_id, out_path=run_scores_path(spark, data_dir, run_id))
     _save_tuning(spark, data_dir, run_id, report)
-    save_model(model, spark, data_dir, new_id("mdl"))
+    save_model(model, spark, data_dir, new_id("mdl"), settings)
     return spark.createDataFrame(report, GRID_REPORT_SCHEMA)
 
 
@@ -425,7 +478,10 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("row_seq", "type", code.alias("type_index"))
 
 
-def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROUNDS) -> DataFrame:
+def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_ROUNDS, *,
+                  features: Sequence[str] = config.FEATURES, grid: Sequence[tuple[int, float]] = config.GRID,
+                  sample_share: float = config.TUNE_FRACTION_RETRAIN, test_share: float = config.TEST_FRACTION,
+                  stream_share: float = config.STREAM_FRACTION) -> DataFrame:
     """Retune and retrain from scratch on the train split plus every landed row, compare with the
     current model on the test split, promote only on a strict F1 gain, and mark the pending
     messages consumed.
@@ -435,12 +491,14 @@ def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_R
     carry rows; otherwise nothing is written, so a replayed cycle is a no-op.
     Both models score the same test rows into the model_scores layout and the
     promotion is decided from those scores.  A losing challenger is registered
-    as not promoted and its model is not saved.  Returns the cycle's run-log rows.
+    as not promoted and its model is not saved.  Returns the cycle's run-log rows.  The settings are those of
+    ``initial_training``, and its holdout is used if the shares are the same.
     """
     from txscore.operators import messages as msg
     from txscore.operators import offsets
     from txscore.plans import ingest
 
+    settings = TrainingSettings(features, grid, sample_share, n_rounds)
     topic = ingest._topic(spark, data_dir)
     history = ingest.commit_history(spark, data_dir)
     pending = offsets.unread_messages(topic, history)
@@ -448,24 +506,23 @@ def retrain_cycle(spark: SparkSession, data_dir: str, n_rounds: int = config.N_R
         log.info("no pending rows: retrain skipped")
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
     current_id, current = current_model(spark, data_dir)
-    train = preparation.load_split(spark, data_dir, "train")
-    test = preparation.load_split(spark, data_dir, "test")
+    train = preparation.load_split(spark, data_dir, "train", test_share, stream_share)
+    test = preparation.load_split(spark, data_dir, "test", test_share, stream_share)
     landed = ingest.landed_rows(spark, data_dir)
     union = prepare.union_training(train, landed)
     run_id = new_id("run")
-    out = scores_path(spark, data_dir)
-    challenger, report = tune_and_fit(union, config.TUNE_FRACTION_RETRAIN, ["row_key"], n_rounds,
-                                      run_id=run_id, out_path=out)
+    out = run_scores_path(spark, data_dir, run_id)
+    challenger, report, _ = tune_and_fit(union, ["row_key"], settings, run_id=run_id, out_path=out)
     _save_tuning(spark, data_dir, run_id, report)
     challenger_id = new_id("mdl")
     score_rows(current, test, run_id, "current", model_id=current_id).write.parquet(
-        f"{out}/{run_id}-holdout-{current_id}")
+        f"{out}/holdout-{current_id}")
     score_rows(challenger, test, run_id, "challenger", model_id=challenger_id).write.parquet(
-        f"{out}/{run_id}-holdout-{challenger_id}")
-    held = read_scores(spark, out).where(F.col("run_id") == run_id)
+        f"{out}/holdout-{challenger_id}")
+    held = read_scores(spark, out)
     decision = ev.champion_challenger(held).first()
     promoted = bool(decision.promoted)
-    path = save_model(challenger, spark, data_dir, challenger_id) if promoted else None
+    path = save_model(challenger, spark, data_dir, challenger_id, settings) if promoted else None
     register(spark, data_dir, run_id, challenger_id, path, promoted)
     status = config.STATUS_REPLACED if promoted else config.STATUS_KEPT
     rows = []

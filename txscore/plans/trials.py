@@ -5,6 +5,8 @@ They read ``txn_cases``, an export around closed fraud cases that holds many mor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
@@ -46,17 +48,18 @@ def outcome(model: PipelineModel | None, train: DataFrame, test: DataFrame) -> R
         scored = mdl.fraud_probability(model, test)
     counts = scored.agg(F.count("*").alias("test_rows"), F.count_if(F.col(config.LABEL) == 1).alias("test_frauds"),
                         *M.confusion_aggs(M.predicted(F.col("probability")), F.col(config.LABEL)))
-    return counts.select("test_rows", "test_frauds", M.precision(), M.recall(), M.f1()).first()
+    return counts.select("test_rows", "test_frauds", M.precision().alias("precision"), M.recall().alias("recall"),
+                         M.f1().alias("f1")).first()
 
 
 def tuning_audit(spark: SparkSession, data_dir: str, *, fraction: float = SEARCHED_FRACTION, grid=config.GRID,
                  n_rounds: int = config.N_ROUNDS) -> DataFrame:
     """Search the grid on a sample of the cases, then recompute every fold's metrics from the records it wrote."""
     sample, _ = training.tuning_set(case_rows(spark, data_dir), fraction, ["id"])
-    run_id, out = new_id("run"), training.scores_path(spark, data_dir)
+    run_id = new_id("run")
+    out = training.run_scores_path(spark, data_dir, run_id)
     training.search(sample, n_rounds, grid, run_id=run_id, out_path=out)
-    recorded = training.read_scores(spark, out).where(F.col("run_id") == run_id)
-    return ev.fold_metrics(recorded).select("run_id", "candidate", "fold", "max_depth", "pos_weight", "rows", "frauds",
+    return ev.fold_metrics(training.read_scores(spark, out)).select("run_id", "candidate", "fold", "max_depth", "pos_weight", "rows", "frauds",
                                             "precision", "recall", "f1")
 
 
@@ -102,3 +105,50 @@ def feature_set_trial(spark: SparkSession, data_dir: str, *, n_rounds: int = con
     return spark.createDataFrame([(*base, not better), (*balance, better)],
                                  "feature_set string, n_features int, train_rows long, test_rows long, "
                                  "test_frauds long, precision double, recall double, f1 double, chosen boolean")
+
+
+@dataclass(frozen=True)
+class Experiment:
+    """A named training run: its settings, and the share of the rows outside the holdout that it learns from."""
+
+    name: str
+    settings: training.TrainingSettings = field(default_factory=training.TrainingSettings)
+    train_share: float = 1
+
+
+EXPERIMENTS = (
+    Experiment("full"),
+    Experiment("quarter", train_share=0.25),
+    Experiment("two_inputs", training.TrainingSettings(features=("amount", "oldBalanceOrig"), grid=((3, 1.0),))),
+)
+
+
+def training_experiments(spark: SparkSession, data_dir: str, experiments: Sequence[Experiment] = EXPERIMENTS, *,
+                         test_share: float = config.TEST_FRACTION) -> DataFrame:
+    """Train under several settings and compare all models on one holdout of the cases.
+
+    Every model is saved with its settings, and its metrics are appended to the run log under its name.
+    Unknown features fail when the settings are made, before anything is trained.
+    """
+    rows = fitted_cases(spark, sampling.stratified_holdout(case_rows(spark, data_dir), test_share))
+    others, test = rows.where(~F.col("holdout")), rows.where("holdout")
+
+    def run(experiment: Experiment) -> tuple:
+        settings, train = experiment.settings, others
+        if experiment.train_share != 1:
+            train = sampling.stratified_sample(others, experiment.train_share, salt="experiment")
+        run_id = new_id("run")
+        model, report, sample_rows = training.tune_and_fit(train, ["id"], settings, run_id=run_id,
+                                                           out_path=training.run_scores_path(spark, data_dir, run_id))
+        training.save_model(model, spark, data_dir, new_id(f"mdl-{experiment.name}"), settings)
+        found, chosen = outcome(model, train, test), next(r for r in report if r[5])
+        training.append_run_log(spark, data_dir, [
+            (run_id, experiment.name, metric, float(value), config.STATUS_TRIAL) for metric, value in (
+                (config.METRIC_F1, found.f1), (config.METRIC_PRECISION, found.precision), (config.METRIC_RECALL, found.recall))])
+        return (experiment.name, len(settings.features), len(settings.grid), train.count(), sample_rows, found.test_rows,
+                found.test_frauds, chosen[1], chosen[2], found.precision, found.recall, found.f1)
+
+    return spark.createDataFrame([run(e) for e in experiments],
+                                 "experiment string, n_features int, grid_points int, train_rows long, sample_rows long, "
+                                 "test_rows long, test_frauds long, max_depth int, pos_weight double, precision double, "
+                                 "recall double, f1 double")

@@ -49,7 +49,7 @@ def _versions_path(root: str) -> str:
 def write_splits(df: DataFrame, root: str, export: str = "") -> str:
     """Write the split rows as a new version under ``root`` and make it current; return its path.
 
-    ``export`` identifies the files that the rows were cut from.
+    ``export`` identifies the files that the rows were cut from, and the shares of the cut.
     """
     spark = df.sparkSession
     version = new_id("v")
@@ -62,12 +62,12 @@ def write_splits(df: DataFrame, root: str, export: str = "") -> str:
 
 
 def current_splits_path(spark: SparkSession, root: str, export: str = "") -> str | None:
-    """Path of the newest complete split version, or None if there is none or it was cut from another export."""
+    """Path of the newest complete split version cut from ``export``, or None if there is none."""
     versions = read_or_none(spark, _versions_path(root), VERSION_SCHEMA)
     if versions is None:
         return None
-    row = versions.orderBy(F.desc("written_at"), F.desc("version")).select("path", "export").first()
-    return row.path if row and row.export == export else None
+    row = versions.where(F.col("export") == export).orderBy(F.desc("written_at"), F.desc("version")).select("path").first()
+    return row.path if row else None
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
