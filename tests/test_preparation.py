@@ -14,7 +14,11 @@ SCALES = ("sf0.001", "sf0.01", "odd")
 @pytest.mark.parametrize("sf", SCALES)
 @pytest.mark.parametrize("name, job, sql", [
     ("filter_types", preparation.filter_types, preparation.FILTER_TYPES_SQL),
+    ("scan_csv", preparation.scan_csv, preparation.SCAN_CSV_SQL),
     ("assign_ids", preparation.assign_ids, preparation.ASSIGN_IDS_SQL),
+    ("normalize_columns", preparation.normalize_columns, preparation.NORMALIZE_COLUMNS_SQL),
+    ("drop_columns", preparation.drop_columns, preparation.DROP_COLUMNS_SQL),
+    ("attach_labels", preparation.attach_labels, preparation.ATTACH_LABELS_SQL),
     ("keep_features", preparation.keep_features, preparation.KEEP_FEATURES_SQL),
     ("split_summary", preparation.split_summary, preparation.SPLIT_SUMMARY_SQL),
 ])
@@ -175,3 +179,19 @@ def test_a_changed_export_is_split_again(spark, data_root):
         part.write.mode(mode).parquet(f"{data}/txn_log.parquet")
         kept = prepare.filter_types(tables.txn_log(spark, data)).count()
         assert sum(r.rows for r in preparation.split_summary(spark, data).collect()) == kept
+
+
+def test_draws_keep_the_smallest_hashes_of_the_whole_pool(spark, monkeypatch):
+    """Also when the first bound on the hashes is too low."""
+    pool = spark.range(5000).select("id", (F.col("id") % 9 == 0).cast("int").alias("isFraud"))
+    sizes = [700, 40, 4900]
+    order = [f"xxhash64('42:draws', {d}, id)" for d in range(3)]
+    expected = set()
+    for d, size in enumerate(sizes):
+        quotas = sampling.draw_quotas(5000, 556, size)
+        for label, quota in quotas.items():
+            rows = pool.where(f"isFraud = {label}").orderBy(F.expr(order[d])).limit(quota)
+            expected |= {(d, r.id) for r in rows.collect()}
+    for slack in (sampling.DRAW_SLACK, 0.01):
+        monkeypatch.setattr(sampling, "DRAW_SLACK", slack)
+        assert {(r.draw, r.id) for r in sampling.stratified_draws(pool, sizes).collect()} == expected

@@ -26,6 +26,7 @@ CELL_KINDS = (
     ("isFlaggedFraud", "int"),
 )
 N_CELLS = len(CELL_KINDS)
+DECODE_PARTITIONS_CONF = "spark.txscore.decodePartitions"
 
 LANDED_COLUMNS = ("msg_partition", "msg_offset", "position", "id", "step", "type", "amount", "nameOrig",
                   "oldBalanceOrig", "newBalanceOrig", "nameDest", "oldBalanceDest", "newBalanceDest",
@@ -83,18 +84,16 @@ def _label_ok(text: Column) -> Column:
 
 
 def spread(messages: DataFrame) -> DataFrame:
-    """Spread a batch of messages over all cores when it arrives in fewer partitions than that.
+    """Deal a batch of messages evenly to the partitions that decode them.
 
-    A message is one row but thousands of cells to parse, so a small topic
-    read from one file would otherwise be parsed by one task.  Large topics
-    already span many input splits and are left as they are.
+    A message is one row but thousands of cells to parse, which takes a hundred times as long as moving it.  The
+    number of partitions is ``spark.txscore.decodePartitions``, by default that of every shuffle.
+    Streams keep the partitions of their source.
     """
     if messages.isStreaming:
         return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+    conf = messages.sparkSession.conf
+    return messages.repartition(int(conf.get(DECODE_PARTITIONS_CONF, conf.get("spark.sql.shuffle.partitions"))))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

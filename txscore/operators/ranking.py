@@ -48,8 +48,8 @@ def equal_width(key: str, low: int, high: int,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Bucket of an integer key in [low, high], non-decreasing in the key.
 
-    The width is chosen so that, for unique keys, no bucket holds more than
-    ``rows_per_bucket`` rows whatever the gaps between keys.
+    For unique keys, no bucket holds more than ``rows_per_bucket`` rows while the keys span up to
+    2^20 times as many values.  Beyond that, buckets get wider, and hold more rows where keys are dense.
     """
     span = max(1, high - low + 1)
     n_buckets = max(1, min(2 ** MAX_BUCKET_BITS, math.ceil(span / rows_per_bucket)))

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from txscore import config
 from txscore.operators.ranking import ROWS_PER_BUCKET, bucket_bits, hash_prefix, seeded_hash
+from txscore.sources.state import written
 
 LABELS = (0, 1)
+# Standard deviations by which a draw's hash bound exceeds the expected one.
+DRAW_SLACK = 8.0
 
 
 class StratificationError(ValueError):
@@ -233,22 +236,29 @@ def stratified_draws(df: DataFrame, sizes: Sequence[int], key_cols: Sequence[str
                      counts: dict[int, int] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Independent label-stratified draws, each of distinct rows from the whole pool.
 
-    A row may be in several draws.  One scan serves every draw: each row is
-    offered to every draw, and each (draw, class) keeps its quota of smallest
-    seeded hashes through the same bucket-count selection as the split, so
-    only rows of the bucket holding a draw's cut are ranked.
+    A row may be in several draws.  Each (draw, class) keeps its quota of smallest seeded hashes.  The class
+    sizes tell below which hash these almost surely lie, so one scan writes little more than the drawn rows, and the
+    exact choice is made among them.  Should a draw come out short, its bound is widened and the pool is read again.
     """
     counts = counts or _raw_counts(df, label_col)
-    n = sum(counts.values())
-    frauds = counts.get(1, 0)
-    quotas = {}
-    for d, size in enumerate(sizes):
-        q = draw_quotas(n, frauds, size)
-        for lab in counts:
-            quotas[(d, lab)] = [q.get(lab, 0), counts[lab] - q.get(lab, 0)]
-    offered = df.withColumn("draw", F.explode(F.array(*[F.lit(d) for d in range(len(sizes))])))
-    chosen = assign_segments(offered, key_cols, quotas, salt="draws", seed=seed, label_col=label_col,
-                             segment_col="_seg", rows_per_bucket=rows_per_bucket,
+    n, frauds = sum(counts.values()), counts.get(1, 0)
+    quotas = {(d, lab): draw_quotas(n, frauds, size).get(lab, 0) for d, size in enumerate(sizes) for lab in counts}
+    slack = DRAW_SLACK
+    while True:
+        drawn_by = []
+        for d in range(len(sizes)):
+            share = {lab: min(1.0, (q + slack * (math.sqrt(q) + 1)) / max(1, counts[lab]))
+                     for (draw, lab), q in quotas.items() if draw == d}
+            bound = F.coalesce(*[F.when(F.col(label_col) == lab, F.lit(min(2 ** 63 - 1, int((s - 0.5) * 2 ** 64))))
+                                 for lab, s in share.items()])
+            drawn_by.append(F.when(seeded_hash(seed, "draws", F.lit(d), *key_cols) <= bound, F.lit(d)))
+        near = written(df.withColumn("draw", F.explode(F.array_compact(F.array(*drawn_by)))), "near-draws")
+        found = {(r["draw"], r[label_col]): r["count"] for r in near.groupBy("draw", label_col).count().collect()}
+        if all(found.get(group, 0) >= q for group, q in quotas.items()):
+            break
+        slack *= 4
+    chosen = assign_segments(near, key_cols, {g: [q, found.get(g, 0) - q] for g, q in quotas.items()}, salt="draws",
+                             seed=seed, label_col=label_col, segment_col="_seg", rows_per_bucket=rows_per_bucket,
                              group_cols=["draw", label_col])
     return chosen.where(F.col("_seg") == 0).drop("_seg")
 
