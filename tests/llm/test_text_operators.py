@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from txscore.llm import packing, queries
 from txscore.llm.components import connected_components
 from txscore.llm.language import fit_text_model, identify_languages
-from txscore.llm.licenses import scan_licenses, signature_rules
+from txscore.llm.licenses import SignatureRule, scan_licenses, signature_rules
 from txscore.llm.mixing import mix_sources, poisson_cdf
 from txscore.llm.repeats import cut, remove_repeats
 from txscore.llm.simhash import near_duplicates
@@ -29,9 +30,9 @@ def documents(spark, texts, source="a"):
 # Mixing
 
 def test_poisson_cdf_has_the_mean():
-    for mean in (0.0, 0.3, 1.0, 40.0, 900.0):
-        cdf = poisson_cdf(mean)
-        assert sum(1 - c for c in cdf) == pytest.approx(mean, abs=1e-6)
+    for mean in (0.0, 0.3, 1.0, 40.0, 900.0, 1e6):
+        least, cdf = poisson_cdf(mean)
+        assert least + sum(1 - c for c in cdf) == pytest.approx(mean, rel=1e-7, abs=1e-6)
 
 
 def test_mixing_reaches_target_shares(spark):
@@ -43,6 +44,27 @@ def test_mixing_reaches_target_shares(spark):
     assert mixed.groupBy("doc_id").agg((F.max("copy") == F.count("*")).alias("ok")).where("NOT ok").count() == 0
 
 
+def test_copies_follow_a_plain_inversion(spark):
+    """Every document's count is the Poisson quantile of its hashed number, also at a very high rate."""
+    docs = spark.createDataFrame([(0, "x" * 10, "rare"), *((i, "ten bytes.", "big") for i in range(1, 3000))],
+                                 "doc_id long, text string, source string")
+    mixed = mix_sources(docs, {"rare": 300.0}, 1.0, volume=100.0)
+    counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(11), "doc_id", F.xxhash64("text")), 11) * F.lit(2.0 ** -53)
+    for doc, source, u in docs.select("doc_id", "source", uniform).collect():
+        rate = 300 / 301 * 100 * 3000 if source == "rare" else 1 / 301 * 100 * 3000 / 2999
+        if source == "rare":
+            assert abs(counts[doc] - rate) < 6 * rate ** 0.5
+            continue
+        k, term = 0, np.exp(-rate)
+        total = term
+        while total <= u:
+            k += 1
+            term *= rate / k
+            total += term
+        assert counts.get(doc, 0) == k
+
+
 def test_mixing_odd_rows(odd_documents, no_documents):
     mixed = mix_sources(odd_documents, {"a": 1.0}, 1.0, volume=50.0)
     assert sorted(mixed.columns) == sorted(odd_documents.columns)
@@ -73,6 +95,35 @@ def test_contained_detections_are_suppressed(spark):
     assert found == {0: ["lgpl-2.1"], 1: ["cc-by-4"], 2: []}
 
 
+def test_license_texts_are_found_without_their_names(spark):
+    expected = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction': "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:\n1. Redistributions of source code must retain": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that": "isc", "Permission was granted to use the hall for any purpose.": None}
+    found = {r.doc_id: [d.label for d in r.detections] for r in scan_licenses(documents(spark, list(expected)), {}).collect()}
+    assert [found[i] for i in range(len(expected))] == [[label] if label else [] for label in expected.values()]
+
+
+def test_suppression_matches_all_pairs_and_takes_long_texts(spark):
+    rng = random.Random(5)
+    rules = [SignatureRule(f"r{i}", "licen", " ".join(["license", *words]), 1 + i % 4)
+             for i, words in enumerate([[], ["a"], ["a", "b"], ["a", "b", "a"], ["b"], ["a", "license"], [], ["a"]])]
+    texts = [" ".join(rng.choice(["license", "a", "b"]) for _ in range(60)) for _ in range(80)] + ["license a " * 40_000]
+    for row in scan_licenses(documents(spark, texts), {}, rules).collect():
+        if row.doc_id == 80:
+            assert len(row.detections) == 80_000
+            continue
+        hits = [(r.label, r.priority, len(texts[row.doc_id][:m.start()].split()), len(r.wording.split()))
+                for r in rules for m in re.finditer(f" {r.wording}(?= )", f" {texts[row.doc_id]} ")]
+        hits = [(label, p, first, first + n - 1) for label, p, first, n in hits]
+        kept = {h for h in hits if not any(g[2] <= h[2] and g[3] >= h[3] and (
+            g[1] > h[1] or (g[1] == h[1] and g[3] - g[2] > h[3] - h[2])) for g in hits)}
+        assert {(d.label, d.priority, d.first, d.last) for d in row.detections} == kept
+
+
 def wording_of(pattern, rng):
     """A text that a rule's wording matches, with random options and alternatives."""
     text = re.sub(r"([^()\]])\?", lambda m: rng.choice([m[1], ""]), pattern)
@@ -92,7 +143,7 @@ def test_every_wording_is_found(spark):
 
 def test_short_names_with_versions_are_found(spark):
     expected = {"GPLv3": "gpl-3", "LGPLv2.1+": "lgpl-2.1", "the AGPLv3.": "agpl-3", "Expat license": "mit",
-                "Apache-2.0": "apache-2", "MPL-2.0": "mpl-2", "BSD-3-Clause": "bsd-3-clause", "CC-BY-SA-4.0": "cc-by-sa-4",
+                "Apache-2.0": "apache-2", "BSL license 1.1": "busl-1.1", "BSL-1.0": "boost-1", "MPL-2.0": "mpl-2", "BSD-3-Clause": "bsd-3-clause", "CC-BY-SA-4.0": "cc-by-sa-4",
                 "the apache2 server, python 2.0": None}
     found = {r.doc_id: [d.label for d in r.detections] for r in scan_licenses(documents(spark, list(expected)), {}).collect()}
     assert [found[i] for i in range(len(expected))] == [[label] if label else [] for label in expected.values()]
@@ -282,6 +333,14 @@ def test_segments_are_the_maximal_ones():
         assert [(a, b, pytest.approx(s)) for a, b, s in segments(scores)] == plain(scores)
 
 
+def test_segments_take_linear_time():
+    started = time.process_time()
+    assert len(segments([2.0, *[-1.0, 0.5] * 100_000])) > 1
+    scores = [1.0 + i / 1000 if i % 2 == 0 else -1.5 for i in range(100_000)]
+    segments(scores + [-1.0] + [0.001] * 100_000)
+    assert time.process_time() - started < 5
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     data = f"{data_root}/sf0.1"
     judged = (queries.toxic_documents(spark, data).where("held_out")

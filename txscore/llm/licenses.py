@@ -24,10 +24,12 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BEFORE_VERSION = "(?: version| ver| v)? ?v?"
 # Keywords of names that show a license by their version alone, without the word.  Names of software are none of
 # them, but for Apache: its full versions mostly mean the license, while "apache2" is the server.
-BARE = ("gpl", "lgpl", "agpl", "apache", "mpl", "epl", "eupl", "cddl", "cpl", "artistic", "bsl", "ofl", "odbl", "afl",
-        "osl", "ecl", "zpl", "lppl", "gfdl")
+BARE = ("gpl", "lgpl", "agpl", "apache", "mpl", "epl", "eupl", "cddl", "cpl", "artistic", "bsl", "busl", "ofl", "odbl",
+        "afl", "osl", "ecl", "zpl", "lppl", "gfdl")
 # Every rule and phrase holds one of these, so texts without any need no further look.
 ANCHOR = (r"(?i)licen[cs]|gpl| cc by| cc0|creative commons|public domain|all rights reserved| bsd \d clause| clause bsd"
+          r"|hereby granted|redistribution and use in|endorse or promote products|advertising materials mentioning"
+          r"|unencumbered software|express or implied warranty in no event"
           rf"| (?:{'|'.join(BARE)})(?: software)?{BEFORE_VERSION}\d")
 
 # License families: label, keyword, wording of the name over single-spaced lower-case words, known versions.
@@ -60,7 +62,9 @@ FAMILIES = (
     ("cpl", "cpl", "cpl", ("1 0",)),
     ("artistic", "artistic", "(?:perl )?artistic", ("1 0", "2 0")),
     ("boost", "boost", "boost(?: software)?", ("1 0",)),
-    ("boost", "bsl", "bsl", ("1 0",)),
+    ("busl", "business", "business source", ("1 1",)),
+    ("busl", "bsl", "bsl", ("1 1",)),
+    ("busl", "busl", "busl", ("1 1",)),
     ("ofl", "font", "(?:sil )?open font", ("1 0", "1 1")),
     ("ofl", "ofl", "ofl", ("1 0", "1 1")),
     ("odbl", "database", "open (?:data commons open )?database", ("1 0",)),
@@ -94,6 +98,27 @@ FAMILIES = (
 CC_ELEMENTS = {"": "", "-sa": " share ?alike", "-nc": " non ?commercial", "-nd": " no ?deriv(?:ative)?s?(?: works)?",
                "-nc-sa": " non ?commercial share ?alike", "-nc-nd": " non ?commercial no ?deriv(?:ative)?s?(?: works)?"}
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+# Characteristic sentences of licenses that are often copied without their name: label, keyword, wording.
+SENTENCES = (
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software and"
+                          " associated documentation files"),
+    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without"
+                          " fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"
+                              " provided that the following conditions are met"),
+    ("bsd-3-clause", "endorse", "(?:may|will) be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("boost", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the"
+                            " software and accompanying documentation covered by this license"),
+    ("zlib", "warranty", "without any express or implied warranty in no event will the authors be held liable for any damages"
+                         " arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+
+
+PRIORITIES = (1, 2, 3, 4)
+# Neighbouring hits that are compared with each other.
+COMPARED_HITS = 32
 
 
 @dataclass(frozen=True)
@@ -138,6 +163,9 @@ def signature_rules() -> list[SignatureRule]:
             rules += [SignatureRule(f"cc-by{element}-{_version(version)}", "cc", f"{short}{BEFORE_VERSION}{version}", 3),
                       SignatureRule(f"cc-by{element}-{_version(version)}", "commons",
                                     f"creative commons attribution{spelled}{BEFORE_VERSION}{version}", 3)]
+    # The Boost license has the first version of an abbreviation that mostly means another one.
+    rules += [SignatureRule("boost-1", "bsl", f"bsl(?: licen[cs]e)?{BEFORE_VERSION}1 0", 4)]
+    rules += [SignatureRule(label, keyword, wording, 3) for label, keyword, wording in SENTENCES]
     return rules + [
         SignatureRule("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", 3),
         SignatureRule("public-domain", "domain", "(?:in|into|to) the public domain", 2),
@@ -161,6 +189,46 @@ def _places(words: Column, pattern: Column) -> Column:
     return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is mentioned, also in functions of elements."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _outermost(hits: Column) -> Column:
+    """Hits that lie in no other of higher priority, nor in a longer one of the same, in order of their place.
+
+    Hits are put in order of their start, longest and highest first, and cut into short parts.  Of all earlier parts, the hit that
+    reaches farthest per priority decides, so only hits of one part are compared with each other.
+    """
+    ordered = F.transform(F.array_sort(F.transform(hits, lambda h: F.struct(
+        h["first"].alias("first"), (-h["last"]).alias("back"), (-h["priority"]).alias("rank"), h["label"].alias("label")))),
+        lambda h: F.struct(h["label"].alias("label"), (-h["rank"]).alias("priority"), h["first"].alias("first"),
+                           (-h["back"]).alias("last")))
+    parts = _let(ordered, lambda every: F.transform(
+        F.sequence(F.lit(0), F.ceil(F.size(every) / COMPARED_HITS).cast("int")),
+        lambda i: F.slice(every, i * COMPARED_HITS + 1, COMPARED_HITS)))
+
+    def farthest(part: Column) -> Column:
+        return F.transform(F.array(*map(F.lit, PRIORITIES)), lambda p: F.array_max(F.transform(
+            F.filter(part, lambda h: h["priority"] == p),
+            lambda h: F.struct(h["priority"].alias("priority"), h["last"].alias("last"), (-h["first"]).alias("back")))))
+
+    nothing = F.array(*[F.lit(None)] * len(PRIORITIES)).cast("array<struct<priority: int, last: int, back: int>>")
+
+    def before(parts: Column) -> Column:
+        return F.aggregate(F.transform(parts, farthest), F.array(nothing), lambda seen, far: F.concat(
+            seen, F.array(F.zip_with(F.element_at(seen, -1), far, lambda a, b: F.greatest(a, b)))))
+
+    def outranked(h: Column, by: Column, first: Column) -> Column:
+        longer = (by["last"] > h["last"]) | (first < h["first"])
+        return F.coalesce((first <= h["first"]) & (by["last"] >= h["last"]) & (
+            (by["priority"] > h["priority"]) | ((by["priority"] == h["priority"]) & longer)), F.lit(False))
+
+    return _let(parts, lambda every: F.flatten(F.zip_with(every, before(every), lambda part, far: F.coalesce(
+        F.filter(part, lambda h: ~(F.exists(far, lambda g: outranked(h, g, -g["back"]))
+                                   | F.exists(part, lambda g: outranked(h, g, g["first"])))), F.array()))))
+
+
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], rules: list[SignatureRule] | None = None, *,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find license statements in whole texts.
@@ -211,10 +279,4 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], rules: list[Signa
         .otherwise(none).alias("phrase_hits"),
         F.when(F.size("__present") > 0, hits(gated, ("priority",))).otherwise(none).alias("__all"))
 
-    def outranked(h: Column) -> Column:
-        return F.exists("__all", lambda g: (g["first"] <= h["first"]) & (g["last"] >= h["last"]) & (
-            (g["priority"] > h["priority"])
-            | ((g["priority"] == h["priority"]) & (g["last"] - g["first"] > h["last"] - h["first"]))))
-
-    return found.select(id_col, "n_words", "phrase_hits",
-                        F.filter("__all", lambda h: ~outranked(h)).alias("detections"))
+    return found.select(id_col, "n_words", "phrase_hits", _outermost(F.col("__all")).alias("detections"))

@@ -10,6 +10,7 @@ holding most of the corpus needs no special care.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 UNIFORM_STEP = 2.0 ** -53
 
 
-def poisson_cdf(mean: float) -> list[float]:
-    """P(X <= 0), P(X <= 1), ... of a Poisson variable, up to where the tail is below ``UNIFORM_STEP``.
+def poisson_cdf(mean: float) -> tuple[int, list[float]]:
+    """The least count of a Poisson variable that matters, and P(X <= count) from there on.
 
-    Counts too small to matter are not skipped: their probabilities underflow to 0 and stay in the list.
+    Counts are left out where the probability of all below or above them is less than ``UNIFORM_STEP``, so the list
+    grows with the square root of the mean.
     """
-    total, k, cdf = 0.0, 0, []
+    k = least = max(0, math.floor(mean - 10 * math.sqrt(mean)) - 10)
+    total, cdf = 0.0, []
     while k <= mean or 1.0 - total > UNIFORM_STEP:
         term = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean > 0 else float(k == 0)
         if k > mean and term < UNIFORM_STEP:
@@ -33,7 +36,7 @@ def poisson_cdf(mean: float) -> list[float]:
         total += term
         cdf.append(total)
         k += 1
-    return cdf
+    return least, cdf
 
 
 def source_queue(source: Column, names: list[str]) -> Column:
@@ -78,12 +81,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], rest: float, *, v
     sizes = {r.queue: r.size for r in sized.collect()}
     rates = repetition_rates(sizes, {0: rest, **{i + 1: weights[n] for i, n in enumerate(names)}}, volume)
     # One distribution per queue; a queue without text keeps each row once.
-    cdfs = [poisson_cdf(rates[q]) if q in rates else [0.0, 1.0] for q in range(len(names) + 1)]
+    tables = [poisson_cdf(rates[q]) if q in rates else (1, [1.0]) for q in range(len(names) + 1)]
+    # One constant: as an expression per count, high rates would take the planner long.
+    table = F.element_at(F.from_json(F.lit(json.dumps([{"least": least, "cdf": cdf} for least, cdf in tables])),
+                                     "array<struct<least: int, cdf: array<double>>>"), queue + 1)
 
     digest = F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text_col))
     uniform = F.shiftrightunsigned(digest, 11) * F.lit(UNIFORM_STEP)
-    cdf = F.element_at(F.array(*[F.lit(c) for c in cdfs]), queue + 1)
-    count = F.size(F.filter(cdf, lambda c: c <= uniform))
+    count = table["least"] + F.size(F.filter(table["cdf"], lambda c: c <= uniform))
     copy, order = "__copy", "__order"
     copies = (docs.withColumn(copy, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
               .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(id_col), F.xxhash64(text_col), F.col(copy))))

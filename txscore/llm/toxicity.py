@@ -72,10 +72,10 @@ def segments(scores: list[float]) -> list[tuple[int, int, float]]:
                 back = before[back]
             if back < 0 or right[back] >= high:
                 break
-            start, low = first[back], left[back]
+            start, low, lower = first[back], left[back], before[back]
             for kept in (first, last, left, right, before):
                 del kept[back:]
-            back -= 1
+            back = lower
         for kept, value in ((first, start), (last, at), (left, low), (right, high), (before, back)):
             kept.append(value)
     return [(a, b, high - low) for a, b, low, high in zip(first, last, left, right, strict=True)]
