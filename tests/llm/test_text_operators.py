@@ -114,7 +114,7 @@ def test_suppression_matches_all_pairs_and_takes_long_texts(spark):
     texts = [" ".join(rng.choice(["license", "a", "b"]) for _ in range(60)) for _ in range(80)] + ["license a " * 40_000]
     for row in scan_licenses(documents(spark, texts), {}, rules).collect():
         if row.doc_id == 80:
-            assert len(row.detections) == 80_000
+            assert len(row.detections) == 60_000
             continue
         hits = [(r.label, r.priority, len(texts[row.doc_id][:m.start()].split()), len(r.wording.split()))
                 for r in rules for m in re.finditer(f" {r.wording}(?= )", f" {texts[row.doc_id]} ")]

@@ -223,7 +223,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
                   .mapInArrow(sort_buckets, "hash long, content long, runs array<struct<first: int, last: int>>"))
     windows = fetched.where("crowded").select("hash", "content", "data").mapInArrow(
         hash_windows, "hash long, content long, window long, at int")
-    recurring = windows.groupBy("hash", "window").agg(F.count("*").alias("n")).where("n > 1")
+    # Written first, so that nothing but shuffles stands before the join and Spark can split a very common window.
+    recurring = written(windows.groupBy("hash", "window").agg(F.count("*").alias("n")).where("n > 1").select("hash", "window"),
+                        "recurring-windows")
     by_window = windows.join(recurring, ["hash", "window"], "left_semi").groupBy("hash", "content").agg(
         F.transform(F.collect_list("at"), lambda w: F.struct(w.alias("first"), w.alias("last"))).alias("runs"))
     runs = by_sorting.union(by_window).join(
