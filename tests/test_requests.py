@@ -1,8 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql
+from txscore.operators import messages as msg
+from txscore.operators import model as mdl
 from txscore.operators import requests as req
-from txscore.plans import scoring
+from txscore.plans import scoring, training
+from txscore.sources import tables
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
@@ -52,3 +56,20 @@ def test_bodies_hold_exactly_one_object(spark):
     df = spark.createDataFrame(list(enumerate(good + bad)), "request_id long, body string")
     got = {r.request_id: r.reason for r in req.validate_requests(df).collect()}
     assert got == {i: None if i < len(good) else "bad_json" for i in range(len(good + bad))}
+
+
+def test_monitoring_counts_every_landed_row_once(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    training.initial_training(spark, data, 3)
+    found = scoring.monitor_model(spark, data).collect()
+    rows = msg.decode_rows(tables.topic_messages(spark, data), ("published_at",)).toPandas()
+    days = rows.groupby(rows.published_at.dt.date)
+    assert {r.day: (r.rows, r.frauds) for r in found} == {d: (len(g), g.isFraud.sum()) for d, g in days}
+    _, model = training.current_model(spark, data)
+    known = msg.decode_rows(tables.topic_messages(spark, data)).where(F.col("type").isin("TRANSFER", "CASH_OUT"))
+    scored = mdl.fraud_probability(model, known).select("probability", "isFraud").toPandas()
+    caught = ((scored.probability > 0.5) & (scored.isFraud == 1)).sum()
+    assert sum(r.tp for r in found) == caught
+    for r in found:
+        assert r.tp + r.fp + r.fn + r.tn + r.unscored == r.rows
+        assert r.f1 == (2 * r.tp / (2 * r.tp + r.fp + r.fn) if r.tp + r.fp + r.fn else 0)

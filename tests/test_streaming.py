@@ -3,8 +3,10 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_matches_sql
 from tests.test_model import synthetic
 from txscore.operators import messages as msg
+from txscore.operators import requests as req
 from txscore.plans import scoring, training
 from txscore.sources import landing, tables
 from txscore.sources.topic import TopicSource
@@ -109,3 +111,25 @@ def test_registered_streams_follow_growing_tables(spark, data_root):
             assert landed.count() == want.count() > 0 and landed.exceptAll(want).count() == 0
         totals = jobs.streaming_topic_totals(spark, data).first()
         assert (totals.n_messages, totals.n_rows) == (rows.count(), want.count())
+
+
+def test_sessions_are_those_of_the_whole_table_across_restarts(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    assert_matches_sql(jobs.request_sessions(spark, data), scoring.REQUEST_SESSIONS_SQL, data)
+    assert_matches_sql(jobs.request_sessions(spark, data), scoring.REQUEST_SESSIONS_SQL, data)
+    # The same requests in three files, cut inside sessions, late ones included, read by three runs.
+    requests = tables.score_requests(spark, data)
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for part in (1, 0, 2):
+        requests.where(F.col("request_id") % 3 == part).coalesce(1).write.mode("append").parquet(folder)
+        jobs.start_sessions(spark, folder, root).awaitTermination()
+    assert_matches_sql(jobs.read_sessions(spark, root), scoring.REQUEST_SESSIONS_SQL, data)
+
+
+def test_a_request_exactly_the_gap_later_continues_the_session(spark):
+    times = ["2026-03-01 00:00:10", "2026-03-01 00:01:10", "2026-03-01 00:02:10.000001", "2026-03-01 00:02:11"]
+    requests = spark.createDataFrame([(i, t, "c", None) for i, t in enumerate(times)],
+                                     "request_id long, received_at string, client_ref string, body string").withColumn(
+        "received_at", F.to_timestamp("received_at"))
+    rows = req.sessions_of(req.session_slots(requests, 60), 60).orderBy("session_start").collect()
+    assert [(r.requests, r.invalid_requests) for r in rows] == [(2, 2), (2, 2)]

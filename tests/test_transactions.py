@@ -1,3 +1,5 @@
+import random
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from tests.helpers import assert_matches_sql, duck
 from txscore.operators import stats
 from txscore.operators import transactions as ops
 from txscore.plans import transactions as jobs
+from txscore.sources import tables
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
@@ -97,3 +100,31 @@ def test_approx_quantiles_within_rank_error(spark, data_root, sf):
         assert at_or_below > below  # the value is present in the group
         target = r.q * n
         assert below - (0.001 * n + 1) <= target <= at_or_below + 0.001 * n + 1
+
+
+def plain_matches(rows, span):
+    """Every transfer in order takes the first fitting cash-out that is left."""
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    taken, found = set(), {}
+    for i, (row, step, kind, amount) in enumerate(order):
+        if kind == "TRANSFER":
+            fits = (r for r in order[i + 1:] if r[2] == "CASH_OUT" and r[3] == amount and r[1] <= step + span and r[0] not in taken)
+            closer = next(fits, None)
+            taken |= {closer[0]} if closer else set()
+            found[row] = (amount, closer and closer[0], closer and closer[1] - step)
+    return found
+
+
+@pytest.mark.parametrize("seed, steps, amounts", [(1, 200, 4), (2, 60, 1), (3, 12, 2), (4, 700, 30)])
+def test_cash_outs_are_traced_in_order(spark, tmp_path, seed, steps, amounts):
+    """Made-up exports in which few amounts, or one, hold all rows."""
+    rng = random.Random(seed)
+    rows = [(i, rng.randrange(1, steps), rng.choice(["TRANSFER", "CASH_OUT", "CASH_OUT", "PAYMENT"][seed % 2:]),
+             rng.choice([0.1 * a for a in range(1, amounts + 1)])) for i in rng.sample(range(5000), 900)]
+    odd = [(9001, 3, "TRANSFER", None), (9002, 3, "TRANSFER", 0.0), (9003, 3, "TRANSFER", float("nan")),
+           (9004, 3, "TRANSFER", float("inf")), (9005, 3, " TRANSFER", 0.1), (9006, 3, "TRANSFER", 77.0)]
+    table = [(i, s, t, a, "a", 0.0, 0.0, "b", 0.0, 0.0, 0, 0) for i, s, t, a in rows + odd]
+    spark.createDataFrame(table, tables.TXN_LOG_SCHEMA).write.parquet(f"{tmp_path}/txn_log.parquet")
+    found = jobs.trace_cash_outs(spark, str(tmp_path))
+    assert dict(found.dtypes) == {"transfer_row_seq": "bigint", "amount": "double", "cash_out_row_seq": "bigint", "hours_between": "int"}
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == plain_matches(rows, 24) | {9006: (77.0, None, None)}

@@ -6,7 +6,7 @@ model.  Keys may come in any order, with any spacing and extra keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore import config
@@ -74,3 +74,29 @@ def request_retries(requests: DataFrame) -> DataFrame:
                  F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
             .where(F.col("copies") >= 2)
             .drop("body"))
+
+
+def session_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """Requests summed up per client and slot of time as long as the gap; those of one slot share a session.
+
+    A busy client's requests are so combined before they are shuffled.  Requests without a client are left out.
+    """
+    judged = judge_requests(requests.where(F.col("client_ref").isNotNull()))
+    slot = F.floor(F.unix_micros("received_at") / (gap_seconds * 1_000_000))
+    return judged.groupBy("client_ref", slot.alias("slot")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count("*").alias("requests"),
+        F.count_if(F.col("reason").isNotNull()).alias("invalid_requests"))
+
+
+def sessions_of(slots: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions from the slots of any number of batches: a request at most the gap after another continues its session."""
+    whole = slots.groupBy("client_ref", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"),
+        F.sum("invalid_requests").alias("invalid_requests"))
+    order = Window.partitionBy("client_ref").orderBy("slot")
+    opens = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > gap_seconds * 1_000_000
+    marked = whole.withColumn("opens", F.coalesce(opens, F.lit(True)))
+    numbered = marked.withColumn("session", F.count_if("opens").over(order))
+    return numbered.groupBy("client_ref", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests"),
+        F.sum("invalid_requests").alias("invalid_requests")).drop("session")

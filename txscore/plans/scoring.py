@@ -7,7 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore import config
+from txscore.functions import metrics as M
 from txscore.functions.formatting import percent_text, response_json
+from txscore.operators import messages as msg
 from txscore.operators import model as mdl
 from txscore.operators import requests as req
 from txscore.plans import training
@@ -42,6 +45,27 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with(model, tables.score_requests(spark, data_dir))
 
 
+def monitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the current model does on landed transactions, per UTC day of their message.
+
+    Rows of types that the model doesn't know are counted as unscored; all others by their prediction and label.
+    """
+    _, model = training.current_model(spark, data_dir)
+    known = mdl.type_labels(model)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("published_at") / 86_400).cast("int"))
+    topic = tables.topic_messages(spark, data_dir)
+    rows = msg.decode_rows(topic, ("published_at",)).withColumns({"day": day, "known": F.col("type").isin(known)})
+    # Rows of other types take any known one through the model, so that all are decoded and read once.
+    rows = rows.withColumn("type", F.when(F.col("known"), F.col("type")).otherwise(known[0]))
+    scored = mdl.fraud_probability(mdl.carrying(model, ["day", "known"]), rows)
+    fraud, predicted = F.col(config.LABEL) == 1, F.col("probability") > config.THRESHOLD
+    counts = scored.groupBy("day").agg(
+        F.count("*").alias("rows"), F.count_if(fraud).alias("frauds"), F.count_if(~F.col("known")).alias("unscored"),
+        *[F.count_if(F.col("known") & case).alias(name) for name, case in (
+            ("tp", predicted & fraud), ("fp", predicted & ~fraud), ("fn", ~predicted & fraud), ("tn", ~predicted & ~fraud))])
+    return counts.select("*", M.precision().alias("precision"), M.recall().alias("recall"), M.f1().alias("f1"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 VALIDATE_REQUESTS_SQL = """
@@ -81,3 +105,17 @@ SELECT min(request_id) AS first_request_id, count(*) AS copies,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM score_requests WHERE body IS NOT NULL GROUP BY body HAVING count(*) >= 2
 """
+
+REQUEST_SESSIONS_SQL = f"""
+WITH judged AS ({VALIDATE_REQUESTS_SQL}),
+r AS (
+  SELECT client_ref, received_at, NOT valid AS invalid,
+         received_at > lag(received_at) OVER (PARTITION BY client_ref ORDER BY received_at) + INTERVAL 1 MINUTE AS opens
+  FROM score_requests JOIN judged USING (request_id) WHERE client_ref IS NOT NULL
+), s AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY client_ref ORDER BY received_at) AS session FROM r
+)
+SELECT client_ref, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS requests,
+       count(*) FILTER (WHERE invalid) AS invalid_requests
+FROM s GROUP BY client_ref, session
+"""

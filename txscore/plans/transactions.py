@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txscore.operators import prepare
 from txscore.operators import transactions as ops
+from txscore.operators.matching import match_in_order
 from txscore.sources import tables
 from txscore.sources.state import new_id, workspace
 
+# Hours within which transferred money is expected to be cashed out.
+CASH_OUT_STEPS = 24
+
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.filter_types(tables.txn_log(spark, data_dir))
@@ -71,6 +76,16 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.profile_amounts(tables.txn_log(spark, data_dir))
 
 
+def trace_cash_outs(spark: SparkSession, data_dir: str, span: int = CASH_OUT_STEPS) -> DataFrame:
+    """Every transfer with the cash-out of the same amount that follows within ``span`` hours, each used once."""
+    amount = F.col("amount")
+    rows = tables.txn_log(spark, data_dir).where(
+        F.col("type").isin("TRANSFER", "CASH_OUT") & (amount > 0) & ~F.isnan(amount) & (amount < float("inf")))
+    found = match_in_order(rows, F.col("type") == "TRANSFER", span)
+    return found.select(F.col("opener").alias("transfer_row_seq"), "amount", F.col("closer").alias("cash_out_row_seq"),
+                        (F.col("closer_step") - F.col("opener_step")).alias("hours_between"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _KEPT = "type IN ('TRANSFER', 'CASH_OUT')"

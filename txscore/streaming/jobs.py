@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txscore.operators import messages as msg
+from txscore.operators import requests as req
 from txscore.plans import scoring, training
 from txscore.sources import landing, tables
 from txscore.sources.state import append_new, read_or_none, workspace
@@ -173,3 +174,42 @@ def streaming_topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     df = read_or_none(spark, f"{root}/totals", spark.createDataFrame([], TOTALS_SCHEMA).schema)
     return df if df is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+
+
+# ---------------------------------------------------------------- request sessions
+
+SLOTS_SCHEMA = ("client_ref string, slot long, first timestamp, last timestamp, requests long, invalid_requests long, "
+                "batch_id long")
+SESSION_GAP_SECONDS = 60
+
+
+def start_sessions(spark: SparkSession, requests_path: str, root: str, gap_seconds: int = SESSION_GAP_SECONDS, *,
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Sum up arriving requests per client and slot of time; every micro-batch writes its own part.
+
+    A replayed micro-batch overwrites its part.  Requests may arrive in any order and however late.
+    """
+    reader = spark.readStream.schema(tables.SCORE_REQUESTS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def sum_up(batch: DataFrame, epoch_id: int) -> None:
+        (req.session_slots(batch, gap_seconds).withColumn("batch_id", F.lit(epoch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/slots"))
+
+    writer = reader.parquet(requests_path).writeStream.foreachBatch(sum_up).option("checkpointLocation", f"{root}/_checkpoint")
+    return _run(writer, available_now)
+
+
+def read_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions of all requests streamed so far, open ones included."""
+    schema = spark.createDataFrame([], SLOTS_SCHEMA).schema
+    slots = read_or_none(spark, f"{root}/slots", schema)
+    return req.sessions_of(slots if slots is not None else spark.createDataFrame([], schema), gap_seconds)
+
+
+def request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of scoring requests per client, from the request table read as a stream."""
+    root = f"{workspace(spark, data_dir)}/stream_sessions"
+    start_sessions(spark, table_feed(spark, data_dir, "score_requests", ["request_id"], root), root).awaitTermination()
+    return read_sessions(spark, root)
