@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txscore.llm.mixing import source_queue
@@ -30,6 +30,8 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 # Runs of white space (as SPLIT's \s means it) that are encoded on their own, as SPLIT would exhaust its stack on them.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 LANE_TOKENS = 4_000_000
+# Lanes whose tokens are summed up together.
+LANES_TOGETHER = 1024
 # The largest sources have queues of their own; all others take turns in a shared one.
 MOST_QUEUES = 32
 # A queue is served once it may place this many tokens, so small sources don't crumble into single tokens.
@@ -179,9 +181,17 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 1
 
     # Credit that the lanes before one leave to each queue: its share of their tokens, less what it had.
     every = narrow.groupBy(lane).agg(*[F.sum(F.when(queue == q, F.col("n")).otherwise(0)).alias(f"n{q}") for q in sizes])
-    before = Window.partitionBy(F.lit(0)).orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    had = [F.coalesce(F.sum(f"n{q}").over(before), F.lit(0)) for q in sizes]
-    carried = every.select("lane", F.array(*had).alias("had"))
+    # Lanes are summed up in groups first, so that no task orders more than a group or the groups' totals.
+    every = every.withColumn("group", F.floor(F.col("lane") / LANES_TOGETHER))
+
+    def ahead(rows: DataFrame, order: WindowSpec, prefix: str) -> DataFrame:
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({f"{prefix}{q}": F.coalesce(F.sum(f"n{q}").over(before), F.lit(0)) for q in sizes})
+
+    groups = ahead(every.groupBy("group").agg(*[F.sum(f"n{q}").alias(f"n{q}") for q in sizes]),
+                   Window.partitionBy(F.lit(0)).orderBy("group"), "groups").drop(*[f"n{q}" for q in sizes])
+    carried = ahead(every, Window.partitionBy("group").orderBy("lane"), "lanes").join(groups, "group").select(
+        "lane", F.array(*[F.col(f"lanes{q}") + F.col(f"groups{q}") for q in sizes]).alias("had"))
 
     def pack_lane(key: tuple, rows: pa.Table, credits: pa.Table) -> pa.Table:
         width = np.uint16 if load_tokenizer(tokenizer).max_token_value < 1 << 16 and end_id < 1 << 16 else np.uint32

@@ -60,7 +60,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every page's address, and the rule or pattern that gave it."""
-    return judge_urls(read(spark, data_dir, "pages"), URL_RULES, URL_PATTERNS)
+    found = judge_urls(read(spark, data_dir, "pages"), URL_RULES, URL_PATTERNS)
+    return found.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tasks that one search is cut into at most.
+MOST_TASKS = 20_000
+
 
 def is_finite(vector: Column) -> Column:
     """True if a vector is present and all its components are finite numbers."""
@@ -34,9 +37,9 @@ def search_in_blocks(queries: DataFrame, blocks: DataFrame, n_query_blocks: int,
 
     ``queries`` carries its block in ``query_block`` and ``blocks`` in ``block``; both counts are such
     that one block of each fits a task.  ``search`` returns query_id, vec_id and score.  Ties go to the
-    smaller vec_id.
+    smaller vec_id.  Beyond ``MOST_TASKS`` pairs of blocks, a task searches several, one after another.
     """
-    pairs = max(1, n_query_blocks * n_blocks)
+    pairs = min(MOST_TASKS, max(1, n_query_blocks * n_blocks))
     keys = ["query_block", "block"]
     left = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, n_blocks - 1)))))
     right = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(max(0, n_query_blocks - 1)))))
