@@ -1,11 +1,13 @@
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql
 from txscore.operators import evaluation as ev
 from txscore.plans import evaluation as jobs
+from txscore.sources import tables
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
@@ -117,3 +119,20 @@ def test_run_recorded_late_takes_its_own_place(spark, data_root, scratch):
     spark.catalog.refreshByPath(data_dir)
     after = {r.run_seq: r.run_id for r in jobs.model_registry(spark, data_dir).collect()}
     assert sorted(after) == list(range(1, before + 2)) and after[1] == first
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_calibration_is_the_isotonic_fit(spark, data_root, sf):
+    """Each value is the greatest, over starts before it, of the least mean over ends behind it."""
+    data = f"{data_root}/{sf}"
+    rows = tables.model_scores(spark, data).where("role <> 'candidate' AND probability IS NOT NULL").distinct().toPandas()
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in jobs.calibrate_scores(spark, data).collect()}
+    expected = {}
+    for key, group in rows.groupby(["run_id", "role", "model_id"], dropna=False):
+        points = group.groupby("probability").isFraud.agg(["count", "sum"])
+        n, f = (np.concatenate([[0], points[c].cumsum()]) for c in ("count", "sum"))
+        means = np.array([[(f[k] - f[j]) / (n[k] - n[j]) if k > j else np.inf for k in range(1, len(n))] for j in range(len(points))])
+        for i, (p, (count, frauds)) in enumerate(points.iterrows()):
+            model = key[2] if isinstance(key[2], str) else None
+            expected[(*key[:2], model, p)] = (count, frauds, pytest.approx(means[:i + 1, i:].min(1).max()))
+    assert found == expected and expected

@@ -9,6 +9,10 @@ so every operator first keeps one row per score_id.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,8 @@ MODEL_KEYS = ["run_id", "role", "model_id"]
 HOLDOUT_ROLES = ("current", "challenger")
 # Equal-width probability buckets for the running sums behind AUC and AP.
 PROBABILITY_BUCKETS = 1024
+# Slices of probability that are calibrated in parallel.
+CALIBRATED_SLICES = 1 << 16
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
@@ -240,3 +246,65 @@ def format_probability(scores: DataFrame) -> DataFrame:
     s = distinct_scores(scores).where(F.col("probability").isNotNull())
     text = percent_text(F.col("probability"))
     return s.select("score_id", text.alias("text"), response_json(text).alias("response"))
+
+
+def pool_adjacent(points: Iterable[tuple]) -> Iterator[tuple]:
+    """Isotonic means of points (owner, x, weight, total) that come by owner and x.
+
+    Neighbours whose means fall are pooled until none does.  Yields per point its owner and x, and the first x, total and
+    weight of its pool.
+    """
+    owner, xs, pools = None, [], []
+
+    def settled() -> Iterator[tuple]:
+        for at, (first, weight, total) in enumerate(pools):
+            end = pools[at + 1][0] if at + 1 < len(pools) else len(xs)
+            for x in xs[first:end]:
+                yield owner, x, xs[first], total, weight
+
+    for own, x, weight, total in points:
+        if own != owner:
+            yield from settled()
+            owner, xs, pools = own, [], []
+        first = len(xs)
+        xs.append(x)
+        while pools and pools[-1][2] * weight >= total * pools[-1][1]:
+            first, more, rest = pools.pop()
+            weight, total = weight + more, total + rest
+        pools.append((first, weight, total))
+    yield from settled()
+
+
+def calibrate_scores(scores: DataFrame) -> DataFrame:
+    """Every model's distinct probabilities with the fraud share that the holdout shows for them.
+
+    The corrected probabilities never fall as the model's rise, and are the closest such ones by squared error.  Narrow
+    slices of probability are pooled in parallel, and then the slices' pools per model, which gives the same pools as
+    all points at once.
+    """
+    counted = holdout_scores(scores).where(F.col("probability").isNotNull()).groupBy(*MODEL_KEYS, "probability").agg(
+        F.count("*").alias("rows"), F.count_if(F.col(config.LABEL) == 1).alias("frauds"))
+    keys = ", ".join(f"{k} string" for k in MODEL_KEYS)
+
+    def pooled(rows: DataFrame, x: str, owner: list[str]) -> DataFrame:
+        def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            points = ((row[:-3], *row[-3:]) for batch in batches
+                      for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+            found = pool_adjacent(points)
+            while part := list(islice(found, 10_000)):
+                owners, at, first, total, weight = zip(*part, strict=True)
+                names = [pa.array([o[i] for o in owners], pa.string()) for i in range(len(MODEL_KEYS))]
+                yield pa.RecordBatch.from_arrays(
+                    [*names, pa.array(at, pa.float64()), pa.array(first, pa.float64()),
+                     pa.array([t / w for t, w in zip(total, weight, strict=True)], pa.float64())],
+                    [*MODEL_KEYS, x, "pool", "share"])
+
+        return (rows.select(*owner, x, "rows", "frauds").repartition(*owner).sortWithinPartitions(*owner, x)
+                .mapInArrow(pool, f"{keys}, {x} double, pool double, share double"))
+
+    slices = counted.withColumn("slice", F.floor(F.col("probability") * CALIBRATED_SLICES))
+    points = join_null_safe(counted, pooled(slices, "probability", [*MODEL_KEYS, "slice"]).drop("share"),
+                            [*MODEL_KEYS, "probability"])
+    pools = points.groupBy(*MODEL_KEYS, F.col("pool").alias("low")).agg(F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds"))
+    final = pooled(pools, "low", MODEL_KEYS).select(*MODEL_KEYS, F.col("low").alias("pool"), F.col("share").alias("calibrated"))
+    return join_null_safe(points, final, [*MODEL_KEYS, "pool"]).select(*MODEL_KEYS, "probability", "rows", "frauds", "calibrated")
