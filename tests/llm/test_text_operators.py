@@ -171,16 +171,17 @@ def test_repeated_strings_are_removed_exactly(spark, length):
     assert [got[i] for i in range(len(texts))] == without_repeats(texts, length)
 
 
-def test_a_common_passage_in_many_surroundings_is_split(spark):
+@pytest.mark.parametrize("length", [100, 150])
+def test_a_common_passage_in_many_surroundings_is_split(spark, length):
     rng = random.Random(6)
     passage = "".join(rng.choice("abcdefgh") for _ in range(150))
     texts = ["".join(rng.choice("abcd") for _ in range(90)) + passage + rng.choice(["", "xy", "same ending"])
              + "".join(rng.choice("abcd") for _ in range(90)) for _ in range(80)]
     texts += texts[:2]
-    expected = without_repeats(texts, 100)
+    expected = without_repeats(texts, length)
     for bucket in (1, 2000, 1 << 18):
         got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept))
-               for r in remove_repeats(documents(spark, texts), length=100, bucket=bucket).collect()}
+               for r in remove_repeats(documents(spark, texts), length=length, bucket=bucket).collect()}
         assert [got[i] for i in range(len(texts))] == expected
 
 

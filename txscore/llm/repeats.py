@@ -11,8 +11,9 @@ time, with long ties resolved by the ranks of a difference cover; equal windows
 are then neighbours.
 
 One very common passage with ever new surroundings gives a hash more differing
-segments than a bucket holds.  Such a hash is split further, by the hash of each
-whole window, which equal windows share too; no task ever holds all of it.
+segments than a bucket holds.  These segments are then treated like texts of their
+own, with grams twice as long, until every hash fits a bucket; grams as long as the
+windows leave no surroundings to differ in.  No task ever holds all of such a passage.
 """
 
 from __future__ import annotations
@@ -64,13 +65,12 @@ def string_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:-length]) * DOWN[:len(sums) - length])
 
 
-def segment(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Segments of a text, as arrays: smallest gram hash, hash of the content, loops, first window, windows.
+def segment(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Segments of a text, as arrays: smallest hash of a gram, hash of the content, loops, first window, windows.
 
     A segment's content runs from its first window's first byte to its last window's last.  ``loops`` marks
     segments in which the smallest gram recurs, without which none of its windows can equal another.
     """
-    gram = min(GRAM, length)
     for first in range(0, len(data) - length + 1, HASHED - length):
         part = data[first:first + HASHED - 1]
         windows = len(part) - length + 1
@@ -140,45 +140,38 @@ def cut(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     return b"".join(kept), removed, runs
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                   carry: list[str] | None = None, bucket: int = BUCKET) -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
+def recurring_spans(texts: DataFrame, length: int, bucket: int, gram: int, parts: bool = False) -> DataFrame:
+    """Where strings of ``length`` bytes stand that also start anywhere else: doc, digest, spans (first byte, end).
 
-    Texts count as UTF-8 bytes, null as empty.  Strings lie within one text; all their occurrences go, in
-    the same text too, and are judged on the input.  Repeated rows repeat each other.  ``bucket`` is how
-    much text is sorted at a time.
-
-    Returns per row: ``id_col``, the columns ``carry`` as they are, n_bytes, n_removed, n_spans (maximal
-    removed runs) and ``kept`` (the remaining bytes, which may hold parts of characters).
+    ``texts`` holds data under doc and digest; texts without such strings are left out.  ``gram`` is the length of the
+    grams that deal strings to buckets.  ``parts`` says that strings of texts with another doc can't be equal.
     """
-    bytes_of = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    # Rows are known by id and content, so rows equal in both share one answer.
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"),
-                        F.xxhash64(bytes_of).alias("digest"), bytes_of.alias("data"),
-                        F.struct(F.col(id_col).alias("id"), *(carry or [])).alias("row"))
-
     def segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, digest, data in zip(*batch.columns, strict=True):
-                for least, content, loops, start, windows in segment(np.frombuffer(data.as_buffer(), np.uint8), length):
+                own = np.int64(doc.as_py() if parts else 0)
+                for least, content, loops, start, windows in segment(np.frombuffer(data.as_buffer(), np.uint8), length, gram):
                     same = np.ones(len(start), np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(same * doc.as_py()), pa.array(same * digest.as_py()), pa.array(least), pa.array(content),
+                        [pa.array(same * doc.as_py()), pa.array(same * digest.as_py()), pa.array(least), pa.array(content ^ own),
                          pa.array(loops), pa.array(start, pa.int32()), pa.array(windows, pa.int32())],
                         ["doc", "digest", "hash", "content", "loops", "start", "windows"])
 
     segments = texts.where(F.octet_length("data") >= length).select("doc", "digest", "data").mapInArrow(segments_of, SEGMENT)
-    # Hashes held by more than one segment, or by one that may repeat itself.
-    shared = (segments.groupBy("hash").agg(F.count("*").alias("n"), F.min("content").alias("low"),
-                                           F.max("content").alias("high"), F.max("loops").alias("loops"))
-              .where("n > 1 OR loops").select("hash", (F.col("loops") | (F.col("low") != F.col("high"))).alias("differ")))
+    # Hashes held by more than one segment, or by one that may repeat itself.  Tables to join with are written first, so
+    # that nothing but shuffles stands before the join and Spark can split a very common hash or content.
+    shared = written(segments.groupBy("hash").agg(
+        F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("loops").alias("loops"))
+        .where("n > 1 OR loops").select("hash", (F.col("loops") | (F.col("low") != F.col("high"))).alias("differ")), "shared-hashes")
     found = written(segments.join(shared, "hash"), "shared-segments")
 
     # One copy of every content that must be compared; contents that occur twice are repeated whole.
     contents = written(found.where("differ").groupBy("hash", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "digest", "start", "windows")).alias("at")), "contents")
+    # Strings that share a gram of their own length are equal, so such grams never crowd a hash.
     crowded = written(contents.groupBy("hash").agg(F.sum(F.col("at.windows") + length - 1).alias("size"))
-                      .where(F.col("size") > bucket).select("hash", F.lit(True).alias("crowded")), "crowded-hashes")
+                      .where((F.col("size") > bucket) & F.lit(gram < length)).select("hash", F.lit(True).alias("crowded")),
+                      "crowded-hashes")
     wanted = contents.join(crowded, "hash", "left").groupBy("at.doc", "at.digest").agg(
         F.collect_list(F.struct("hash", "content", "at.start", "at.windows",
                                 F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("parts"))
@@ -194,9 +187,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
             runs = repeated_windows([np.frombuffer(r[3], np.uint8) for r in unique], [r[2] for r in unique], length)
             return pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in unique], pa.int64()), pa.array([r[1] for r in unique], pa.int64()),
-                 pa.array([[{"first": a, "last": b} for a, b in run] for run in runs],
-                          pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
-                ["hash", "content", "runs"])
+                 pa.array([[{"first": a, "end": b + length} for a, b in run] for run in runs],
+                          pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))],
+                ["hash", "content", "inner"])
 
         rows, size = [], 0
         for batch in batches:
@@ -209,37 +202,43 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
         if rows:
             yield solve(rows)
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for least, content, data in zip(*batch.columns, strict=True):
-                own = string_hashes(running_sums(np.frombuffer(data.as_buffer(), np.uint8)), length).view(np.int64)
-                same = np.ones(len(own), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(same * least.as_py()), pa.array(same * content.as_py()), pa.array(own),
-                     pa.array(np.arange(len(own), dtype=np.int32))], ["hash", "content", "window", "at"])
-
-    by_sorting = (fetched.where("NOT crowded").select("hash", "content", "windows", "data").repartition("hash")
-                  .sortWithinPartitions("hash")
-                  .mapInArrow(sort_buckets, "hash long, content long, runs array<struct<first: int, last: int>>"))
-    windows = fetched.where("crowded").select("hash", "content", "data").mapInArrow(
-        hash_windows, "hash long, content long, window long, at int")
-    # Written first, so that nothing but shuffles stands before the join and Spark can split a very common window.
-    recurring = written(windows.groupBy("hash", "window").agg(F.count("*").alias("n")).where("n > 1").select("hash", "window"),
-                        "recurring-windows")
-    by_window = windows.join(recurring, ["hash", "window"], "left_semi").groupBy("hash", "content").agg(
-        F.transform(F.collect_list("at"), lambda w: F.struct(w.alias("first"), w.alias("last"))).alias("runs"))
-    runs = by_sorting.union(by_window).join(
-        contents.where("n > 1").select("hash", "content", F.lit(True).alias("twice")), ["hash", "content"], "full")
-
-    def span(first: Column, last: Column) -> Column:
-        return F.struct((F.col("start") + first).alias("first"), (F.col("start") + last + length).alias("end"))
-
-    whole = F.array(span(F.lit(0), F.col("windows") - 1))
-    spans = (found.join(runs, ["hash", "content"], "left")
-             .select("doc", "digest", F.when(~F.col("differ") | F.col("twice"), whole).otherwise(
-                 F.transform("runs", lambda r: span(r["first"], r["last"]))).alias("spans"))
-             .where(F.size("spans") > 0).groupBy("doc", "digest")
-             .agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    inner = (fetched.where("NOT crowded").select("hash", "content", "windows", "data").repartition("hash")
+             .sortWithinPartitions("hash")
+             .mapInArrow(sort_buckets, "hash long, content long, inner array<struct<first: int, end: int>>"))
+    if not crowded.isEmpty():
+        pieces = fetched.where("crowded").select(F.col("hash").alias("doc"), F.col("content").alias("digest"), "data")
+        inner = inner.union(recurring_spans(pieces, length, bucket, min(2 * gram, length), parts=True))
+    compared = written(inner.join(contents.where("n > 1").select("hash", "content", F.lit(True).alias("twice")),
+                                  ["hash", "content"], "full"), "compared-spans")
+
+    def span(first: Column, end: Column) -> Column:
+        return F.struct((F.col("start") + first).alias("first"), (F.col("start") + end).alias("end"))
+
+    whole = F.array(span(F.lit(0), F.col("windows") + length - 1))
+    return (found.join(compared, ["hash", "content"], "left")
+            .select("doc", "digest", F.when(~F.col("differ") | F.col("twice"), whole).otherwise(
+                F.transform("inner", lambda s: span(s["first"], s["end"]))).alias("spans"))
+            .where(F.size("spans") > 0).groupBy("doc", "digest")
+            .agg(F.flatten(F.collect_list("spans")).alias("spans")))
+
+
+def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                   carry: list[str] | None = None, bucket: int = BUCKET) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
+
+    Texts count as UTF-8 bytes, null as empty.  Strings lie within one text; all their occurrences go, in
+    the same text too, and are judged on the input.  Repeated rows repeat each other.  ``bucket`` is how
+    much text is sorted at a time.
+
+    Returns per row: ``id_col``, the columns ``carry`` as they are, n_bytes, n_removed, n_spans (maximal
+    removed runs) and ``kept`` (the remaining bytes, which may hold parts of characters).
+    """
+    bytes_of = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    # Rows are known by id and content, so rows equal in both share one answer.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"),
+                        F.xxhash64(bytes_of).alias("digest"), bytes_of.alias("data"),
+                        F.struct(F.col(id_col).alias("id"), *(carry or [])).alias("row"))
+    spans = recurring_spans(texts, length, bucket, min(GRAM, length))
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def keep(data: pa.Array, spans: pa.Array) -> pa.Array:
