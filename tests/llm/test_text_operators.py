@@ -279,6 +279,18 @@ def test_packing_round_trip(spark):
         assert [r.offset for r in sorted(rows, key=lambda r: r.offset)] == ends[:-1] and ends[-1].bit_count() == 1
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    """Sequences decode to the documents that lie in them, so training needs no other table."""
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    bpe = packing.load_tokenizer(queries.tokenizer_path())
+    texts = ["Hello  world, it's 2024!", None, "ñandú 漢字 " * 700, *[f"text {i} of many" for i in range(40)]]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts), os.devnull)
+    read = [(r.doc_id, r.start, r.ids) for r in packed.orderBy("sequence_id", "offset").collect()]
+    for doc, text in enumerate(texts):
+        *ids, end = [i for _, _, part in sorted(r for r in read if r[0] == doc) for i in part]
+        assert bpe.decode(ids) == (text or "") and end == 1
+
+
 def test_sequences_keep_the_target_mix():
     queues = {0: [(i, 500) for i in range(120)], 1: [(200 + i, 50) for i in range(800)]}
     pieces = packing.fill_sequences(queues, {0: 30.0}, {0: 0.6, 1: 0.4}, 1000)

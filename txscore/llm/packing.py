@@ -153,8 +153,8 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 1
     documents left allow.
 
     Returns per piece: ``id_col``, start (the document's tokens before it), length, ids_crc32 (of its ids
-    as little-endian 32-bit numbers), doc_tokens, sequence_id and offset.  Null and empty texts are a lone
-    ``end_id``.  Repeated rows are packed each; an empty table gives no pieces.  No sequence needs padding:
+    as little-endian 32-bit numbers), doc_tokens, sequence_id, offset and ids, its tokens: a sequence's
+    ids, by offset, are what a model reads.  Null and empty texts are a lone ``end_id``.  Repeated rows are packed each; an empty table gives no pieces.  No sequence needs padding:
     the few shorter ones, at the end of each lane, are powers of two.
     """
     @F.arrow_udf("binary")
@@ -218,14 +218,17 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 1
                                          | (start[1:] != start[:-1] + n[:-1])))
         n = np.add.reduceat(n, first)
         doc, start, sequence, offset = doc[first], start[first], sequence[first], offset[first]
-        crc = [zlib.crc32(ids[d][a:a + k].astype("<u4")) for d, a, k in zip(doc, start, n, strict=True)]
+        placed = np.concatenate([ids[d][a:a + k] for d, a, k in zip(doc, start, n, strict=True)]).astype("<u4")
+        ends = np.append(0, np.cumsum(n))
+        crc = [zlib.crc32(placed[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.table({
             "doc": rows["doc"].take(pa.array(doc)), "start": start, "length": n, "ids_crc32": pa.array(crc, pa.int64()),
             "doc_tokens": tokens_of[doc],
-            "sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset})
+            "sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset,
+            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(placed.view(np.int32)))})
 
     packed = (tokens.select(lane, queue, F.when(queue == 0, F.col("source")).alias("source"), "row", "doc", "ids").repartition(lanes, "lane").groupBy("lane")
               .cogroup(carried.repartition(lanes, "lane").groupBy("lane"))
               .applyInArrow(pack_lane, f"doc {id_type.simpleString()}, start long, length long, ids_crc32 long, "
-                                       "doc_tokens long, sequence_id long, offset long"))
+                                       "doc_tokens long, sequence_id long, offset long, ids array<int>"))
     return packed.withColumnRenamed("doc", id_col)
