@@ -49,6 +49,22 @@ def test_scoring_jobs_use_the_current_model(spark, trained):
     assert answers.where(~F.col("response").startswith('{"Probability of fraud":"% ')).count() == 0
 
 
+def test_retraining_decodes_messages_once(spark, trained, monkeypatch):
+    """Sampling, folds and fits read rows that were decoded before, not the messages."""
+    data_dir, _ = trained
+    given = []
+
+    def stop(train, *args, **kwargs):
+        given.append(train)
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "tune_and_fit", stop)
+    with pytest.raises(InterruptedError):
+        training.retrain_cycle(spark, data_dir, n_rounds=ROUNDS)
+    assert given[0].where("origin = 'landed'").count() > 0
+    assert not [f for f in given[0].inputFiles() if "topic_messages" in f]
+
+
 def test_retrain_cycle_runs_once_per_pending_batch(spark, trained):
     data_dir, _ = trained
     first = training.retrain_cycle(spark, data_dir, n_rounds=ROUNDS).collect()
