@@ -4,6 +4,7 @@ partial aggregation, per-partition top-k and shuffle-free scoring."""
 from pyspark.sql import functions as F
 
 from tests.test_model import synthetic
+from txscore.operators import messages
 from txscore.plans import preparation, scoring, training, transactions
 from txscore.sources import tables
 
@@ -38,6 +39,12 @@ def test_scoring_requests_needs_no_shuffle(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_messages_are_dealt_out_before_they_are_parsed(spark, data_root):
+    plan = _plan(messages.decode_rows(tables.topic_messages(spark, f"{data_root}/sf0.01")))
+    parsing, source = plan.split("REPARTITION_BY_NUM")
+    assert "parseJson" in parsing and "parseJson" not in source
+
+
 def test_split_assignment_shuffles_only_boundary_buckets(spark):
     from txscore.operators import sampling
     rows = [(i, 1 if i % 9 == 0 else 0) for i in range(2000)]
