@@ -1,6 +1,7 @@
 """Trials on labelled cases, with few boosting rounds to keep them quick."""
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,12 +71,25 @@ def test_experiments_differ_in_settings_and_share_the_holdout(spark, cases):
         (7, 1, others, others, test_rows, 3, 9.0), (2, 1, others // 2, math.floor(0.2 * (others // 2)), test_rows, 1, 1.0)]
     assert found["one"].f1 >= 0.5 and found["one"].test_frauds == found["half"].test_frauds
     root = training.models_root(spark, data_dir)
-    saved = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/mdl-*/settings")
+    saved = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/mdl-half-*/settings")
     assert saved.where("size(features) = 2 AND rounds = 2").count() == 1
     logged = spark.read.parquet(f"{root}/run_log").where("model_role = 'half'")
     assert {r.metric: r.value for r in logged.collect()}["F1 score"] == found["half"].f1
 
 
+def test_experiments_run_side_by_side(spark, cases, monkeypatch):
+    both, fit = threading.Barrier(2), training.tune_and_fit
+
+    def fit_together(*args, **kwargs):
+        both.wait(timeout=60)
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(training, "tune_and_fit", fit_together)
+    quick = TrainingSettings(("amount",), ((1, 1.0),), n_rounds=1)
+    found = trials.training_experiments(spark, cases[0], [trials.Experiment("a", quick), trials.Experiment("b", quick)])
+    assert [r.experiment for r in found.collect()] == ["a", "b"]
+
+
 def test_unknown_features_fail_at_once():
     with pytest.raises(ValueError, match="colour"):
         trials.Experiment("bad", TrainingSettings(("amount", "colour")))
